@@ -53,7 +53,7 @@ def decide(
     )
 
 
-def emissions(decided: DataFrame) -> DataFrame:
+def emissions(decided: DataFrame, extra=()) -> DataFrame:
     """One row per emission: kind 'movement' (stop/circle) or 'color'
     (red/yellow/green), with the triggering pose's scene, seq, key and
     distance.  A pose may emit both kinds; it is read once and exploded."""
@@ -61,6 +61,6 @@ def emissions(decided: DataFrame) -> DataFrame:
         F.struct(F.lit("movement").alias("kind"), F.col("command").alias("value")),
         F.struct(F.lit("color").alias("kind"), F.col("color").alias("value")),
     )
-    return decided.select(
-        "scene", "seq", "key", "distance", F.inline(F.filter(items, lambda e: e["value"].isNotNull()))
+    return decided.where(F.col("command").isNotNull() | F.col("color").isNotNull()).select(
+        "scene", "seq", "key", "distance", *extra, F.inline(F.filter(items, lambda e: e["value"].isNotNull()))
     )

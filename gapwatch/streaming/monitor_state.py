@@ -1,0 +1,154 @@
+"""Per-scene monitor state for Structured Streaming.
+
+The batch operators fold a scene block by block; the stream folds it
+micro-batch by micro-batch with the same state: the two smallest keys with
+their latest poses, the stopped flag, the last band and the last seq seen
+(which drops redeliveries in later micro-batches).  The state is constant
+per scene, held in the checkpointed state store.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from gapwatch.config import FLOAT32_MAX, STOP_THRESHOLD, WARN_THRESHOLD
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("k1", T.StringType()),
+        T.StructField("s1", T.LongType()),
+        T.StructField("x1", T.FloatType()),
+        T.StructField("y1", T.FloatType()),
+        T.StructField("k2", T.StringType()),
+        T.StructField("s2", T.LongType()),
+        T.StructField("x2", T.FloatType()),
+        T.StructField("y2", T.FloatType()),
+        T.StructField("stopped", T.BooleanType()),
+        T.StructField("band", T.StringType()),
+        T.StructField("last_seq", T.LongType()),
+    ]
+)
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("scene", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("peer_key", T.StringType()),
+        T.StructField("peer_seq", T.LongType()),
+        T.StructField("distance", T.FloatType()),
+        T.StructField("is_nan", T.BooleanType()),
+        T.StructField("command", T.StringType()),
+        T.StructField("color", T.StringType()),
+        T.StructField("stopped", T.BooleanType()),
+        T.StructField("band", T.StringType()),
+    ]
+)
+
+INPUT_COLUMNS = ["scene", "seq", "ts", "key", "x", "y"]
+
+
+def _utf8(k: str) -> bytes:
+    return k.encode("utf-8", "surrogatepass")
+
+
+def _distance(x, y, px, py) -> float:
+    dx = float(np.float32(px) - np.float32(x))
+    dy = float(np.float32(py) - np.float32(y))
+    return float(np.float32(math.sqrt(dx * dx + dy * dy)))
+
+
+class SceneMonitor(StatefulProcessor):
+    """Decides every pose of a scene, in seq order, from its state."""
+
+    def __init__(self, stop: float = STOP_THRESHOLD, warn: float = WARN_THRESHOLD):
+        self.stop = stop
+        self.warn = warn
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("scene_monitor", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.drop_duplicates("seq").sort_values("seq", kind="stable")
+        if self.state.exists():
+            k1, s1, x1, y1, k2, s2, x2, y2, stopped, band, last_seq = self.state.get()
+        else:
+            k1 = s1 = x1 = y1 = k2 = s2 = x2 = y2 = band = last_seq = None
+            stopped = False
+        if last_seq is not None:
+            batch = batch[batch["seq"] > last_seq]
+        top = []
+        if k1 is not None:
+            top.append([k1, s1, x1, y1])
+        if k2 is not None:
+            top.append([k2, s2, x2, y2])
+
+        out = {c: [] for c in ["seq", "ts", "key", "peer_key", "peer_seq", "distance", "is_nan", "command", "color", "stopped", "band"]}
+        for seq, ts, k, x, y in zip(batch["seq"], batch["ts"], batch["key"], batch["x"], batch["y"]):
+            peer = next((p for p in top if p[0] != k), None)
+            if peer is None:
+                d = FLOAT32_MAX
+            else:
+                d = _distance(x, y, peer[2], peer[3])
+            nan = math.isnan(d)
+            command = None
+            if not nan and d < self.stop and not stopped:
+                command, stopped = "stop", True
+            elif not nan and d > self.stop and stopped:
+                command, stopped = "circle", False
+            new_band = "red" if (not nan and d < self.stop) else ("yellow" if (not nan and d < self.warn) else "green")
+            color = new_band if new_band != band else None
+            band = new_band
+            # Remember this pose among the two smallest keys.
+            mine = next((p for p in top if p[0] == k), None)
+            if mine is not None:
+                mine[1:] = [seq, x, y]
+            else:
+                top.append([k, seq, x, y])
+                top.sort(key=lambda p: _utf8(p[0]))
+                del top[2:]
+            out["seq"].append(seq)
+            out["ts"].append(ts)
+            out["key"].append(k)
+            out["peer_key"].append(None if peer is None else peer[0])
+            out["peer_seq"].append(None if peer is None else peer[1])
+            out["distance"].append(0.0 if nan else d)
+            out["is_nan"].append(nan)
+            out["command"].append(command)
+            out["color"].append(color)
+            out["stopped"].append(stopped)
+            out["band"].append(band)
+            last_seq = seq
+
+        if len(batch):
+            pad = top + [[None, None, None, None]] * (2 - len(top))
+            self.state.update(
+                (
+                    pad[0][0], _opt_int(pad[0][1]), _opt_float(pad[0][2]), _opt_float(pad[0][3]),
+                    pad[1][0], _opt_int(pad[1][1]), _opt_float(pad[1][2]), _opt_float(pad[1][3]),
+                    bool(stopped), band, int(last_seq),
+                )
+            )
+            frame = pd.DataFrame(out)
+            frame.insert(0, "scene", key[0])
+            frame["peer_seq"] = frame["peer_seq"].astype("Int64")
+            yield frame
+
+    def close(self) -> None:
+        pass
+
+
+def _opt_int(v):
+    return None if v is None else int(v)
+
+
+def _opt_float(v):
+    return None if v is None else float(v)
