@@ -91,20 +91,23 @@ def emission_records(
 def write_records(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None, mode: str = "append"):
     """Write keyed records to Kafka or to a table partitioned by topic.
 
-    The table is globally sorted by (topic, scene, seq): range partitioning
-    spreads a giant scene over many writers and keeps each scene's records in
-    seq order across the files.  Kafka gets key, value and topic columns.
+    Records stay in the monitor's (scene, block) partitions and are sorted
+    within them, so every file holds whole blocks of a scene in seq order.
+    A global sort would cost one more shuffle of all records (and a sampling
+    pass) only to order files; readers order a scene by seq instead.  Kafka
+    gets key, value and topic columns.
     """
     if fmt == "kafka":
         (
-            records.select(F.col("key").cast("binary").alias("key"), F.col("payload").alias("value"), "topic")
+            records.sortWithinPartitions("scene", "seq")
+            .select(F.col("key").cast("binary").alias("key"), F.col("payload").alias("value"), "topic")
             .write.format("kafka")
             .options(**(options or {}))
             .save()
         )
         return
     (
-        records.orderBy("topic", "scene", "seq")
+        records.sortWithinPartitions("topic", "scene", "seq")
         .write.mode(mode)
         .format(fmt)
         .options(**(options or {}))

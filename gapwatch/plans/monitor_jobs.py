@@ -179,7 +179,7 @@ def backfill_day(spark: SparkSession, folder: str, day: dt.date = BACKFILL_DAY,
     decided = decide(measure(poses(spark, folder), DEFAULT_BLOCK_SPAN))
     day_rows = emissions(decided.where(utc_day("ts") == F.lit(day))).withColumn("day", F.lit(day))
     (
-        day_rows.orderBy("scene", "seq")
+        day_rows.sortWithinPartitions("scene", "seq")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -1,12 +1,49 @@
 """DuckDB SQL stating what a query returns, over the tables registered as
 views under their names.  Each file is named for what it computes and is
-formulated independently of the Spark plan, to check it."""
+formulated independently of the Spark plan, to check it.
+
+``monitored_poses.sql`` is the monitor itself, a relation named
+``monitored``; ``frame_checks.sql`` is the frame validation of raw pose
+records, named ``checked``.  Files that read them get them as CTEs.
+"""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+SWEEP_THRESHOLDS = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
+
 
-def load(name: str) -> str:
-    """The text of ``<name>.sql`` in this folder."""
+def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def monitored(stop: float = 3.0, warn: float = 4.0) -> str:
+    """The monitor as one SELECT, for the given thresholds."""
+    return _text("monitored_poses").replace("{stop}", repr(float(stop))).replace("{warn}", repr(float(warn)))
+
+
+def load(name: str, stop: float = 3.0, warn: float = 4.0) -> str:
+    """The full SQL of ``<name>.sql`` with the relations it reads prepended."""
+    body = _text(name)
+    ctes = []
+    if re.search(r"\bmonitored\b", body):
+        ctes.append(f"monitored AS ({monitored(stop, warn)})")
+    if re.search(r"\bchecked\b", body):
+        ctes.append(f"checked AS ({_text('frame_checks')})")
+    if not ctes:
+        return body
+    if body.lstrip().upper().startswith("WITH"):
+        return "WITH " + ", ".join(ctes) + ", " + body.lstrip()[4:]
+    return "WITH " + ", ".join(ctes) + "\n" + body
+
+
+def threshold_sweep(thresholds=SWEEP_THRESHOLDS) -> str:
+    """Stops and circles per scene for every stop threshold."""
+    parts = [
+        f"SELECT {float(t)!r} AS t, scene, count(*) FILTER (WHERE command = 'stop') AS stops, "
+        f"count(*) FILTER (WHERE command = 'circle') AS circles FROM ({monitored(t, t)}) GROUP BY scene"
+        for t in thresholds
+    ]
+    return "\nUNION ALL\n".join(parts)

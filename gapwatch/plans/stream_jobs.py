@@ -58,7 +58,7 @@ def write_emissions(decided_batch: DataFrame, out: str, batch_id: int) -> None:
     """Write one micro-batch of emissions as framed records, both topics in
     one write, replacing what an earlier attempt of this batch wrote."""
     recs = emission_records(emissions(decided_batch))
-    recs.orderBy("topic", "scene", "seq").write.mode("overwrite").partitionBy("topic").parquet(
+    recs.sortWithinPartitions("topic", "scene", "seq").write.mode("overwrite").partitionBy("topic").parquet(
         f"{out}/batch_id={batch_id}"
     )
 
