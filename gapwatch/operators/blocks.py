@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 BLOCK = "block"
 
 
-def block_of(seq: str | Column, span: int) -> Column:
+def block_of(seq: str, span: int) -> Column:
     """Block number of a seq value: floor(seq / span), exact for any bigint."""
-    s = F.col(seq) if isinstance(seq, str) else seq
-    return ((s - F.pmod(s, F.lit(span))) / F.lit(span)).cast("long")
+    return F.expr(f"({seq} - pmod({seq}, {int(span)})) div {int(span)}")
 
 
 def with_blocks(df: DataFrame, keys, span: int) -> DataFrame:
     """Add the block column and hash-partition rows by (keys, block).
 
-    This is the one shuffle of the pose rows: later windows, dedup and joins
-    on (keys, block) reuse this partitioning.
+    Rows without a group key or seq cannot be placed in order and are left
+    out; the filter reaches the scan.  This is the one shuffle of the pose
+    rows: later windows, dedup and joins on (keys, block) reuse its
+    partitioning, and every branch of a plan starts from the same exchange.
     """
-    return df.withColumn(BLOCK, block_of("seq", span)).repartition(*keys, BLOCK)
+    placed = F.col("seq").isNotNull()
+    for k in keys:
+        placed = placed & F.col(k).isNotNull()
+    return df.where(placed).withColumn(BLOCK, block_of("seq", span)).repartition(*keys, BLOCK)
 
 
 def in_block(keys) -> Window:

@@ -44,7 +44,21 @@ def _smallest_other(head: Column, candidates: list[Column]) -> Column:
 def _block_carry(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per block: the two smallest keys with their latest poses over all
     earlier blocks of the group (c1, c2)."""
-    per_key = rows.groupBy(*keys, BLOCK, "key").agg(F.min("_me").alias("p"))
+    # Fixed-width aggregates run as a partial hash aggregation.
+    per_key = rows.groupBy(*keys, BLOCK, "key").agg(
+        F.max("seq").alias("s"),
+        F.max_by("x", "seq").alias("x"),
+        F.max_by("y", "seq").alias("y"),
+        F.max_by("ts", "seq").alias("ts"),
+    )
+    per_key = per_key.select(
+        *keys,
+        BLOCK,
+        "key",
+        F.struct(
+            F.col("key").alias("k"), (-F.col("s")).alias("n"), F.col("s").alias("s"), "x", "y", F.col("ts").alias("t")
+        ).alias("p"),
+    )
     by_key = Window.partitionBy(*keys, BLOCK).orderBy("key")
     tops = (
         per_key.withColumn("_r", F.row_number().over(by_key))
@@ -72,8 +86,9 @@ def measure(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN, keys=("scene
     Rows stay hash-partitioned by (scene, block) for the operators after it.
     """
     keys = list(keys)
-    rows = with_blocks(poses.select(*POSE_COLUMNS), keys, block_span).withColumn("_me", pose_entry())
+    rows = with_blocks(poses.select(*POSE_COLUMNS), keys, block_span)
     carry = _block_carry(rows, keys)
+    rows = rows.withColumn("_me", pose_entry())
 
     rows = drop_copies(rows, keys)
     prev = before(keys)
