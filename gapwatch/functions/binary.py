@@ -73,9 +73,11 @@ def le_float64(b, pos: int) -> Column:
 def byte_array(b) -> Column:
     """The bytes of a binary column as an array of ints 0..255."""
     col = _col(b)
-    return F.transform(
-        F.sequence(F.lit(1), F.length(col)),
-        lambda i: F.conv(F.hex(col.substr(i, F.lit(1))), 16, 10).cast("int"),
+    return F.when(F.length(col) == 0, F.array().cast("array<int>")).otherwise(
+        F.transform(
+            F.sequence(F.lit(1), F.length(col)),
+            lambda i: F.conv(F.hex(col.substr(i, F.lit(1))), 16, 10).cast("int"),
+        )
     )
 
 
