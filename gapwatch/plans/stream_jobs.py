@@ -42,9 +42,28 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def run_until_done(writer, checkpoint: str):
-    """Start a query on all available input, wait for it, surface failures."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def run_until_done(writer, checkpoint: str, spark: SparkSession | None = None):
+    """Start a query on all available input, wait for it, surface failures.
+
+    With ``spark`` given, the query's state lives in RocksDB, which the
+    per-scene state processor needs.  A started query keeps its own copy of
+    the session settings, so the caller's setting is restored right after.
+    """
+    previous = spark.conf.get(PROVIDER_CONF, None) if spark is not None else None
+    if spark is not None:
+        spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if spark is not None:
+            if previous is None:
+                spark.conf.unset(PROVIDER_CONF)
+            else:
+                spark.conf.set(PROVIDER_CONF, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -91,7 +110,7 @@ def start_monitor_stream(
             count_if(F.col("color") == "green").alias("greens"),
         )
     writer = decided.writeStream.foreachBatch(lambda df, batch_id: write_emissions(df, out, batch_id))
-    return run_until_done(writer, checkpoint)
+    return run_until_done(writer, checkpoint, poses.sparkSession)
 
 
 def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +124,7 @@ def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
 def start_distance_stream(poses: DataFrame, out: str, checkpoint: str):
     """One distance per arriving pose, appended to a parquet table."""
     decided = decide_stream(poses).select("scene", "seq", "key", "distance")
-    return run_until_done(decided.writeStream.format("parquet").option("path", out), checkpoint)
+    return run_until_done(decided.writeStream.format("parquet").option("path", out), checkpoint, poses.sparkSession)
 
 
 def distance_stream(spark: SparkSession, folder: str) -> DataFrame:
