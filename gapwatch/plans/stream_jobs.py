@@ -237,3 +237,36 @@ def command_archive(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition", "offset", "key_hex", "value_hex", "timestamp", "landed_at"
     )
 
+
+
+# --- broker monitor ------------------------------------------------------------------------
+
+
+def start_broker_monitor_stream(records: DataFrame, known_ids, out: str, rejects_out: str, checkpoint: str):
+    """Raw Avro pose records to framed command and colour records, as two
+    checkpointed queries on one source: rejects with their reason to a table,
+    and accepted frames decoded into the per-scene monitor.  Redeliveries
+    are dropped by the monitor state (seq at or below the last one seen)."""
+    rejects = (
+        with_frame_check(dedup_records(records), known_ids)
+        .where(F.col("reason").isNotNull())
+        .select("partition", "offset", "reason")
+    )
+    run_until_done(rejects.writeStream.format("parquet").option("path", rejects_out), f"{checkpoint}/rejects")
+    poses = decode_poses(with_frame_check(records, known_ids))
+    return start_monitor_stream(poses, out, f"{checkpoint}/monitor", observation=None)
+
+
+def broker_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The broker monitor as a stream: framed records as written."""
+    base = run_dir(spark, "broker-monitor-stream")
+    known = registered_ids(read_registry(spark, table(folder, "schema_versions")), POSE_SUBJECT)
+    records = read_stream(spark, folder, RECORD_SCHEMA, "pose_records")
+    start_broker_monitor_stream(records, known, f"{base}/out", f"{base}/rejects", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").select(
+        F.col("scene").cast("int").alias("partition"),
+        F.col("seq").alias("offset"),
+        "key",
+        "topic",
+        upper_hex("payload").alias("value_hex"),
+    )

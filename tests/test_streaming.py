@@ -117,3 +117,11 @@ def test_command_archive_replay_adds_nothing(spark, sf_mid, scratch):
     archived = spark.read.parquet(out)
     want = broker_jobs.archive_commands(spark, sf_mid, landed_at)
     assert_same(archived.select(*want.columns), spark_rows(want), "command archive")
+
+
+def test_broker_monitor_stream_equals_batch(spark, sf_mid, scratch):
+    from gapwatch.plans.monitor_jobs import broker_monitor
+
+    got = stream_jobs.broker_monitor_stream(spark, sf_mid)
+    want = broker_monitor(spark, sf_mid)
+    assert_same(got, spark_rows(want), "broker monitor stream vs batch")
