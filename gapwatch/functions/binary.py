@@ -26,10 +26,19 @@ def be_unsigned(b, pos: int, length: int) -> Column:
 
 
 def le_uint32(b, pos: int) -> Column:
-    """Little-endian unsigned 32-bit integer of the 4 bytes at 1-based ``pos``."""
-    h = F.hex(F.substring(_col(b), pos, 4))
-    swapped = F.concat(F.substring(h, 7, 2), F.substring(h, 5, 2), F.substring(h, 3, 2), F.substring(h, 1, 2))
-    return F.conv(swapped, 16, 10).cast("long")
+    """Little-endian unsigned 32-bit integer of the 4 bytes at 1-based ``pos``.
+
+    The value's hex is one shared subexpression per row; each field takes
+    its eight hex digits, reads them big-endian and swaps the bytes.
+    """
+    be = F.conv(F.substring(F.hex(_col(b)), 2 * pos - 1, 8), 16, 10).cast("long")
+    mask = F.lit(0xFF)
+    return (
+        F.shiftleft(be.bitwiseAND(mask), 24)
+        + F.shiftleft(F.shiftright(be, 8).bitwiseAND(mask), 16)
+        + F.shiftleft(F.shiftright(be, 16).bitwiseAND(mask), 8)
+        + F.shiftright(be, 24).bitwiseAND(mask)
+    )
 
 
 def _pow2(e: Column) -> Column:

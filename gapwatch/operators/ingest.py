@@ -176,22 +176,21 @@ def decode_commands(
     framed = v.isNotNull() & (F.length(v) >= 5) & (F.substring(v, 1, 1) == F.lit(bytearray(b"\x00")))
     sid = schema_id(v)
     twist_ok = framed & (F.col("topic") == movement_topic) & (sid == twist_id) & (F.length(v) == 5 + 48)
-    body = F.expr("substring(value, 6)")
-    ints = zigzag_varints(body)
-    color_ok = framed & (F.col("topic") == color_topic) & (sid == color_id) & (F.size(ints) == 3)
+    color_frame = framed & (F.col("topic") == color_topic) & (sid == color_id)
     twist_names = ["linear_x", "linear_y", "linear_z", "angular_x", "angular_y", "angular_z"]
+    # Each decoder runs only inside its branch: varints for colour frames,
+    # doubles for twist frames.
     df = records.select(
         "topic",
         "partition",
         "offset",
         F.col("key").cast("string").alias("key"),
         "timestamp",
-        twist_ok.alias("_twist"),
-        F.coalesce(color_ok, F.lit(False)).alias("_color"),
-        ints.alias("_ints"),
-        *[le_float64("value", 6 + 8 * i).alias(f"_{n}") for i, n in enumerate(twist_names)],
-    )
-    twist = {n: F.when(F.col("_twist"), F.col(f"_{n}")) for n in twist_names}
+        "value",
+        F.coalesce(twist_ok, F.lit(False)).alias("_twist"),
+        F.when(color_frame, zigzag_varints(F.expr("substring(value, 6)"))).alias("_ints"),
+    ).withColumn("_color", F.coalesce(F.size("_ints") == 3, F.lit(False)))
+    twist = {n: F.when(F.col("_twist"), le_float64("value", 6 + 8 * i)) for i, n in enumerate(twist_names)}
     rgb = {c: F.when(F.col("_color"), F.col("_ints")[i].cast("int")) for i, c in enumerate("rgb")}
 
     kind = None
