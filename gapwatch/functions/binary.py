@@ -26,12 +26,9 @@ def be_unsigned(b, pos: int, length: int) -> Column:
 
 
 def le_uint32(b, pos: int) -> Column:
-    """Little-endian unsigned 32-bit integer of the 4 bytes at 1-based ``pos``.
-
-    The value's hex is one shared subexpression per row; each field takes
-    its eight hex digits, reads them big-endian and swaps the bytes.
-    """
-    be = F.conv(F.substring(F.hex(_col(b)), 2 * pos - 1, 8), 16, 10).cast("long")
+    """Little-endian unsigned 32-bit integer of the 4 bytes at 1-based ``pos``:
+    read big-endian from their hex, then swap the bytes arithmetically."""
+    be = F.conv(F.hex(F.substring(_col(b), pos, 4)), 16, 10).cast("long")
     mask = F.lit(0xFF)
     return (
         F.shiftleft(be.bitwiseAND(mask), 24)

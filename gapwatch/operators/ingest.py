@@ -190,8 +190,14 @@ def decode_commands(
         F.coalesce(twist_ok, F.lit(False)).alias("_twist"),
         F.when(color_frame, zigzag_varints(F.expr("substring(value, 6)"))).alias("_ints"),
     ).withColumn("_color", F.coalesce(F.size("_ints") == 3, F.lit(False)))
-    twist = {n: F.when(F.col("_twist"), le_float64("value", 6 + 8 * i)) for i, n in enumerate(twist_names)}
-    rgb = {c: F.when(F.col("_color"), F.col("_ints")[i].cast("int")) for i, c in enumerate("rgb")}
+    # Decoded once into their own columns; the kind only compares them.
+    df = df.select(
+        "*",
+        *[F.when(F.col("_twist"), le_float64("value", 6 + 8 * i)).alias(f"_{n}") for i, n in enumerate(twist_names)],
+        *[F.when(F.col("_color"), F.col("_ints")[i].cast("int")).alias(f"_{c}") for i, c in enumerate("rgb")],
+    )
+    twist = {n: F.col(f"_{n}") for n in twist_names}
+    rgb = {c: F.col(f"_{c}") for c in "rgb"}
 
     kind = None
     for name, values in commands.items():
