@@ -79,14 +79,17 @@ def _block_carry(rows: DataFrame, keys: list[str]) -> DataFrame:
 def measure(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN, keys=("scene",)) -> DataFrame:
     """Attach to every distinct pose its peer and the distance to it.
 
-    Input: the canonical pose columns (copies allowed).  Output: one row per
+    Input: the canonical pose columns (copies allowed; poses without key or
+    seq are left out).  Output: one row per
     (scene, seq) with the pose columns, ``block``, ``peer_key``, ``peer_seq``,
     ``peer_x``, ``peer_y``, ``peer_ts`` (null without peer) and ``distance``
     (float32; the largest float32 without peer; NaN for NaN coordinates).
     Rows stay hash-partitioned by (scene, block) for the operators after it.
     """
     keys = list(keys)
-    rows = with_blocks(poses.select(*POSE_COLUMNS), keys, block_span)
+    # A pose without a robot name cannot take part in peer selection.
+    named = poses.select(*POSE_COLUMNS).where(F.col("key").isNotNull())
+    rows = with_blocks(named, keys, block_span)
     carry = _block_carry(rows, keys)
     rows = rows.withColumn("_me", pose_entry())
 

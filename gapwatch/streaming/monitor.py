@@ -21,7 +21,10 @@ def decide_stream(poses: DataFrame, stop: float = STOP_THRESHOLD, warn: float =
     arrive in seq order per scene across micro-batches; a pose at or below a
     scene's last seq is a redelivery and is dropped.
     """
-    decided = poses.select(*INPUT_COLUMNS).groupBy("scene").transformWithStateInPandas(
+    named = poses.select(*INPUT_COLUMNS).where(
+        F.col("scene").isNotNull() & F.col("seq").isNotNull() & F.col("key").isNotNull()
+    )
+    decided = named.groupBy("scene").transformWithStateInPandas(
         statefulProcessor=SceneMonitor(stop, warn),
         outputStructType=OUTPUT_SCHEMA,
         outputMode="Append",

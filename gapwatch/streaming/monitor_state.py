@@ -9,8 +9,8 @@ per scene, held in the checkpointed state store.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -55,14 +55,119 @@ OUTPUT_SCHEMA = T.StructType(
 INPUT_COLUMNS = ["scene", "seq", "ts", "key", "x", "y"]
 
 
-def _utf8(k: str) -> bytes:
-    return k.encode("utf-8", "surrogatepass")
-
-
-def _distance(x, y, px, py) -> float:
-    dx = float(np.float32(px) - np.float32(x))
-    dy = float(np.float32(py) - np.float32(y))
-    return float(np.float32(math.sqrt(dx * dx + dy * dy)))
+@dataclass
+class SceneState:
+    """What a scene carries between micro-batches."""
+
+    top: list = field(default_factory=list)  # up to two [key, seq, x, y], smallest keys first
+    stopped: bool = False
+    band: str | None = None
+    last_seq: int | None = None
+
+
+OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
+
+
+def fold_batch(batch: pd.DataFrame, state: SceneState, stop: float, warn: float):
+    """Decide one micro-batch of one scene from its state, vectorised.
+
+    Returns the decided rows (without the scene column) and the new state.
+    Rows at or below the state's last seq are redeliveries and are dropped.
+    Keys compare by code point, which is their UTF-8 byte order.
+    """
+    batch = batch.drop_duplicates("seq").sort_values("seq", kind="stable")
+    if state.last_seq is not None:
+        batch = batch[batch["seq"] > state.last_seq]
+    n = len(batch)
+    if n == 0:
+        return None, state
+    keys = batch["key"].to_numpy(dtype=object)
+    seq = batch["seq"].to_numpy(dtype=np.int64)
+    x = batch["x"].to_numpy(dtype=np.float32)
+    y = batch["y"].to_numpy(dtype=np.float32)
+    rows = np.arange(n)
+
+    # The two smallest keys seen before each row change only when a new key
+    # first appears: walk those first appearances (robots, not rows).
+    uniq, first = np.unique(keys, return_index=True)
+    smallest = sorted(p[0] for p in state.top)
+    ev_at, ev_k1, ev_k2 = [-1], [smallest[0] if smallest else None], [smallest[1] if len(smallest) > 1 else None]
+    for at, k in sorted(zip(first.tolist(), uniq.tolist())):
+        if k not in smallest:
+            smallest = sorted(smallest + [k])[:2]
+        ev_at.append(at)
+        ev_k1.append(smallest[0])
+        ev_k2.append(smallest[1] if len(smallest) > 1 else None)
+    pos = np.searchsorted(np.array(ev_at), rows, side="left") - 1
+    k1 = np.array(ev_k1, dtype=object)[pos]
+    k2 = np.array(ev_k2, dtype=object)[pos]
+    peer = np.where(k1 != keys, k1, k2)
+
+    # The peer's latest earlier pose: from this batch if it has one, else the state.
+    px = np.full(n, np.nan, dtype=np.float32)
+    py = np.full(n, np.nan, dtype=np.float32)
+    pseq = np.full(n, -1, dtype=np.int64)
+    has_peer = np.array([p is not None for p in peer], dtype=bool)
+    saved = {p[0]: p for p in state.top}
+    for p in set(peer[has_peer].tolist()):
+        target = np.flatnonzero(peer == p)
+        own = np.flatnonzero(keys == p)
+        at = np.searchsorted(own, target, side="left") - 1
+        inside = at >= 0
+        src = own[at[inside]]
+        px[target[inside]], py[target[inside]], pseq[target[inside]] = x[src], y[src], seq[src]
+        if (~inside).any():
+            _, s_seq, s_x, s_y = saved[p]
+            rest = target[~inside]
+            px[rest], py[rest], pseq[rest] = s_x, s_y, s_seq
+
+    dx = (px - x).astype(np.float64)
+    dy = (py - y).astype(np.float64)
+    d = np.sqrt(dx * dx + dy * dy).astype(np.float32)
+    d[~has_peer] = np.float32(FLOAT32_MAX)
+    d64 = d.astype(np.float64)
+    nan = np.isnan(d64)
+
+    below = ~nan & (d64 < stop)
+    above = ~nan & (d64 > stop)
+    signal = np.where(below, 1.0, np.where(above, 0.0, np.nan))
+    was = pd.Series(signal).ffill().shift(1).fillna(1.0 if state.stopped else 0.0).to_numpy()
+    decided = ~np.isnan(signal)
+    command = np.where(decided & (signal != was), np.where(signal == 1.0, "stop", "circle"), None)
+    stopped = np.where(decided, signal, was) == 1.0
+    band = np.where(below, "red", np.where(~nan & (d64 < warn), "yellow", "green")).astype(object)
+    previous = np.concatenate([np.array([state.band], dtype=object), band[:-1]])
+    color = np.where(band != previous, band, None)
+
+    final = []
+    for k in (ev_k1[-1], ev_k2[-1]):
+        if k is None:
+            continue
+        own = np.flatnonzero(keys == k)
+        if len(own):
+            i = own[-1]
+            final.append([k, int(seq[i]), float(x[i]), float(y[i])])
+        else:
+            final.append(list(saved[k]))
+    new_state = SceneState(final, bool(stopped[-1]), str(band[-1]), int(seq[-1]))
+
+    frame = pd.DataFrame(
+        {
+            "seq": seq,
+            "ts": batch["ts"].to_numpy(),
+            "key": keys,
+            "peer_key": peer,
+            "peer_seq": pd.array(np.where(has_peer, pseq, 0), dtype="Int64"),
+            "distance": np.where(nan, np.float32(0), d),
+            "is_nan": nan,
+            "command": command,
+            "color": color,
+            "stopped": stopped,
+            "band": band,
+        }
+    )
+    frame.loc[~has_peer, "peer_seq"] = pd.NA
+    return frame, new_state
 
 
 class SceneMonitor(StatefulProcessor):
@@ -77,70 +182,24 @@ class SceneMonitor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.drop_duplicates("seq").sort_values("seq", kind="stable")
+        state = SceneState()
         if self.state.exists():
             k1, s1, x1, y1, k2, s2, x2, y2, stopped, band, last_seq = self.state.get()
-        else:
-            k1 = s1 = x1 = y1 = k2 = s2 = x2 = y2 = band = last_seq = None
-            stopped = False
-        if last_seq is not None:
-            batch = batch[batch["seq"] > last_seq]
-        top = []
-        if k1 is not None:
-            top.append([k1, s1, x1, y1])
-        if k2 is not None:
-            top.append([k2, s2, x2, y2])
-
-        out = {c: [] for c in ["seq", "ts", "key", "peer_key", "peer_seq", "distance", "is_nan", "command", "color", "stopped", "band"]}
-        for seq, ts, k, x, y in zip(batch["seq"], batch["ts"], batch["key"], batch["x"], batch["y"]):
-            peer = next((p for p in top if p[0] != k), None)
-            if peer is None:
-                d = FLOAT32_MAX
-            else:
-                d = _distance(x, y, peer[2], peer[3])
-            nan = math.isnan(d)
-            command = None
-            if not nan and d < self.stop and not stopped:
-                command, stopped = "stop", True
-            elif not nan and d > self.stop and stopped:
-                command, stopped = "circle", False
-            new_band = "red" if (not nan and d < self.stop) else ("yellow" if (not nan and d < self.warn) else "green")
-            color = new_band if new_band != band else None
-            band = new_band
-            # Remember this pose among the two smallest keys.
-            mine = next((p for p in top if p[0] == k), None)
-            if mine is not None:
-                mine[1:] = [seq, x, y]
-            else:
-                top.append([k, seq, x, y])
-                top.sort(key=lambda p: _utf8(p[0]))
-                del top[2:]
-            out["seq"].append(seq)
-            out["ts"].append(ts)
-            out["key"].append(k)
-            out["peer_key"].append(None if peer is None else peer[0])
-            out["peer_seq"].append(None if peer is None else peer[1])
-            out["distance"].append(0.0 if nan else d)
-            out["is_nan"].append(nan)
-            out["command"].append(command)
-            out["color"].append(color)
-            out["stopped"].append(stopped)
-            out["band"].append(band)
-            last_seq = seq
-
-        if len(batch):
-            pad = top + [[None, None, None, None]] * (2 - len(top))
-            self.state.update(
-                (
-                    pad[0][0], _opt_int(pad[0][1]), _opt_float(pad[0][2]), _opt_float(pad[0][3]),
-                    pad[1][0], _opt_int(pad[1][1]), _opt_float(pad[1][2]), _opt_float(pad[1][3]),
-                    bool(stopped), band, int(last_seq),
-                )
+            top = [[k, s, px, py] for k, s, px, py in ((k1, s1, x1, y1), (k2, s2, x2, y2)) if k is not None]
+            state = SceneState(top, bool(stopped), band, last_seq)
+        frame, state = fold_batch(batch, state, self.stop, self.warn)
+        if frame is None:
+            return
+        pad = state.top + [[None, None, None, None]] * (2 - len(state.top))
+        self.state.update(
+            (
+                pad[0][0], _opt_int(pad[0][1]), _opt_float(pad[0][2]), _opt_float(pad[0][3]),
+                pad[1][0], _opt_int(pad[1][1]), _opt_float(pad[1][2]), _opt_float(pad[1][3]),
+                state.stopped, state.band, state.last_seq,
             )
-            frame = pd.DataFrame(out)
-            frame.insert(0, "scene", key[0])
-            frame["peer_seq"] = frame["peer_seq"].astype("Int64")
-            yield frame
+        )
+        frame.insert(0, "scene", key[0])
+        yield frame[OUTPUT_COLUMNS]
 
     def close(self) -> None:
         pass

@@ -18,7 +18,8 @@ def test_monitor_plan_shape(spark, sf_mid):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "theta" not in plan and "linear_velocity" not in plan, "scan must read only the needed columns"
-    assert "PushedFilters: [IsNotNull(seq), IsNotNull(scene)]" in plan
+    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
+    assert {"IsNotNull(scene)", "IsNotNull(seq)", "IsNotNull(key)"} <= {f.strip() for f in pushed.split(",")}
     exchanges = re.findall(r"(?<!Broadcast)Exchange (\w+)\(([^)]*)\)", plan)
     assert exchanges
     for kind, keys in exchanges:

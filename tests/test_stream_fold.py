@@ -1,0 +1,63 @@
+"""The streaming state fold, applied micro-batch by micro-batch with any
+split and with late redeliveries, equals the sequential model."""
+
+import datetime as dt
+import math
+import random
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from gapwatch.streaming.monitor_state import SceneState, fold_batch
+from tests.model import model_monitor
+from tests.test_monitor_traces import random_scene_rows
+
+
+def frame_of(rows):
+    base = dt.datetime(2026, 5, 4)
+    return pd.DataFrame(
+        {
+            "seq": [r[1] for r in rows],
+            "ts": [base + dt.timedelta(seconds=r[1]) for r in rows],
+            "key": [r[2] for r in rows],
+            "x": np.array([r[3] for r in rows], dtype=np.float32),
+            "y": np.array([r[4] for r in rows], dtype=np.float32),
+        }
+    )
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_fold_equals_model_under_any_split(seed):
+    rnd = random.Random(seed)
+    raw = random_scene_rows(seed, n_scenes=5, n=150)
+    expected = {(e["scene"], e["seq"]): e for e in model_monitor(raw)}
+    by_scene = {}
+    for r in sorted(set(raw), key=lambda r: (r[0], r[1])):
+        by_scene.setdefault(r[0], []).append(r)
+    for scene, rows in by_scene.items():
+        state = SceneState()
+        cuts = sorted(rnd.sample(range(1, len(rows)), k=min(len(rows) - 1, rnd.randint(0, 6))))
+        chunks = [rows[a:b] for a, b in zip([0] + cuts, cuts + [len(rows)])]
+        seen = []
+        for chunk in chunks:
+            # Late redeliveries of rows already processed ride along.
+            batch = chunk + rnd.sample(seen, k=min(len(seen), rnd.randint(0, 3)))
+            rnd.shuffle(batch)
+            out, state = fold_batch(frame_of(batch), state, 3.0, 4.0)
+            seen.extend(chunk)
+            assert out is not None and len(out) == len(chunk)
+            for r in out.itertuples(index=False):
+                e = expected[(scene, r.seq)]
+                assert r.key == e["key"] and r.peer_key == e["peer_key"]
+                d = math.nan if r.is_nan else float(r.distance)
+                assert (math.isnan(d) and math.isnan(e["distance"])) or d == float(np.float32(e["distance"]))
+                assert r.command == e["command"] and r.color == e["color"]
+        assert state.last_seq == rows[-1][1]
+
+
+def test_redelivered_batch_adds_nothing():
+    rows = [(1, s, k, float(s), 0.0) for s, k in enumerate(["a", "b", "a", "b"])]
+    out, state = fold_batch(frame_of(rows), SceneState(), 3.0, 4.0)
+    again, same = fold_batch(frame_of(rows), state, 3.0, 4.0)
+    assert len(out) == 4 and again is None and same == state
