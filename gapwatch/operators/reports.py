@@ -7,7 +7,7 @@ steps (previous pose, episodes) use the block carry of ``blocks``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.config import DEFAULT_BLOCK_SPAN, STOP_THRESHOLD
@@ -186,34 +186,73 @@ def scene_state(decided: DataFrame) -> DataFrame:
     )
 
 
-def stop_episodes(decided: DataFrame, keys=("scene",)) -> DataFrame:
-    """One row per stop with the circle that ended it (null while open),
-    the number of poses the scene stayed stopped, and the seconds between
-    the two by pose time."""
+def _episodes(decided: DataFrame, keys, starts: Column, ends: Column, inside: Column) -> DataFrame:
+    """Episodes of a scene: each pose where ``starts`` holds opens one, the
+    first later pose where ``ends`` holds closes it.  Every pose belongs to
+    the last episode opened at or before it (a carried value, so episodes
+    may span blocks); per episode the opening and closing poses and the
+    number of poses where ``inside`` holds.  A grouped aggregate, so an
+    episode of any length is summed in parallel."""
     keys = list(keys)
     stamp = F.struct(F.col("seq").alias("seq"), F.col("key").alias("key"), F.col("ts").alias("ts"))
-    rows = with_previous(decided, keys, {"_last_stop": F.when(F.col("command") == "stop", stamp)})
-    episode = F.when(F.col("command") == "stop", stamp).otherwise(F.col("_last_stop"))
-    grouped = (
+    rows = with_previous(decided, keys, {"_opened": F.when(starts, stamp)})
+    episode = F.when(starts, stamp).otherwise(F.col("_opened"))
+    return (
         rows.withColumn("_ep", episode)
         .where(F.col("_ep").isNotNull())
-        .groupBy(*keys, F.col("_ep.seq").alias("stop_seq"))
+        .groupBy(*keys, F.col("_ep.seq").alias("_start_seq"))
         .agg(
-            F.first("_ep").alias("_stop"),
-            F.min(F.when(F.col("command") == "circle", stamp)).alias("_resume"),
-            _count_if(F.col("stopped")).alias("poses"),
+            F.first("_ep").alias("_start"),
+            F.min(F.when(ends, F.struct(stamp.alias("at"), F.col("color").alias("color")))).alias("_end"),
+            _count_if(inside).alias("poses"),
         )
     )
+
+
+def stop_episodes(decided: DataFrame, keys=("scene",)) -> DataFrame:
+    """One row per stop with the circle that ended it (null while open),
+    the number of poses the scene stayed stopped, and the seconds between
+    the two by pose time."""
+    keys = list(keys)
+    grouped = _episodes(
+        decided, keys, F.col("command") == "stop", F.col("command") == "circle", F.coalesce(F.col("stopped"), F.lit(False))
+    )
+    return grouped.select(
+        *keys,
+        F.col("_start.seq").alias("stop_seq"),
+        F.col("_start.key").alias("stop_key"),
+        F.col("_start.ts").alias("stop_ts"),
+        F.col("_end.at.seq").alias("resume_seq"),
+        F.col("_end.at.key").alias("resume_key"),
+        F.col("_end.at.ts").alias("resume_ts"),
+        "poses",
+        seconds_between("_end.at.ts", "_start.ts").alias("seconds"),
+    )
+
+
+def red_band_episodes(decided: DataFrame, keys=("scene",)) -> DataFrame:
+    """Near misses: one row per entry of a scene into the red band, with the
+    colour change that cleared it (null while still red), the poses spent
+    in red and the seconds between entry and clearance by pose time."""
+    keys = list(keys)
+    grouped = _episodes(
+        decided,
+        keys,
+        F.col("color") == "red",
+        F.col("color").isNotNull() & (F.col("color") != "red"),
+        F.col("band") == "red",
+    )
     return grouped.select(
         *keys,
-        "stop_seq",
-        F.col("_stop.key").alias("stop_key"),
-        F.col("_stop.ts").alias("stop_ts"),
-        F.col("_resume.seq").alias("resume_seq"),
-        F.col("_resume.key").alias("resume_key"),
-        F.col("_resume.ts").alias("resume_ts"),
+        F.col("_start.seq").alias("red_seq"),
+        F.col("_start.key").alias("red_key"),
+        F.col("_start.ts").alias("red_ts"),
+        F.col("_end.at.seq").alias("clear_seq"),
+        F.col("_end.at.key").alias("clear_key"),
+        F.col("_end.at.ts").alias("clear_ts"),
+        F.col("_end.color").alias("clear_color"),
         "poses",
-        seconds_between("_resume.ts", "_stop.ts").alias("seconds"),
+        seconds_between("_end.at.ts", "_start.ts").alias("seconds"),
     )
 
 

@@ -170,6 +170,11 @@ def episodes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stop_episodes(decided(spark, folder))
 
 
+def red_band_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entry of a scene into the red band until the colour changes again."""
+    return reports.red_band_episodes(decided(spark, folder))
+
+
 def safety_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scene_summary(decided(spark, folder))
 

@@ -18,6 +18,9 @@ def test_monitor_with_small_blocks(spark, sf_mid, span):
     decided = pose_jobs.decided(spark, sf_mid, block_span=span)
     assert_same(emissions(decided), duck_rows(con, sql.load("monitor_emissions")), f"emissions span {span}")
     assert_same(reports.stop_episodes(decided), duck_rows(con, sql.load("stop_episodes")), f"episodes span {span}")
+    assert_same(
+        reports.red_band_episodes(decided), duck_rows(con, sql.load("red_band_episodes")), f"red episodes span {span}"
+    )
 
 
 @pytest.mark.parametrize("span", [97])
