@@ -8,10 +8,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gapwatch.streaming.monitor_state import SceneState, fold_batch
 from tests.model import model_monitor
-from tests.test_monitor_traces import random_scene_rows
+from tests.test_monitor_traces import TRACES, random_scene_rows
 
 
 def frame_of(rows):
@@ -61,3 +63,53 @@ def test_redelivered_batch_adds_nothing():
     out, state = fold_batch(frame_of(rows), SceneState(), 3.0, 4.0)
     again, same = fold_batch(frame_of(rows), state, 3.0, 4.0)
     assert len(out) == 4 and again is None and same == state
+
+
+@pytest.mark.parametrize("name", sorted(TRACES))
+@pytest.mark.parametrize("size", [1, 2, 100])
+def test_golden_traces_through_the_fold(name, size):
+    trace = TRACES[name]
+    rows = [(1, seq, key, float(x), float(y)) for seq, key, x, y, *_ in trace]
+    state, got = SceneState(), []
+    for at in range(0, len(rows), size):
+        out, state = fold_batch(frame_of(rows[at : at + size]), state, 3.0, 4.0)
+        got.extend(out.itertuples(index=False))
+    for row, (seq, key, _x, _y, dist, command, color) in zip(got, trace):
+        d = math.nan if row.is_nan else float(row.distance)
+        assert row.seq == seq and row.key == key
+        assert (math.isnan(d) and math.isnan(dist)) or float(np.float32(d)) == float(np.float32(dist))
+        assert row.command == command and row.color == color
+
+
+KEYS = ["a", "b", "robot-10", "robot-2", "Robot-2", "robot-2 ", "røver"]
+POSES = st.lists(
+    st.tuples(
+        st.sampled_from(KEYS),
+        st.one_of(st.integers(0, 22).map(lambda v: v / 2), st.just(float("nan")), st.floats(0, 11, width=32)),
+        st.integers(0, 22).map(lambda v: v / 2),
+        st.integers(1, 3),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=200, deadline=None)
+@given(POSES, st.lists(st.integers(1, 40), max_size=5), st.sampled_from([2.5, 3.0, 1.1]))
+def test_fold_property(poses, cuts, stop):
+    seq, rows = 0, []
+    for key, x, y, gap in poses:
+        seq += gap
+        rows.append((1, seq, key, x, y))
+    expected = model_monitor(rows, stop=stop, warn=stop + 1)
+    bounds = sorted({c for c in cuts if c < len(rows)})
+    state, got = SceneState(), []
+    for a, b in zip([0] + bounds, bounds + [len(rows)]):
+        out, state = fold_batch(frame_of(rows[a:b]), state, stop, stop + 1)
+        got.extend(out.itertuples(index=False))
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        d = math.nan if g.is_nan else float(g.distance)
+        assert g.peer_key == e["peer_key"]
+        assert (math.isnan(d) and math.isnan(e["distance"])) or d == float(np.float32(e["distance"]))
+        assert g.command == e["command"] and g.color == e["color"]
