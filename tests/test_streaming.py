@@ -125,3 +125,24 @@ def test_broker_monitor_stream_equals_batch(spark, sf_mid, scratch):
     got = stream_jobs.broker_monitor_stream(spark, sf_mid)
     want = broker_monitor(spark, sf_mid)
     assert_same(got, spark_rows(want), "broker monitor stream vs batch")
+
+
+def test_envelope_stream_equals_batch_across_restart(spark, sf_mid, scratch):
+    os.makedirs(os.path.join(scratch, "all"))
+    files = split_in_order(
+        os.path.join(sf_mid, "pose_messages.parquet"), os.path.join(scratch, "all"), 3, "offset", ["partition"]
+    )
+    stage = os.path.join(scratch, "in")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        records = stream_jobs.read_stream(spark, stage, RECORD_SCHEMA, max_files_per_trigger=1)
+        stream_jobs.start_envelope_ingest_stream(records, out, ckpt)
+
+    staged(files, stage, 2)
+    run()
+    staged(files, stage, 3)
+    run()
+    got = spark.read.parquet(out).select(*broker_jobs.ENVELOPE_COLUMNS)
+    want = broker_jobs.envelopes(spark, sf_mid).select(*broker_jobs.ENVELOPE_COLUMNS)
+    assert_same(got, spark_rows(want), "envelope stream vs batch")
