@@ -44,26 +44,33 @@ def read_stream(
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS_CONF = "spark.sql.shuffle.partitions"
 
 
-def run_until_done(writer, checkpoint: str, spark: SparkSession | None = None):
+def run_until_done(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None):
     """Start a query on all available input, wait for it, surface failures.
 
-    With ``spark`` given, the query's state lives in RocksDB, which the
-    per-scene state processor needs.  A started query keeps its own copy of
-    the session settings, so the caller's setting is restored right after.
+    State lives in RocksDB (which the per-scene processor needs, and which
+    keeps large state off the heap), split into ``state_partitions``
+    partitions: by default the cluster's parallelism.  The number is fixed by
+    a checkpoint's first run.  A started query keeps its own copy of the
+    session settings, so the caller's settings are restored right after.
     """
-    previous = spark.conf.get(PROVIDER_CONF, None) if spark is not None else None
-    if spark is not None:
-        spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+    wanted = {
+        PROVIDER_CONF: ROCKSDB_PROVIDER,
+        PARTITIONS_CONF: str(state_partitions or spark.sparkContext.defaultParallelism),
+    }
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        if spark is not None:
-            if previous is None:
-                spark.conf.unset(PROVIDER_CONF)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
             else:
-                spark.conf.set(PROVIDER_CONF, previous)
+                spark.conf.set(k, v)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -142,7 +149,7 @@ def start_latest_pose_stream(poses: DataFrame, out: str, checkpoint: str):
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     )
-    return run_until_done(writer, checkpoint)
+    return run_until_done(writer, checkpoint, poses.sparkSession)
 
 
 def latest_pose_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +169,7 @@ def start_pose_rate_stream(poses: DataFrame, out: str, checkpoint: str, lateness
     writer = rates.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     )
-    return run_until_done(writer, checkpoint)
+    return run_until_done(writer, checkpoint, poses.sparkSession)
 
 
 def pose_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +196,7 @@ def start_pose_ingest_stream(records: DataFrame, known_ids, out: str, checkpoint
         )
         split.write.mode("overwrite").partitionBy("output").parquet(f"{out}/batch_id={batch_id}")
 
-    return run_until_done(dedup_records(records).writeStream.foreachBatch(write_batch), checkpoint)
+    return run_until_done(dedup_records(records).writeStream.foreachBatch(write_batch), checkpoint, records.sparkSession)
 
 
 def pose_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +212,7 @@ def start_envelope_ingest_stream(records: DataFrame, out: str, checkpoint: str):
     """Classify an envelope stream into positions, velocities and rejects."""
     envelopes = parse_envelopes(dedup_records(records))
     writer = envelopes.writeStream.format("parquet").option("path", out).partitionBy("kind")
-    return run_until_done(writer, checkpoint)
+    return run_until_done(writer, checkpoint, records.sparkSession)
 
 
 def envelope_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +233,7 @@ def start_command_archive(records: DataFrame, out: str, checkpoint: str, landed_
         "timestamp", clock.alias("landed_at"),
     )
     writer = archived.writeStream.format("parquet").option("path", out).partitionBy("topic")
-    return run_until_done(writer, checkpoint)
+    return run_until_done(writer, checkpoint, records.sparkSession)
 
 
 def command_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +259,7 @@ def start_broker_monitor_stream(records: DataFrame, known_ids, out: str, rejects
         .where(F.col("reason").isNotNull())
         .select("partition", "offset", "reason")
     )
-    run_until_done(rejects.writeStream.format("parquet").option("path", rejects_out), f"{checkpoint}/rejects")
+    run_until_done(rejects.writeStream.format("parquet").option("path", rejects_out), f"{checkpoint}/rejects", records.sparkSession)
     poses = decode_poses(with_frame_check(records, known_ids))
     return start_monitor_stream(poses, out, f"{checkpoint}/monitor", observation=None)
 
