@@ -33,23 +33,20 @@ def decide(
     independent state groups; extra keys such as a threshold column let one
     pass run several monitors side by side.
     """
-    df = measured.withColumn("signal", movement_signal("distance", stop)).withColumn(
-        "band", proximity_band("distance", stop, warn)
+    df = measured.withColumns(
+        {"signal": movement_signal("distance", stop), "band": proximity_band("distance", stop, warn)}
     )
     df = with_previous(df, keys, {"was_stopped": F.col("signal"), "prev_band": F.col("band")})
     signal = F.col("signal")
     was = F.coalesce(F.col("was_stopped"), F.lit(False))
-    return (
-        df.withColumn("was_stopped", was)
-        .withColumn("stopped", F.coalesce(signal, F.col("was_stopped")))
-        .withColumn(
-            "command",
-            F.when(signal.isNotNull() & (signal != F.col("was_stopped")), F.when(signal, "stop").otherwise("circle")),
-        )
-        .withColumn(
-            "color",
-            F.when(F.col("prev_band").isNull() | (F.col("band") != F.col("prev_band")), F.col("band")),
-        )
+    # All four columns read the input row, so one projection builds them.
+    return df.withColumns(
+        {
+            "was_stopped": was,
+            "stopped": F.coalesce(signal, was),
+            "command": F.when(signal.isNotNull() & (signal != was), F.when(signal, "stop").otherwise("circle")),
+            "color": F.when(F.col("prev_band").isNull() | (F.col("band") != F.col("prev_band")), F.col("band")),
+        }
     )
 
 
