@@ -32,7 +32,7 @@ def tap_metrics(decided: DataFrame, observation: Observation) -> DataFrame:
     poses, poses without peer, stops, circles and emitted colours by value."""
 
     def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
     return decided.observe(
         observation,

@@ -104,7 +104,7 @@ def start_monitor_stream(
     if observation is not None:
 
         def count_if(cond):
-            return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+            return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
         decided = decided.observe(
             observation,

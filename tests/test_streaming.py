@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gapwatch.operators.ingest import decode_poses, registered_ids
-from gapwatch.plans import broker_jobs, pose_jobs, stream_jobs
+from gapwatch.plans import broker_jobs, monitor_jobs, pose_jobs, stream_jobs
 from gapwatch.schemas import POSE_SCHEMA, RECORD_SCHEMA
 from gapwatch.sources.broker import read_registry
 from tests.frames import assert_same, spark_rows
@@ -55,14 +55,22 @@ def test_monitor_stream_equals_batch_across_restart(spark, sf_mid, scratch):
         return stream_jobs.start_monitor_stream(poses, out, ckpt)
 
     staged(files, stage, 2)
-    run()
+    first = run()
     staged(files, stage, 4)
-    query = run()
+    second = run()
     streamed = spark.read.parquet(out).select("scene", "seq", "key", "distance", "kind", "value")
     expected = spark_rows(pose_jobs.monitor_emissions(spark, sf_mid))
     assert_same(streamed, expected, "monitor stream vs batch")
-    taps = query.lastProgress["observedMetrics"]["monitor_taps"]
-    assert int(taps["poses"]) >= 0
+
+    # Tap metrics of every micro-batch of both runs add up to the batch totals.
+    totals = {}
+    for query in (first, second):
+        for progress in query.recentProgress:
+            metrics = progress.observedMetrics.get("monitor_taps")
+            for name, value in (metrics.asDict() if metrics is not None else {}).items():
+                totals[name] = totals.get(name, 0) + int(value)
+    batch = monitor_jobs.stream_taps(spark, sf_mid).collect()[0].asDict()
+    assert totals == batch
 
 
 def test_distance_and_latest_streams_equal_batch(spark, sf_mid, scratch):
