@@ -3,7 +3,7 @@ micro-batches, restarted from the checkpoint in between, and redelivered."""
 
 import os
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -16,19 +16,22 @@ from tests.frames import assert_same, spark_rows
 
 def split_in_order(src, out_dir, chunks, order_cols, group_cols, redeliver=40):
     """Write a table as ``chunks`` files that keep each group in order, plus
-    copies of some earlier rows in the last file (late redeliveries)."""
+    copies of some earlier rows in the last file (late redeliveries).
+
+    Rows are taken from the Arrow table by index, so values (NaN included)
+    are written exactly as stored."""
     table = pq.read_table(src)
-    df = table.to_pandas()
+    df = table.select([*group_cols, order_cols]).to_pandas()
     rank = df.groupby(group_cols)[order_cols].rank(method="dense")
     size = df.groupby(group_cols)[order_cols].transform("max")
-    df["_chunk"] = ((rank - 1) * chunks // size.clip(lower=1)).clip(upper=chunks - 1).astype(int)
+    chunk = ((rank - 1) * chunks // size.clip(lower=1)).clip(upper=chunks - 1).astype(int).to_numpy()
     files = []
     for c in range(chunks):
-        part = df[df["_chunk"] == c].drop(columns="_chunk")
+        picked = list(np.flatnonzero(chunk == c))
         if c == chunks - 1:
-            part = pd.concat([part, df[df["_chunk"] == 0].drop(columns="_chunk").head(redeliver)])
+            picked += list(np.flatnonzero(chunk == 0)[:redeliver])
         path = os.path.join(out_dir, f"part-{c:03d}.parquet")
-        pq.write_table(pa.Table.from_pandas(part, schema=table.schema, preserve_index=False), path)
+        pq.write_table(table.take(pa.array(picked, type=pa.int64())), path)
         files.append(path)
     return files
 
@@ -154,3 +157,48 @@ def test_envelope_stream_equals_batch_across_restart(spark, sf_mid, scratch):
     got = spark.read.parquet(out).select(*broker_jobs.ENVELOPE_COLUMNS)
     want = broker_jobs.envelopes(spark, sf_mid).select(*broker_jobs.ENVELOPE_COLUMNS)
     assert_same(got, spark_rows(want), "envelope stream vs batch")
+
+
+def test_latest_pose_stream_restart_changes_nothing(spark, sf_mid, scratch):
+    os.makedirs(os.path.join(scratch, "all"))
+    files = split_in_order(os.path.join(sf_mid, "pose_log.parquet"), os.path.join(scratch, "all"), 3, "seq", ["scene"])
+    stage = os.path.join(scratch, "in")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        poses = stream_jobs.read_stream(spark, stage, POSE_SCHEMA, max_files_per_trigger=1)
+        stream_jobs.start_latest_pose_stream(poses, out, ckpt)
+
+    staged(files, stage, 1)
+    run()
+    staged(files, stage, 3)
+    run()
+    run()
+    updates = spark.read.parquet(out)
+    newest = updates.groupBy("scene", "key").agg({"seq": "max"}).withColumnRenamed("max(seq)", "seq")
+    final = updates.join(newest, ["scene", "key", "seq"]).select("scene", "key", "seq", "ts", "x", "y").distinct()
+    want = pose_jobs.latest_poses(spark, sf_mid).select("scene", "key", "seq", "ts", "x", "y")
+    assert_same(final, spark_rows(want), "latest pose stream vs batch")
+
+
+def test_rate_windows_count_late_stamps(spark, scratch):
+    import datetime as dt
+
+    base = dt.datetime(2026, 5, 4, 12, 0, tzinfo=dt.timezone.utc)
+
+    def pose(seq, minutes):
+        return (1, seq, base + dt.timedelta(minutes=minutes), "a", 1.0, 1.0, 0.0, 1.0, 1.0)
+
+    stage = os.path.join(scratch, "in")
+    os.makedirs(stage)
+    # Made-up poses: the second file repeats seq 2 and carries a pose stamped 3 minutes late.
+    spark.createDataFrame([pose(1, 0.5), pose(2, 1.5), pose(3, 6.5)], POSE_SCHEMA).write.parquet(os.path.join(stage, "a"))
+    spark.createDataFrame([pose(2, 1.5), pose(4, 3.5), pose(5, 7.0)], POSE_SCHEMA).write.parquet(os.path.join(stage, "b"))
+    poses = stream_jobs.read_stream(spark, os.path.join(stage, "*"), POSE_SCHEMA, max_files_per_trigger=1)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    stream_jobs.start_pose_rate_stream(poses, out, ckpt)
+    got = {
+        (r.window_start.minute, r.poses)
+        for r in spark.read.parquet(out).groupBy("window_start").agg({"poses": "max"}).withColumnRenamed("max(poses)", "poses").collect()
+    }
+    assert got == {(0, 1), (1, 1), (3, 1), (6, 1), (7, 1)}
