@@ -34,9 +34,10 @@ def load(name: str, stop: float = 3.0, warn: float = 4.0) -> str:
         ctes.append(f"checked AS ({_text('frame_checks')})")
     if not ctes:
         return body
-    if body.lstrip().upper().startswith("WITH"):
-        return "WITH " + ", ".join(ctes) + ", " + body.lstrip()[4:]
-    return "WITH " + ", ".join(ctes) + "\n" + body
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).lstrip()
+    if code.upper().startswith("WITH"):
+        return "WITH " + ", ".join(ctes) + ", " + code[4:]
+    return "WITH " + ", ".join(ctes) + "\n" + code
 
 
 def threshold_sweep(thresholds=SWEEP_THRESHOLDS) -> str:
@@ -47,3 +48,21 @@ def threshold_sweep(thresholds=SWEEP_THRESHOLDS) -> str:
         for t in thresholds
     ]
     return "\nUNION ALL\n".join(parts)
+
+
+def broker_monitor_records() -> str:
+    """Framed command and colour records the monitor emits on the accepted
+    raw pose records (scene = partition, seq = offset)."""
+    accepted = _text("accepted_poses")
+    body = monitored().replace("FROM pose_log", "FROM accepted_poses")
+    return (
+        f"WITH checked AS ({_text('frame_checks')}), accepted_poses AS ({accepted}), monitored AS ({body})\n"
+        "SELECT CAST(scene AS INTEGER) AS partition, seq AS \"offset\", key, 'fleet.movement-commands' AS topic,\n"
+        "       '000000002A' || CASE command WHEN 'stop' THEN repeat('0', 96)\n"
+        "            ELSE '000000000000F03F' || repeat('0', 64) || '000000000000F03F' END AS value_hex\n"
+        "FROM monitored WHERE command IS NOT NULL\n"
+        "UNION ALL\n"
+        "SELECT CAST(scene AS INTEGER), seq, key, 'fleet.background-color',\n"
+        "       '000000002B' || CASE color WHEN 'red' THEN 'FE030000' WHEN 'yellow' THEN 'F403F40300' ELSE '00FE0300' END\n"
+        "FROM monitored WHERE color IS NOT NULL"
+    )

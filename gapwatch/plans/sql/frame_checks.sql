@@ -1,5 +1,5 @@
 -- Distinct raw pose records with the first failing frame check (null when accepted).
-SELECT DISTINCT topic, partition, "offset", key, value,
+SELECT DISTINCT topic, partition, "offset", key, value, timestamp,
        CASE WHEN key IS NULL THEN 'null_key'
             WHEN value IS NULL THEN 'null_value'
             WHEN octet_length(value) <> 25 THEN 'bad_length'
