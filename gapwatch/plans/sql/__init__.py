@@ -66,3 +66,21 @@ def broker_monitor_records() -> str:
         "       '000000002B' || CASE color WHEN 'red' THEN 'FE030000' WHEN 'yellow' THEN 'F403F40300' ELSE '00FE0300' END\n"
         "FROM monitored WHERE color IS NOT NULL"
     )
+
+
+def json_monitor_emissions() -> str:
+    """Emissions of the monitor on the position envelopes (scene =
+    partition, seq = offset, coordinates rounded to float32); envelopes
+    without a record key name no robot and are left out."""
+    poses = (
+        "SELECT CAST(partition AS BIGINT) AS scene, \"offset\" AS seq, CAST(NULL AS TIMESTAMP) AS ts, key, "
+        "CAST(x AS FLOAT) AS x, CAST(y AS FLOAT) AS y FROM classified WHERE kind = 'position' AND key IS NOT NULL"
+    )
+    body = monitored().replace("FROM pose_log", "FROM json_poses")
+    return (
+        f"WITH classified AS ({_text('classified_envelopes')}), json_poses AS ({poses}), monitored AS ({body})\n"
+        "SELECT CAST(scene AS INTEGER) AS partition, seq AS \"offset\", key, distance, 'movement' AS kind, command AS value\n"
+        "FROM monitored WHERE command IS NOT NULL\n"
+        "UNION ALL\n"
+        "SELECT CAST(scene AS INTEGER), seq, key, distance, 'color', color FROM monitored WHERE color IS NOT NULL"
+    )
