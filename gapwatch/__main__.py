@@ -47,6 +47,7 @@ JOBS = {
     "late_poses": pose_jobs.late_poses,
     "scene_states": pose_jobs.scene_states,
     "threshold_sweep": pose_jobs.threshold_sweep,
+    "block_profile": pose_jobs.block_profile,
     # monitor runs that write their sinks
     "proximity_monitor": monitor_jobs.proximity_monitor,
     "movement_sink": monitor_jobs.movement_sink,

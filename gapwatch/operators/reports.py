@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.config import DEFAULT_BLOCK_SPAN, STOP_THRESHOLD
 from gapwatch.functions.time import seconds_between, utc_day
-from gapwatch.operators.blocks import drop_copies, with_blocks, with_previous
+from gapwatch.operators.blocks import block_of, drop_copies, with_blocks, with_previous
 from gapwatch.schemas import POSE_COLUMNS
 
 
@@ -256,6 +256,25 @@ def red_band_episodes(decided: DataFrame, keys=("scene",)) -> DataFrame:
     )
 
 
+def block_profile(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Per scene: distinct poses, seq range, blocks at ``block_span`` and the
+    poses of the largest block, to size the span of the ordered scans."""
+    per_block = (
+        poses.select("scene", "seq")
+        .where(F.col("scene").isNotNull() & F.col("seq").isNotNull())
+        .distinct()
+        .groupBy("scene", block_of("seq", block_span).alias("block"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    )
+    return per_block.groupBy("scene").agg(
+        F.sum("n").cast("long").alias("poses"),
+        F.min("lo").alias("min_seq"),
+        F.max("hi").alias("max_seq"),
+        F.count(F.lit(1)).alias("blocks"),
+        F.max("n").alias("largest_block"),
+    )
+
+
 def sweep_thresholds(measured: DataFrame, thresholds) -> DataFrame:
     """Copies every measured pose once per threshold, as column ``t``, so one
     pass decides all monitors; the copies stay in their partition."""

@@ -175,6 +175,11 @@ def red_band_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.red_band_episodes(decided(spark, folder))
 
 
+def block_profile(spark: SparkSession, folder: str, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Rows and blocks per scene at the block span the ordered scans use."""
+    return reports.block_profile(poses(spark, folder), block_span)
+
+
 def safety_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scene_summary(decided(spark, folder))
 
