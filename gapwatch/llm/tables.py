@@ -65,3 +65,15 @@ def map_texts(
 
     wanted = dict.fromkeys([f.name for f in passed] + [column])
     return docs.select(*[f"`{c}`" for c in wanted]).mapInArrow(run, schema)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared work folder and reread it.
+
+    Later steps then start from the files, whichever executors are lost.
+    """
+    from gapwatch.session import run_dir
+
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
