@@ -116,9 +116,8 @@ def token_counter(path: str) -> Callable[[list[str]], list[int]]:
             found = merges.counts([w.encode() for w in words]).tolist() if words else []
             return [n + sum(found[i] for i in use) for n, use in zip(special, uses)]
 
-        _open[path] = PieceCache(encode, specials)
-    cache = _open[path]
-    return lambda texts: cache.look_up(texts, sum)
+        _open[path] = PieceCache(encode, sum, specials)
+    return _open[path].look_up
 
 
 def count_tokens(docs: DataFrame, path: str, limit: int = 512) -> DataFrame:

@@ -17,6 +17,10 @@ from collections.abc import Callable
 #: A space between white space, or after white space at the end of a text.
 _RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
+#: Marks that end a piece as a token of their own, after a letter up to ``LETTERS``
+#: (below it, every Unicode version agrees on what a letter is).
+MARKS, LETTERS = frozenset(".,;:!?"), "\u0530"
+
 #: Pieces that one Python worker remembers (about 200 bytes each).
 CACHE_PIECES = 1_000_000
 
@@ -33,23 +37,32 @@ def special_strings(path: str) -> list[str]:
 
 
 class PieceCache:
-    """Values of pieces, filled by ``encode`` for those not seen before."""
+    """Values of texts, put together from values of pieces by ``join``.
+
+    ``encode`` gives the values of pieces not seen before.  A word and the mark
+    after it are looked up apart, as most words occur with several marks.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list], specials: list[str], most: int = CACHE_PIECES):
-        self.encode, self.specials, self.most = encode, specials, most
+    def __init__(
+        self, encode: Callable[[list[str]], list], join: Callable, specials: list[str], most: int = CACHE_PIECES
+    ):
+        self.encode, self.join, self.specials, self.most = encode, join, specials, most
+        self.marks = dict(zip(MARKS, encode(list(MARKS))))
         self.first: dict[str, object] = {}
         self.inner: dict[str, object] = {}
 
     def _fill(self, cache: dict, pieces: set[str], lead: str) -> None:
-        missing = [p for p in pieces if p not in cache]
+        missing = pieces - cache.keys()
         if len(cache) + len(missing) > self.most:
             cache.clear()
-            missing = list(pieces)
-        if missing:
-            cache.update(zip(missing, self.encode([lead + p for p in missing])))
-
-    def look_up(self, texts: list[str], join: Callable) -> list:
-        """For each text, ``join`` of the values of its pieces in order."""
+            missing = pieces
+        marked = [p for p in missing if p[-1:] in MARKS and p[-2:-1].isalpha() and p[-2] < LETTERS]
+        plain = list((missing.difference(marked) | {p[:-1] for p in marked}) - cache.keys())
+        if plain:
+            cache.update(zip(plain, self.encode([lead + p for p in plain])))
+        cache.update((p, self.join([cache[p[:-1]], self.marks[p[-1]]])) for p in marked)
+
+    def look_up(self, texts: list[str]) -> list:
         split = [
             None if _RUN.search(t) or any(s in t for s in self.specials) else t.split(" ") for t in texts
         ]
@@ -60,10 +73,10 @@ class PieceCache:
             if s:
                 inner.update(s[1:])
         self._fill(self.inner, inner, " ")
-        get = self.inner.__getitem__
+        get, join = self.inner.__getitem__, self.join
         out = [None if s is None else join([self.first[s[0]], *map(get, s[1:])]) for s in split]
         for i, value in zip(whole, self.encode([texts[i] for i in whole]) if whole else []):
-            out[i] = join([value])
+            out[i] = value
         return out
 
 
@@ -90,6 +103,5 @@ def id_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
                 out.extend(np.array(e.ids, "<u4").tobytes() for e in found)
             return out
 
-        _open[path] = PieceCache(encode, special_strings(path))
-    cache = _open[path]
-    return lambda texts: cache.look_up(texts, b"".join)
+        _open[path] = PieceCache(encode, b"".join, special_strings(path))
+    return _open[path].look_up
