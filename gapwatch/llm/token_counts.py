@@ -8,6 +8,7 @@ at once; the symbols that survive are its tokens.  Only counts are kept.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -16,24 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwatch.llm.tables import map_texts, read
-from gapwatch.llm.vocabulary import PieceCache, special_strings, tokenizer_path
-
-#: How byte-level BPE cuts a text into pre-tokens.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-#: Below this code point every Unicode version agrees on letters and numbers.
-STABLE = "԰"
+from gapwatch.llm.vocabulary import PieceCache, byte_symbols, pre_tokenizer, special_strings, tokenizer_path
 
 _NONE = np.iinfo(np.int64).max
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a vocabulary."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(rest)) for b in range(256)]
-
-
 class Merges:
     """The merge table as sorted arrays, and the merging itself."""
 
@@ -86,21 +74,12 @@ _open: dict[str, PieceCache] = {}
 def token_counter(path: str) -> Callable[[list[str]], list[int]]:
     """Texts to their token counts, for a byte-level BPE file at ``path``."""
     if path not in _open:
-        import regex
-        from tokenizers import Tokenizer
-
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         merges = Merges(model["vocab"], model["merges"])
         specials = special_strings(path)
-        cut = regex.compile(PRE_TOKEN).findall
-        split_special = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")").split if specials else None
-        library = Tokenizer.from_file(path).pre_tokenizer
-
-        def pre_tokens(text: str) -> list[str]:
-            if not text or max(text) < STABLE:
-                return cut(text)
-            return [text[a:b] for _, (a, b) in library.pre_tokenize_str(text)]
+        cut = pre_tokenizer(path)
+        split_special = re.compile("(" + "|".join(map(re.escape, specials)) + ")").split if specials else None
 
         def encode(pieces: list[str]) -> list[int]:
             words: dict[str, int] = {}
@@ -112,7 +91,7 @@ def token_counter(path: str) -> Callable[[list[str]], list[int]]:
                     parts = split_special(piece)
                     n, parts = len(parts) // 2, parts[::2]
                 special.append(n)
-                uses.append([words.setdefault(w, len(words)) for p in parts for w in pre_tokens(p)])
+                uses.append([words.setdefault(w, len(words)) for p in parts for w in cut(p)])
             found = merges.counts([w.encode() for w in words]).tolist() if words else []
             return [n + sum(found[i] for i in use) for n, use in zip(special, uses)]
 

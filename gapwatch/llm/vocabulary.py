@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 
 #: A space between white space, or after white space at the end of a text.
@@ -21,6 +22,9 @@ _RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 #: (below it, every Unicode version agrees on what a letter is).
 MARKS, LETTERS = frozenset(".,;:!?"), "\u0530"
 
+#: How byte-level BPE cuts a text into pre-tokens.
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 #: Pieces that one Python worker remembers (about 200 bytes each).
 CACHE_PIECES = 1_000_000
 
@@ -36,6 +40,33 @@ def special_strings(path: str) -> list[str]:
         return [t["content"] for t in json.load(file).get("added_tokens", [])]
 
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in a vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = iter(range(256, 512))
+    return [chr(b) if b in shown else chr(next(rest)) for b in range(256)]
+
+
+def pre_tokenizer(path: str) -> Callable[[str], list[str]]:
+    """A function that cuts a text as the tokenizer does.
+
+    Texts with signs that newer Unicode versions may class otherwise are cut by
+    the library itself, which is slower.
+    """
+    import regex
+    from tokenizers import Tokenizer
+
+    cut = regex.compile(PRE_TOKEN).findall
+    library = Tokenizer.from_file(path).pre_tokenizer
+
+    def pre_tokens(text: str) -> list[str]:
+        if text.isascii() or max(text) < LETTERS:
+            return cut(text)
+        return [text[a:b] for _, (a, b) in library.pre_tokenize_str(text)]
+
+    return pre_tokens
+
+
 class PieceCache:
     """Values of texts, put together from values of pieces by ``join``.
 
@@ -90,18 +121,37 @@ def id_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     added special tokens.  The cache lives as long as its Python worker.
     """
     if path not in _open:
-        import numpy as np
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(path)
+        symbols = dict(enumerate(byte_symbols()))
+        space = symbols[32]
+        merge, cut, specials = tokenizer.model.tokenize, pre_tokenizer(path), special_strings(path)
+
+        def pack(ids: list[int]) -> bytes:
+            return struct.pack(f"<{len(ids)}I", *ids)
 
         def encode(pieces: list[str]) -> list[bytes]:
-            out: list[bytes] = []
-            for i in range(0, len(pieces), 20_000):
-                found = tokenizer.encode_batch_fast(pieces[i : i + 20_000], add_special_tokens=False)
-                out.extend(np.array(e.ids, "<u4").tobytes() for e in found)
+            # The library's model merges each different pre-token once.
+            known: dict[str, bytes] = {}
+
+            def value(word: str) -> bytes:
+                if word not in known:
+                    shown = word.encode().decode("latin-1").translate(symbols)
+                    known[word] = pack([t.id for t in merge(shown)])
+                return known[word]
+
+            out = []
+            for piece in pieces:
+                word = piece[1:] if piece[:1] == " " else piece
+                if word.isascii() and word.isalpha():
+                    out.append(pack([t.id for t in merge(piece.replace(" ", space))]))
+                elif any(s in piece for s in specials):
+                    out.append(pack(tokenizer.encode(piece, add_special_tokens=False).ids))
+                else:
+                    out.append(b"".join(map(value, cut(piece))))
             return out
 
-        _open[path] = PieceCache(encode, b"".join, special_strings(path))
+        _open[path] = PieceCache(encode, b"".join, specials)
     return _open[path].look_up
