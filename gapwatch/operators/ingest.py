@@ -15,7 +15,6 @@ from gapwatch.functions.binary import be_unsigned, le_float32, le_float64, zigza
 from gapwatch.schemas import POSE_FIELDS
 
 POSE_FRAME_LENGTH = 25  # magic byte, 4-byte schema id, five float32
-MAX_INLINE_IDS = 10_000  # registry ids are inlined into the plan up to this many
 
 
 def schema_id(value) -> Column:
@@ -24,32 +23,20 @@ def schema_id(value) -> Column:
     return be_unsigned(v, 2, 4)
 
 
-def registered_ids(registry: DataFrame, subject: str = POSE_SUBJECT):
-    """Schema ids of a subject, as a Python list when the registry holds at
-    most MAX_INLINE_IDS of them (checked), else as a DataFrame to join."""
-    ids = registry.where(F.col("subject") == subject).select(F.col("schema_id").cast("long").alias("schema_id"))
-    sample = [r.schema_id for r in ids.distinct().limit(MAX_INLINE_IDS + 1).collect()]
-    if len(sample) <= MAX_INLINE_IDS:
-        return sample
-    return ids.distinct()
+def registered_ids(registry: DataFrame, subject: str = POSE_SUBJECT) -> DataFrame:
+    """Schema ids registered for a subject."""
+    ids = registry.where(F.col("subject") == subject)
+    return ids.select(F.col("schema_id").cast("long").alias("schema_id")).distinct()
 
 
-def with_frame_check(records: DataFrame, known_ids) -> DataFrame:
+def with_frame_check(records: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing check of a pose frame, or null.
 
     Order: null_key, null_value, bad_length, bad_magic, unknown_schema.
-    ``known_ids`` is a list of ids or a DataFrame of them.
     """
-    sid = schema_id("value")
-    if isinstance(known_ids, DataFrame):
-        records = records.join(
-            known_ids.select(F.col("schema_id").alias("_sid"), F.lit(True).alias("_known")),
-            sid == F.col("_sid"),
-            "left",
-        ).drop("_sid")
-        known = F.coalesce(F.col("_known"), F.lit(False))
-    else:
-        known = sid.isin(list(known_ids)) if known_ids else F.lit(False)
+    known_ids = known_ids.select(F.col("schema_id").alias("_sid"), F.lit(True).alias("_known"))
+    records = records.join(known_ids, schema_id("value") == F.col("_sid"), "left")
+    known = F.coalesce(F.col("_known"), F.lit(False))
     reason = (
         F.when(F.col("key").isNull(), "null_key")
         .when(F.col("value").isNull(), "null_value")
@@ -57,8 +44,7 @@ def with_frame_check(records: DataFrame, known_ids) -> DataFrame:
         .when(F.substring("value", 1, 1) != F.lit(bytearray(b"\x00")), "bad_magic")
         .when(~known, "unknown_schema")
     )
-    out = records.withColumn("reason", reason)
-    return out.drop("_known") if "_known" in out.columns else out
+    return records.withColumn("reason", reason).drop("_sid", "_known")
 
 
 def decode_poses(checked: DataFrame) -> DataFrame:
@@ -72,6 +58,28 @@ def decode_poses(checked: DataFrame) -> DataFrame:
     )
 
 
+def landed_records(checked: DataFrame) -> DataFrame:
+    """Checked records as stored: typed poses and rejects, told apart by
+    ``output``.  Rejects keep their place in the log and the reason only."""
+    fine = F.col("reason").isNull()
+    return checked.select(
+        F.when(fine, "poses").otherwise("rejects").alias("output"),
+        F.col("partition").cast("long").alias("scene"),
+        F.col("offset").alias("seq"),
+        F.col("timestamp").alias("ts"),
+        F.when(fine, F.col("key").cast("string")).alias("key"),
+        *[F.when(fine, le_float32("value", 6 + 4 * i)).alias(f) for i, f in enumerate(POSE_FIELDS)],
+        "reason",
+    )
+
+
+def landed_rejects(landed: DataFrame) -> DataFrame:
+    """Rejects of a landed table with their reason."""
+    return landed.where(F.col("output") == "rejects").select(
+        F.col("scene").cast("int").alias("partition"), F.col("seq").alias("offset"), "reason"
+    )
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """Rejected records with their reason."""
     return checked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from gapwatch.config import COLOR_TOPIC, DEFAULT_BLOCK_SPAN, MOVEMENT_TOPIC, MonitorParams
 from gapwatch.functions.binary import upper_hex
 from gapwatch.functions.time import utc_day
-from gapwatch.operators.ingest import decode_poses, envelope_poses
+from gapwatch.operators.ingest import envelope_poses
 from gapwatch.operators.latest import LATEST_COLUMNS, merge_latest
 from gapwatch.operators.peers import measure
 from gapwatch.operators.sinks import emission_records, write_records
 from gapwatch.operators.transitions import decide, emissions
 from gapwatch.plans import broker_jobs
 from gapwatch.plans.pose_jobs import poses
+from gapwatch.schemas import EMISSION_SCHEMA, EMITTED_RECORD_SCHEMA
 from gapwatch.session import run_dir
 
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
@@ -72,13 +73,19 @@ def run_monitor(
 def proximity_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The batch monitor over the pose log; both sinks written, emissions returned."""
     out = run_monitor(spark, poses(spark, folder), run_dir(spark, "monitor"))
-    return spark.read.parquet(out).select(*EMISSION_COLUMNS)
+    return read_emitted(spark, out).select(*EMISSION_COLUMNS)
+
+
+def read_emitted(spark: SparkSession, out: str) -> DataFrame:
+    """Written emissions; the schema is given, so that none at all can be read too."""
+    return spark.read.schema(EMITTED_RECORD_SCHEMA).parquet(out)
 
 
 def _topic_records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     out = run_monitor(spark, poses(spark, folder), run_dir(spark, "monitor"))
     return (
-        spark.read.parquet(f"{out}/topic={topic}")
+        read_emitted(spark, out)
+        .where(F.col("topic") == topic)
         .select("scene", "seq", "key", F.lit(topic).alias("topic"), upper_hex("payload").alias("value_hex"))
     )
 
@@ -99,10 +106,9 @@ def broker_monitor(spark: SparkSession, folder: str) -> DataFrame:
     Frames are validated (rejects are written beside the poses), decoded,
     monitored per partition and encoded again.
     """
-    poses_path, _ = broker_jobs.ingest_poses(spark, folder)
-    pose_rows = decode_poses(spark.read.parquet(poses_path))
+    pose_rows = broker_jobs.accepted_poses(spark, folder)
     out = run_monitor(spark, pose_rows, run_dir(spark, "broker-monitor"))
-    return spark.read.parquet(out).select(
+    return read_emitted(spark, out).select(
         F.col("scene").cast("int").alias("partition"),
         F.col("seq").alias("offset"),
         "key",
@@ -115,7 +121,7 @@ def json_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor on position envelopes; velocity and rejected ones take no part."""
     pose_rows = envelope_poses(broker_jobs.envelopes(spark, folder))
     out = run_monitor(spark, pose_rows, run_dir(spark, "json-monitor"))
-    return spark.read.parquet(out).select(
+    return read_emitted(spark, out).select(
         F.col("scene").cast("int").alias("partition"),
         F.col("seq").alias("offset"),
         "key",
@@ -177,15 +183,11 @@ def backfill_day(spark: SparkSession, folder: str, day: dt.date = BACKFILL_DAY,
     poses and overwrite only that day's partition of the output table."""
     out = out or run_dir(spark, "backfill")
     decided = decide(measure(poses(spark, folder), DEFAULT_BLOCK_SPAN))
-    day_rows = emissions(decided.where(utc_day("ts") == F.lit(day))).withColumn("day", F.lit(day))
-    (
-        day_rows.sortWithinPartitions("scene", "seq")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(out)
-    )
-    return spark.read.parquet(out).where(F.col("day") == F.lit(day)).select(*EMISSION_COLUMNS)
+    day_rows = emissions(decided.where(utc_day("ts") == F.lit(day))).select(*EMISSION_COLUMNS)
+    # The day's folder is overwritten by itself, so a day without emissions ends up empty.
+    path = f"{out}/day={day}"
+    day_rows.sortWithinPartitions("scene", "seq").write.mode("overwrite").parquet(path)
+    return spark.read.schema(EMISSION_SCHEMA).parquet(path)
 
 
 def merge_snapshot(spark: SparkSession, snapshot_dir: str, batch: DataFrame, version: int) -> str:

@@ -11,20 +11,28 @@ replayed batch adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.config import POSE_SUBJECT, STOP_THRESHOLD, WARN_THRESHOLD
 from gapwatch.functions.binary import upper_hex
-from gapwatch.operators.ingest import decode_poses, parse_envelopes, registered_ids, with_frame_check
+from gapwatch.operators.ingest import (
+    decode_poses,
+    landed_records,
+    parse_envelopes,
+    registered_ids,
+    rejected,
+    with_frame_check,
+)
 from gapwatch.operators.sinks import emission_records
 from gapwatch.operators.transitions import emissions
 from gapwatch.plans.pose_jobs import table
-from gapwatch.schemas import POSE_SCHEMA, RECORD_SCHEMA
+from gapwatch.schemas import LANDED_SCHEMA, OFFSET_SCHEMA, POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
 from gapwatch.session import run_dir
-from gapwatch.sources.broker import read_registry
-from gapwatch.streaming.monitor import decide_stream, dedup_records, latest_pose_updates, pose_rate
+from gapwatch.sources.broker import distinct_records, read_registry
+from gapwatch.streaming.monitor import decide_stream, latest_pose_updates, pose_rate
 
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
 
@@ -33,10 +41,11 @@ def read_stream(
     spark: SparkSession, folder: str, schema, name: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Parquet files of a folder as a stream with a fixed schema; ``name``
-    picks the files of one table (``<name>.parquet``) out of a shared folder."""
+    picks one table, a file or a folder ``<name>.parquet``, out of a shared one."""
     reader = spark.readStream.schema(schema)
     if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        # A pattern, as a path that is none must be a folder.
+        folder = f"{folder}/{name}.parque[t]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -185,18 +194,42 @@ def pose_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest -------------------------------------------------------------------------------
 
 
-def start_pose_ingest_stream(records: DataFrame, known_ids, out: str, checkpoint: str):
-    """Validate and decode a record stream into poses and rejects, per batch id."""
+def land_new_records(records: DataFrame, land: Callable[[DataFrame, int], None], offsets: str, checkpoint: str):
+    """Give every record to ``land`` once, however late or often it arrives.
+
+    Per micro-batch, copies are dropped and records that earlier batches landed
+    are left out.  Their places in the log are kept under ``offsets``, one folder
+    per batch id, of which only the range that the batch touches is read.
+    """
+    place = ["topic", "partition", "offset"]
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        checked = with_frame_check(df, known_ids)
-        split = checked.select(
-            F.when(F.col("reason").isNull(), F.lit("poses")).otherwise(F.lit("rejects")).alias("output"),
-            "partition", "offset", "timestamp", "key", "value", "reason",
-        )
-        split.write.mode("overwrite").partitionBy("output").parquet(f"{out}/batch_id={batch_id}")
+        spark = df.sparkSession
+        batch = distinct_records(df).persist()
+        try:
+            fresh = batch
+            if batch_id > 0:
+                low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+                landed = spark.read.schema(OFFSET_SCHEMA).parquet(offsets).where(F.col("batch_id") < batch_id)
+                if low is not None:
+                    landed = landed.where(F.col("offset").between(low, high))
+                fresh = batch.join(landed.select(*place), place, "left_anti")
+            land(fresh, batch_id)
+            fresh.select(*place).write.mode("overwrite").parquet(f"{offsets}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return run_until_done(records.writeStream.foreachBatch(write_batch), checkpoint, records.sparkSession)
+
+
+def start_pose_ingest_stream(records: DataFrame, known_ids: DataFrame, out: str, checkpoint: str):
+    """Validate and decode a record stream into poses and rejects, per batch id."""
+
+    def land(fresh: DataFrame, batch_id: int) -> None:
+        landed = landed_records(with_frame_check(fresh, known_ids))
+        landed.write.mode("overwrite").partitionBy("output").parquet(f"{out}/batch_id={batch_id}")
 
-    return run_until_done(dedup_records(records).writeStream.foreachBatch(write_batch), checkpoint, records.sparkSession)
+    return land_new_records(records, land, f"{out}-offsets", checkpoint)
 
 
 def pose_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,15 +237,17 @@ def pose_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     known = registered_ids(read_registry(spark, table(folder, "schema_versions")), POSE_SUBJECT)
     records = read_stream(spark, folder, RECORD_SCHEMA, "pose_records")
     start_pose_ingest_stream(records, known, f"{base}/out", f"{base}/checkpoint")
-    landed = spark.read.parquet(f"{base}/out").where(F.col("output") == "poses")
-    return decode_poses(landed)
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{base}/out")
+    return landed.where(F.col("output") == "poses").select(*POSE_COLUMNS)
 
 
 def start_envelope_ingest_stream(records: DataFrame, out: str, checkpoint: str):
     """Classify an envelope stream into positions, velocities and rejects."""
-    envelopes = parse_envelopes(dedup_records(records))
-    writer = envelopes.writeStream.format("parquet").option("path", out).partitionBy("kind")
-    return run_until_done(writer, checkpoint, records.sparkSession)
+
+    def land(fresh: DataFrame, batch_id: int) -> None:
+        parse_envelopes(fresh).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/batch_id={batch_id}")
+
+    return land_new_records(records, land, f"{out}-offsets", checkpoint)
 
 
 def envelope_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,13 +262,16 @@ def envelope_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def start_command_archive(records: DataFrame, out: str, checkpoint: str, landed_at: dt.datetime | None = None):
     """Land raw command records, undecoded, in a topic-partitioned table."""
     clock = F.lit(landed_at).cast("timestamp") if landed_at is not None else F.current_timestamp()
-    archived = dedup_records(records).select(
-        "topic", "partition", "offset",
-        upper_hex("key").alias("key_hex"), upper_hex("value").alias("value_hex"),
-        "timestamp", clock.alias("landed_at"),
-    )
-    writer = archived.writeStream.format("parquet").option("path", out).partitionBy("topic")
-    return run_until_done(writer, checkpoint, records.sparkSession)
+
+    def land(fresh: DataFrame, batch_id: int) -> None:
+        archived = fresh.select(
+            "topic", "partition", "offset",
+            upper_hex("key").alias("key_hex"), upper_hex("value").alias("value_hex"),
+            "timestamp", clock.alias("landed_at"),
+        )
+        archived.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/batch_id={batch_id}")
+
+    return land_new_records(records, land, f"{out}-offsets", checkpoint)
 
 
 def command_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,12 +292,12 @@ def start_broker_monitor_stream(records: DataFrame, known_ids, out: str, rejects
     checkpointed queries on one source: rejects with their reason to a table,
     and accepted frames decoded into the per-scene monitor.  Redeliveries
     are dropped by the monitor state (seq at or below the last one seen)."""
-    rejects = (
-        with_frame_check(dedup_records(records), known_ids)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "reason")
-    )
-    run_until_done(rejects.writeStream.format("parquet").option("path", rejects_out), f"{checkpoint}/rejects", records.sparkSession)
+
+    def land(fresh: DataFrame, batch_id: int) -> None:
+        rejects = rejected(with_frame_check(fresh, known_ids))
+        rejects.write.mode("overwrite").parquet(f"{rejects_out}/batch_id={batch_id}")
+
+    land_new_records(records, land, f"{rejects_out}-offsets", f"{checkpoint}/rejects")
     poses = decode_poses(with_frame_check(records, known_ids))
     return start_monitor_stream(poses, out, f"{checkpoint}/monitor", observation=None)
 

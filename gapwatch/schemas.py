@@ -54,6 +54,21 @@ SCHEMA_REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
+# Ingested pose records: typed poses and rejects in one partitioned table.
+LANDED_SCHEMA = T.StructType(
+    POSE_SCHEMA.fields + [T.StructField("reason", T.StringType()), T.StructField("output", T.StringType())]
+)
+
+# Records already landed by a stream, by their place in the log.
+OFFSET_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 # Emissions of the monitor: one row per command or colour change.
 EMISSION_SCHEMA = T.StructType(
     [
@@ -65,3 +80,8 @@ EMISSION_SCHEMA = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
+
+# Emissions as written to the broker's topics.
+EMITTED_RECORD_SCHEMA = T.StructType(
+    EMISSION_SCHEMA.fields + [T.StructField("payload", T.BinaryType()), T.StructField("topic", T.StringType())]
+)

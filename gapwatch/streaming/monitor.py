@@ -55,9 +55,3 @@ def pose_rate(poses: DataFrame, lateness: str = "10 minutes", width: str = "1 mi
         .agg(F.count(F.lit(1)).alias("poses"))
         .select("scene", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "poses")
     )
-
-
-def dedup_records(records: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Drop redelivered records (same topic, partition, offset), also across
-    micro-batches, keeping dedup state only within the watermark."""
-    return records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])

@@ -98,7 +98,9 @@ def test_frame_checks_in_order(spark):
         record("robot-3 ", good, offset=7),
         record("b", frame(57, struct.pack("<5f", float("nan"), 2, 3, 4, 5)), offset=8),
     ]
-    checked = with_frame_check(spark.createDataFrame(rows, RECORD_SCHEMA), [41, 57])
+    checked = with_frame_check(
+        spark.createDataFrame(rows, RECORD_SCHEMA), spark.createDataFrame([(41,), (57,)], "schema_id long")
+    )
     reasons = {r.offset: r.reason for r in checked.collect()}
     assert reasons == {
         1: "null_key", 2: "null_value", 3: "bad_length", 4: "bad_magic",
@@ -206,3 +208,30 @@ def test_export_round_trip(spark, sf_small):
         | (F.col("linear_velocity") != 1)
     )
     assert bad.count() == 0
+
+
+def test_quiet_input_gives_empty_results(spark, scratch):
+    import datetime as dt
+
+    from gapwatch.plans import broker_jobs, monitor_jobs
+    from gapwatch.schemas import POSE_SCHEMA, SCHEMA_REGISTRY_SCHEMA
+
+    day = dt.datetime(2026, 5, 6, 12, tzinfo=dt.timezone.utc)
+
+    def poses(x, days):
+        rows = [(1, i, day + dt.timedelta(days=d), k, v, 0.0, 0.0, 0.0, 0.0) for i, (k, v, d) in enumerate(zip("ab", x, days))]
+        spark.createDataFrame(rows, POSE_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/pose_log.parquet")
+
+    # Made-up poses: first two robots close together, then far apart and on other days.
+    poses((0.0, 1.0), (0, 0))
+    out = f"{scratch}/backfill"
+    assert monitor_jobs.movement_sink(spark, scratch).count() == 1
+    assert monitor_jobs.backfill_day(spark, scratch, day.date(), out).count() > 0
+    before = monitor_jobs.backfill_day(spark, scratch, day.date() + dt.timedelta(days=1), out).count()
+    poses((0.0, 9.0), (1, 1))
+    assert monitor_jobs.movement_sink(spark, scratch).count() == 0
+    assert monitor_jobs.backfill_day(spark, scratch, day.date(), out).count() == before == 0
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{scratch}/pose_records.parquet")
+    spark.createDataFrame([], SCHEMA_REGISTRY_SCHEMA).write.parquet(f"{scratch}/schema_versions.parquet")
+    assert broker_jobs.rejected_records(spark, scratch).count() == 0
+    assert broker_jobs.accepted_poses(spark, scratch).count() == 0

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from gapwatch.operators.ingest import decode_poses, registered_ids
 from gapwatch.plans import broker_jobs, monitor_jobs, pose_jobs, stream_jobs
-from gapwatch.schemas import POSE_SCHEMA, RECORD_SCHEMA
+from gapwatch.schemas import POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
 from gapwatch.sources.broker import read_registry
 from tests.frames import assert_same, spark_rows
 
@@ -23,9 +23,10 @@ def split_in_order(src, out_dir, chunks, order_cols, group_cols, redeliver=40):
     table = pq.read_table(src)
     df = table.select([*group_cols, order_cols]).to_pandas()
     rank = df.groupby(group_cols)[order_cols].rank(method="dense")
-    size = df.groupby(group_cols)[order_cols].transform("max")
+    size = rank.groupby([df[c] for c in group_cols]).transform("max")
     chunk = ((rank - 1) * chunks // size.clip(lower=1)).clip(upper=chunks - 1).astype(int).to_numpy()
     files = []
+    assert len(set(chunk)) == chunks  # every file brings new rows
     for c in range(chunks):
         picked = list(np.flatnonzero(chunk == c))
         if c == chunks - 1:
@@ -111,8 +112,7 @@ def test_pose_ingest_stream_restart_adds_nothing(spark, sf_mid, scratch):
     staged(files, stage, 3)
     run()
     run()  # nothing new: a replay adds no rows
-    landed = spark.read.parquet(out).where("output = 'poses'")
-    got = decode_poses(landed)
+    got = spark.read.parquet(out).where("output = 'poses'").select(*POSE_COLUMNS)
     want = decode_poses(broker_jobs.checked_pose_records(spark, sf_mid))
     assert_same(got, spark_rows(want), "pose ingest stream vs batch")
 
@@ -202,3 +202,28 @@ def test_rate_windows_count_late_stamps(spark, scratch):
         for r in spark.read.parquet(out).groupBy("window_start").agg({"poses": "max"}).withColumnRenamed("max(poses)", "poses").collect()
     }
     assert got == {(0, 1), (1, 1), (3, 1), (6, 1), (7, 1)}
+
+
+def test_archive_keeps_a_partition_ten_hours_behind(spark, scratch):
+    import datetime as dt
+
+    now = dt.datetime(2026, 5, 4, 12, 0, tzinfo=dt.timezone.utc)
+
+    def record(partition, offset, hours):
+        return (b"k", b"v", "t", partition, offset, now - dt.timedelta(hours=hours), None)
+
+    # Made-up records: the second file is late throughout and repeats one of the first.
+    batches = [[record(0, i, 0) for i in range(5)], [record(1, i, 10) for i in range(5)] + [record(0, 3, 0)]]
+    stage = os.path.join(scratch, "in")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(stage, str(i)))
+        records = stream_jobs.read_stream(spark, os.path.join(stage, "*"), RECORD_SCHEMA)
+        stream_jobs.start_command_archive(records, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
+    assert got == [(p, i) for p in (0, 1) for i in range(5)]
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, sf_small, scratch):
+    spark.read.parquet(f"{sf_small}/pose_log.parquet").repartition(3).write.parquet(f"{scratch}/pose_log.parquet")
+    got = stream_jobs.distance_stream(spark, scratch)
+    assert_same(got, spark_rows(stream_jobs.distance_stream(spark, sf_small)), "folder vs file")
