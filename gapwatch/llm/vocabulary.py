@@ -145,8 +145,10 @@ def id_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
             out = []
             for piece in pieces:
                 word = piece[1:] if piece[:1] == " " else piece
-                if word.isascii() and word.isalpha():
+                if word.isalpha() and word.isascii():
                     out.append(pack([t.id for t in merge(piece.replace(" ", space))]))
+                elif word.isalpha() and max(word) < LETTERS:
+                    out.append(value(piece))
                 elif any(s in piece for s in specials):
                     out.append(pack(tokenizer.encode(piece, add_special_tokens=False).ids))
                 else:

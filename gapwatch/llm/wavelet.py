@@ -48,7 +48,7 @@ class WaveletMatrix:
         bits = max(1, int(ids.max()).bit_length()) if ids.size else 1
         planes, zeros = [], []
         for level in reversed(range(bits)):
-            ones = (ids >> level) & 1 != 0
+            ones = (ids & ids.dtype.type(1 << level)).astype(bool)
             size = -(-max(1, ids.size) // BLOCK_BITS) * BLOCK_BITS // 8
             plane = np.zeros(size, np.uint8)
             packed = np.packbits(ones, bitorder="little")
