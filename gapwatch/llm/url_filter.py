@@ -133,7 +133,8 @@ def filter_urls(
     reputation = host_reputation(parts, known.where("host <> ''"))
     bad = F.col("rate") + deviations * F.col("deviation") < least_good
     hosts = reputation.select("host", F.when(bad, "block").otherwise("allow").alias("by_host"))
-    judged = parts.join(hosts, "host").withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    # From a written table the join can split the pages of a very common host.
+    judged = parts.join(saved(hosts, "host-verdicts"), "host").withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     return judged.select(
         "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", "by_host").alias("verdict")
     )
