@@ -88,7 +88,9 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_bits:
     rooted = nodes.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("label", "fingerprint").alias("root")
     )
-    roots = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    # From written tables the join can split a very large component.
+    rooted = saved(rooted, "fingerprint-roots")
+    roots = saved(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components")
     groups = rooted.join(roots, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
