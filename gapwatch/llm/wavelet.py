@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,12 @@ class WaveletMatrix:
 
     def __init__(self, length: int, planes: list[np.ndarray], zeros: list[int]):
         self.length, self.planes, self.zeros = length, planes, zeros
-        self.ranks = []
-        for plane in planes:
-            ones = np.bitwise_count(plane).reshape(-1, BLOCK_BITS // 8).sum(axis=1, dtype=np.int64)
-            self.ranks.append(np.concatenate([[0], np.cumsum(ones)]))
+
+    @cached_property
+    def ranks(self) -> list[np.ndarray]:
+        """Ones before each block of each plane."""
+        counts = (np.bitwise_count(p).reshape(-1, BLOCK_BITS // 8).sum(axis=1, dtype=np.int64) for p in self.planes)
+        return [np.concatenate([[0], np.cumsum(c)]) for c in counts]
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -130,12 +133,13 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence: undo the moves from the last plane upwards."""
-        ids = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.length, kind)
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[: self.zeros[level]]
-            above[ones] = ids[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[ones] = ids[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
             ids = above
         return ids
 
