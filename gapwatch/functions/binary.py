@@ -7,6 +7,9 @@ and the expressions stay in the JVM under whole-stage codegen.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,13 +64,19 @@ def le_float32(b, pos: int) -> Column:
     return float32_from_bits(le_uint32(b, pos))
 
 
-def le_float64(b, pos: int) -> Column:
-    """Little-endian float64 at 1-based ``pos``."""
-    lo = le_uint32(b, pos)
-    hi = le_uint32(b, pos + 4)
-    sign = F.when(F.shiftright(hi, 31) == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
-    exp = F.shiftright(hi, 20).bitwiseAND(F.lit(0x7FF))
-    mant = (hi.bitwiseAND(F.lit(0xFFFFF)) * F.lit(1 << 32) + lo).cast("double")
+def le_bits64(digits, start: int) -> Column:
+    """The 8 little-endian bytes from 0-based byte ``start`` of a hex text, as
+    a signed 64-bit pattern."""
+    d = _col(digits)
+    pairs = [F.substring(d, 2 * (start + i) + 1, 2) for i in reversed(range(8))]
+    return F.conv(F.concat(*pairs), 16, -10).cast("long")
+
+
+def float64_from_bits(bits: Column) -> Column:
+    """The float64 whose IEEE 754 bit pattern is ``bits``."""
+    sign = F.when(bits < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    exp = F.shiftright(bits, 52).bitwiseAND(F.lit(0x7FF))
+    mant = bits.bitwiseAND(F.lit((1 << 52) - 1)).cast("double")
     return (
         F.when((exp == 2047) & (mant == 0), sign * F.lit(float("inf")))
         .when(exp == 2047, F.lit(float("nan")))
@@ -76,43 +85,24 @@ def le_float64(b, pos: int) -> Column:
     )
 
 
-def byte_array(b) -> Column:
-    """The bytes of a binary column as an array of ints 0..255."""
-    col = _col(b)
-    return F.when(F.length(col) == 0, F.array().cast("array<int>")).otherwise(
-        F.transform(
-            F.sequence(F.lit(1), F.length(col)),
-            lambda i: F.conv(F.hex(col.substr(i, F.lit(1))), 16, 10).cast("int"),
-        )
-    )
+# One 32-bit Avro varint in upper-case hex: up to four bytes with the
+# continuation bit, then one without it.
+_VARINT = "(?:[89A-F].){0,3}[0-7].|(?:[89A-F].){4}0."
 
 
-def zigzag_varints(b) -> Column:
-    """Decode a binary column made only of Avro int varints.
+def zigzag_varints(b, count: int) -> Column:
+    """The ints of a binary column that holds exactly ``count`` Avro int
+    varints; null for any other bytes."""
+    digits = F.hex(_col(b))
 
-    Returns an array of the decoded ints, or null when the bytes are not a
-    whole number of valid 32-bit varints.
-    """
-    init = F.struct(
-        F.array().cast("array<long>").alias("vals"),
-        F.lit(0).cast("long").alias("cur"),
-        F.lit(0).alias("shift"),
-        F.lit(True).alias("ok"),
-    )
+    def decode(part: Column) -> Column:
+        packed = F.conv(F.rpad(part, 10, "0"), 16, 10).cast("long")
+        groups = [F.shiftleft(F.shiftright(packed, 32 - 8 * i).bitwiseAND(F.lit(0x7F)), 7 * i) for i in range(5)]
+        return reduce(add, groups)
+
+    def signed(n: Column) -> Column:
+        return F.shiftright(n, 1).bitwiseXOR(-n.bitwiseAND(F.lit(1)))
 
-    def step(acc, byte):
-        cur = acc["cur"] + byte.bitwiseAND(F.lit(0x7F)).cast("long") * _pow2(acc["shift"]).cast("long")
-        more = byte.bitwiseAND(F.lit(0x80)) != 0
-        ok = acc["ok"] & (acc["shift"] <= 28) & (cur < F.lit(1 << 32))
-        decoded = F.shiftright(cur, 1).bitwiseXOR(-cur.bitwiseAND(F.lit(1)))
-        return F.struct(
-            F.when(more, acc["vals"]).otherwise(F.concat(acc["vals"], F.array(decoded))).alias("vals"),
-            F.when(more, cur).otherwise(F.lit(0).cast("long")).alias("cur"),
-            F.when(more, acc["shift"] + 7).otherwise(F.lit(0)).alias("shift"),
-            ok.alias("ok"),
-        )
-
-    def finish(acc):
-        return F.when(acc["ok"] & (acc["shift"] == 0), acc["vals"])
-
-    return F.aggregate(byte_array(b), init, step, finish)
+    parts = F.regexp_extract_all(digits, F.lit(f"({_VARINT})"), F.lit(1))
+    whole = digits.rlike(f"^(?:{_VARINT}){{{count}}}$")
+    return F.when(whole, F.transform(F.transform(parts, decode), signed))

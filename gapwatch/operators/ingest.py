@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.config import COLOR_SCHEMA_ID, COLOR_TOPIC, MOVEMENT_COMMANDS, MOVEMENT_TOPIC, POSE_SUBJECT, STATUS_COLORS, TWIST_SCHEMA_ID
-from gapwatch.functions.binary import be_unsigned, le_float32, le_float64, zigzag_varints
+from gapwatch.functions.binary import be_unsigned, float64_from_bits, le_bits64, le_float32, zigzag_varints
 from gapwatch.schemas import POSE_FIELDS
 
 POSE_FRAME_LENGTH = 25  # magic byte, 4-byte schema id, five float32
@@ -88,13 +88,19 @@ def rejected(checked: DataFrame) -> DataFrame:
 # --- JSON envelopes -----------------------------------------------------------------
 
 _VEC = "struct<x:string,y:string,z:string>"
+# The value is parsed as the first of two array elements.  The second holds the
+# value's own hash, so it is only found in its place if the value is exactly one
+# JSON value: text that closes the array early cannot contain its own hash.
 ENVELOPE_DDL = (
-    "struct<payload:struct<x:string,y:string,theta:string,linear_velocity:string,angular_velocity:string,"
-    f"linear:{_VEC},angular:{_VEC}>,metadata:struct<mapping:string,source:string,type:string>>"
+    "array<struct<payload:struct<x:string,y:string,theta:string,linear_velocity:string,angular_velocity:string,"
+    f"linear:{_VEC},angular:{_VEC}>,metadata:struct<mapping:string,source:string,type:string>,closing:string>>"
 )
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 # Fields are read as text so that numbers, numeric strings and the bare NaN
 # token all arrive; Jackson writes non-finite tokens back quoted.
 _NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
+# Decimal notation only: a cast alone also takes "1.5d" and hexadecimal floats.
+_NUMERIC = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
 
 
 def json_number(text: Column) -> Column:
@@ -102,7 +108,15 @@ def json_number(text: Column) -> Column:
     t = text
     for quoted, plain in _NON_FINITE.items():
         t = F.when(text == quoted, F.lit(plain)).otherwise(t)
-    return t.try_cast("double")
+    return F.when(t.rlike(_NUMERIC), t.try_cast("double"))
+
+
+def single_object(value: Column) -> Column:
+    """The envelope in a text that is exactly one JSON object, else null."""
+    closing = F.sha2(value, 256)
+    listed = F.concat(F.lit("["), value, F.lit(',{"closing":"'), closing, F.lit('"}]'))
+    parsed = F.from_json(listed, ENVELOPE_DDL, JSON_OPTIONS)
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["closing"] == closing), F.get(parsed, F.lit(0)))
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     numeric strings) and wins over velocity, which needs linear and angular
     x, y, z.  Extra fields are ignored.
     """
-    j = F.from_json(F.col("value").cast("string"), ENVELOPE_DDL, {"allowNonNumericNumbers": "true"})
+    j = single_object(F.col("value").cast("string"))
     df = records.select(
         "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"), j.alias("_j")
     )
@@ -186,22 +200,26 @@ def decode_commands(
     twist_ok = framed & (F.col("topic") == movement_topic) & (sid == twist_id) & (F.length(v) == 5 + 48)
     color_frame = framed & (F.col("topic") == color_topic) & (sid == color_id)
     twist_names = ["linear_x", "linear_y", "linear_z", "angular_x", "angular_y", "angular_z"]
-    # Each decoder runs only inside its branch: varints for colour frames,
-    # doubles for twist frames.
+    # One projection per step, so that each reads finished columns and the
+    # generated code stays small: body, bit patterns, then numbers.
     df = records.select(
         "topic",
         "partition",
         "offset",
         F.col("key").cast("string").alias("key"),
         "timestamp",
-        "value",
-        F.coalesce(twist_ok, F.lit(False)).alias("_twist"),
-        F.when(color_frame, zigzag_varints(F.expr("substring(value, 6)"))).alias("_ints"),
-    ).withColumn("_color", F.coalesce(F.size("_ints") == 3, F.lit(False)))
-    # Decoded once into their own columns; the kind only compares them.
+        F.when(twist_ok, F.hex(F.substring(v, 6, 48))).alias("_body"),
+        F.when(color_frame, zigzag_varints(F.expr("substring(value, 6)"), 3)).alias("_ints"),
+    )
+    df = df.select(
+        "*",
+        F.col("_body").isNotNull().alias("_twist"),
+        F.col("_ints").isNotNull().alias("_color"),
+        *[le_bits64("_body", 8 * i).alias(f"_bits_{n}") for i, n in enumerate(twist_names)],
+    )
     df = df.select(
         "*",
-        *[F.when(F.col("_twist"), le_float64("value", 6 + 8 * i)).alias(f"_{n}") for i, n in enumerate(twist_names)],
+        *[float64_from_bits(F.col(f"_bits_{n}")).alias(f"_{n}") for n in twist_names],
         *[F.when(F.col("_color"), F.col("_ints")[i].cast("int")).alias(f"_{c}") for i, c in enumerate("rgb")],
     )
     twist = {n: F.col(f"_{n}") for n in twist_names}

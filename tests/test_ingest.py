@@ -10,7 +10,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from gapwatch.functions.binary import le_float32, le_float64, zigzag_varints
+from gapwatch.functions.binary import float64_from_bits, le_bits64, le_float32, zigzag_varints
 from gapwatch.functions.frames import color_body, color_frame, twist_body, twist_frame, zigzag_varint
 from gapwatch.operators.ingest import decode_commands, decode_poses, parse_envelopes, with_frame_check
 from gapwatch.plans import broker_jobs
@@ -60,7 +60,7 @@ def test_float_decoding_edge_cases(spark):
     values = [0.0, -0.0, 1.1, -3.5, 1e-45, 1.17549435e-38, 3.4028235e38, float("inf"), float("-inf"), float("nan")]
     rows = [(struct.pack("<f", v) + struct.pack("<d", v),) for v in values]
     df = spark.createDataFrame(rows, "b binary")
-    got = df.select(le_float32("b", 1).alias("f"), le_float64("b", 5).alias("d")).collect()
+    got = df.select(le_float32("b", 1).alias("f"), float64_from_bits(le_bits64(F.hex("b"), 4)).alias("d")).collect()
     for v, r in zip(values, got):
         f32 = struct.unpack("<f", struct.pack("<f", v))[0]
         if math.isnan(v):
@@ -72,18 +72,21 @@ def test_float_decoding_edge_cases(spark):
 
 def test_varint_parsing(spark):
     cases = [
-        (b"\xfe\x03\x00\x00", [255, 0, 0]),
-        (b"\xf4\x03\xf4\x03\x00", [250, 250, 0]),
-        (b"\x01\x02\x03", [-1, 1, -2]),
-        (b"\xff\xff\xff\xff\x0f", [-(2**31)]),
-        (b"\xfe\x03\x00\x80", None),  # last varint unfinished
-        (b"\xff\xff\xff\xff\x1f", None),  # more than 32 bits
-        (b"\x80\x80\x80\x80\x80\x01", None),  # six bytes
-        (b"", []),
+        (b"\xfe\x03\x00\x00", 3, [255, 0, 0]),
+        (b"\xf4\x03\xf4\x03\x00", 3, [250, 250, 0]),
+        (b"\x01\x02\x03", 3, [-1, 1, -2]),
+        (b"\xff\xff\xff\xff\x0f", 1, [-(2**31)]),
+        (b"\x80\x00\xfe\xff\xff\xff\x0f", 2, [0, 2**31 - 1]),
+        (b"\x01\x02\x03", 2, None),  # one too many
+        (b"\xfe\x03\x00\x80", 3, None),  # last varint unfinished
+        (b"\xff\xff\xff\xff\x1f", 1, None),  # more than 32 bits
+        (b"\x80\x80\x80\x80\x80\x01", 1, None),  # six bytes
+        (b"\x00" * 100_000, 3, None),
+        (b"", 3, None),
     ]
-    df = spark.createDataFrame([(b,) for b, _ in cases], "b binary")
-    got = [r.v for r in df.select(zigzag_varints("b").alias("v")).collect()]
-    assert got == [e for _, e in cases]
+    for value, count, expected in cases:
+        df = spark.createDataFrame([(value,)], "b binary")
+        assert df.select(zigzag_varints("b", count).alias("v")).first().v == expected
 
 
 def test_frame_checks_in_order(spark):
@@ -151,6 +154,12 @@ def test_command_decoding(spark):
 
 
 ENVELOPE_META = {"mapping": "robot-2", "source": "positions", "type": "turtlesim/msg/Pose"}
+POSITION = json.dumps(
+    {
+        "payload": {"x": 1, "y": 2.0, "theta": 0, "linear_velocity": 1, "angular_velocity": 1},
+        "metadata": ENVELOPE_META,
+    }
+)
 
 
 @pytest.mark.parametrize(
@@ -166,6 +175,18 @@ ENVELOPE_META = {"mapping": "robot-2", "source": "positions", "type": "turtlesim
         (json.dumps({"payload": {"x": 1, "y": 2, "theta": 0, "linear_velocity": 1, "angular_velocity": 1}}), "rejected"),
         (json.dumps({"payload": {"x": "abc", "y": 2, "theta": 0, "linear_velocity": 1, "angular_velocity": 1}, "metadata": ENVELOPE_META}), "rejected"),
         ('{"payload": {"x": 1, "y": 2', "rejected"),
+        (POSITION, "position"),
+        (f"  {POSITION}\n", "position"),
+        (POSITION + " more", "rejected"),
+        (POSITION + POSITION, "rejected"),
+        (f"{POSITION},{POSITION}", "rejected"),
+        (POSITION + "] more", "rejected"),
+        (POSITION + ',{"closing":"0"}] more', "rejected"),
+        (f"[{POSITION}]", "rejected"),
+        (POSITION.replace('"', "'"), "rejected"),
+        (POSITION.replace('"x": 1', '"x": "1.5d"'), "rejected"),
+        (POSITION.replace('"x": 1', '"x": "0x1p3"'), "rejected"),
+        (POSITION.replace('"x": 1', '"x": "-1.5e3"'), "position"),
         (None, "rejected"),
     ],
 )
