@@ -31,7 +31,6 @@ MOVEMENT_COMMANDS = {
 
 # Broker topics and schema-registry ids of the fleet.
 POSE_TOPIC = "fleet.positions"
-POSE_JSON_TOPIC = "fleet.positions-json"
 MOVEMENT_TOPIC = "fleet.movement-commands"
 COLOR_TOPIC = "fleet.background-color"
 POSE_SUBJECT = "fleet.positions-value"
@@ -46,10 +45,12 @@ DEFAULT_BLOCK_SPAN = 1 << 20
 
 @dataclass(frozen=True)
 class MonitorParams:
-    """Thresholds, colours and commands of one monitor run."""
+    """Thresholds, colours, commands and schema ids of one monitor run."""
 
     stop: float = STOP_THRESHOLD
     warn: float = WARN_THRESHOLD
     colors: dict = field(default_factory=lambda: dict(STATUS_COLORS))
     commands: dict = field(default_factory=lambda: dict(MOVEMENT_COMMANDS))
+    twist_schema_id: int = TWIST_SCHEMA_ID
+    color_schema_id: int = COLOR_SCHEMA_ID
     block_span: int = DEFAULT_BLOCK_SPAN

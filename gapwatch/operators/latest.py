@@ -10,21 +10,15 @@ from gapwatch.schemas import POSE_FIELDS
 LATEST_COLUMNS = ["scene", "key", "seq", "ts", *POSE_FIELDS]
 
 
-def _newest_first():
-    # Ordering by seq first makes max() pick the highest seq; copies are equal.
-    return F.struct(F.col("seq").alias("seq"), F.col("ts").alias("ts"), *[F.col(f).alias(f) for f in POSE_FIELDS])
-
-
 def latest_pose(poses: DataFrame) -> DataFrame:
     """One row per (scene, key): the pose with the highest seq.
 
-    A plain grouped max: partial aggregation keeps one row per robot per
-    input partition before the shuffle, so the shuffle is tiny.
+    Partial aggregation keeps one row per robot per input partition before
+    the shuffle, so the shuffle is tiny.  Each column is of fixed width, which
+    lets Spark hash instead of sort; copies of a pose are equal.
     """
-    return (
-        poses.groupBy("scene", "key")
-        .agg(F.max(_newest_first()).alias("_p"))
-        .select("scene", "key", *[F.col(f"_p.{c}").alias(c) for c in ["seq", "ts", *POSE_FIELDS]])
+    return poses.groupBy("scene", "key").agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in ["ts", *POSE_FIELDS]]
     )
 
 

@@ -88,14 +88,24 @@ def emission_records(
     )
 
 
+def in_scene_order(records: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Deal records out so that their sink receives them in seq order.
+
+    Files: ranges of (topic, scene, seq), so that a scene's order runs on from
+    one file to the next, however many tasks it takes.  Kafka: a robot's records
+    of a scene by one task, as Kafka keeps order per key and producer.  Range
+    bounds are sampled, so the records should come from a written table.
+    """
+    if fmt == "kafka":
+        return records.repartition("scene", "key")
+    return records.repartitionByRange("topic", "scene", "seq")
+
+
 def write_records(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None, mode: str = "append"):
     """Write keyed records to Kafka or to a table partitioned by topic.
 
-    Records stay in the monitor's (scene, block) partitions and are sorted
-    within them, so every file holds whole blocks of a scene in seq order.
-    A global sort would cost one more shuffle of all records (and a sampling
-    pass) only to order files; readers order a scene by seq instead.  Kafka
-    gets key, value and topic columns.
+    Every task writes its records in seq order per scene; ``in_scene_order``
+    deals them to the tasks.  Kafka gets key, value and topic columns.
     """
     if fmt == "kafka":
         (

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from gapwatch.config import COLOR_TOPIC, DEFAULT_BLOCK_SPAN, MOVEMENT_TOPIC, MonitorParams
 from gapwatch.functions.binary import upper_hex
-from gapwatch.functions.time import utc_day
+from gapwatch.functions.time import on_day, utc_day
 from gapwatch.operators.ingest import envelope_poses
 from gapwatch.operators.latest import LATEST_COLUMNS, merge_latest
 from gapwatch.operators.peers import measure
-from gapwatch.operators.sinks import emission_records, write_records
+from gapwatch.operators.sinks import emission_records, in_scene_order, write_records
 from gapwatch.operators.transitions import decide, emissions
 from gapwatch.plans import broker_jobs
 from gapwatch.plans.pose_jobs import poses
 from gapwatch.schemas import EMISSION_SCHEMA, EMITTED_RECORD_SCHEMA
-from gapwatch.session import run_dir
+from gapwatch.session import run_dir, stored
 
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
 
@@ -47,6 +47,13 @@ def tap_metrics(decided: DataFrame, observation: Observation) -> DataFrame:
     )
 
 
+def monitor_records(emitted: DataFrame, params: MonitorParams) -> DataFrame:
+    """Emissions as framed records, with the payloads and schema ids of a run."""
+    return emission_records(
+        emitted, params.commands, params.colors, params.twist_schema_id, params.color_schema_id
+    )
+
+
 def run_monitor(
     spark: SparkSession,
     pose_rows: DataFrame,
@@ -59,14 +66,16 @@ def run_monitor(
     """Run the batch monitor on poses and write movement and colour records.
 
     The output table holds, per emission, scene, seq, key, distance, kind,
-    value, the topic and the framed payload, sorted by seq within each scene.
+    value, the topic and the framed payload, in seq order per topic and scene
+    within and across its files.
     """
     params = params or MonitorParams()
     decided = decide(measure(pose_rows, params.block_span), params.stop, params.warn)
     if observation is not None:
         decided = tap_metrics(decided, observation)
-    recs = emission_records(emissions(decided), params.commands, params.colors)
-    write_records(recs, out, fmt, sink_options, mode="overwrite")
+    # Stored once, so that dealing the records out does not repeat the monitor.
+    emitted = stored(emissions(decided), "emissions")
+    write_records(in_scene_order(monitor_records(emitted, params), fmt), out, fmt, sink_options, mode="overwrite")
     return out
 
 
@@ -183,7 +192,7 @@ def backfill_day(spark: SparkSession, folder: str, day: dt.date = BACKFILL_DAY,
     poses and overwrite only that day's partition of the output table."""
     out = out or run_dir(spark, "backfill")
     decided = decide(measure(poses(spark, folder), DEFAULT_BLOCK_SPAN))
-    day_rows = emissions(decided.where(utc_day("ts") == F.lit(day))).select(*EMISSION_COLUMNS)
+    day_rows = emissions(decided.where(on_day("ts", day))).select(*EMISSION_COLUMNS)
     # The day's folder is overwritten by itself, so a day without emissions ends up empty.
     path = f"{out}/day={day}"
     day_rows.sortWithinPartitions("scene", "seq").write.mode("overwrite").parquet(path)
@@ -202,13 +211,15 @@ def merge_snapshot(spark: SparkSession, snapshot_dir: str, batch: DataFrame, ver
 
 def latest_pose_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the latest-pose snapshot by merging the pose log day by day,
-    newest day first, then merging the first day again (a no-op)."""
+    newest day first; poses without a time stamp are merged last."""
     snapshot_dir = run_dir(spark, "latest-snapshot")
-    rows = poses(spark, folder).withColumn("_day", utc_day("ts"))
-    days = [r._day for r in rows.select("_day").distinct().orderBy(F.desc("_day")).collect()]
-    path = None
-    for version, day in enumerate(days + days[:1]):
-        path = merge_snapshot(spark, snapshot_dir, rows.where(F.col("_day") == F.lit(day)), version)
+    rows = poses(spark, folder)
+    # One date per day of the log; each day's merge then reads that day only.
+    days = [r.day for r in rows.select(utc_day("ts").alias("day")).distinct().orderBy(F.desc("day")).collect()]
+    if not days:
+        return merge_latest(None, rows)
+    for version, day in enumerate(days):
+        path = merge_snapshot(spark, snapshot_dir, rows.where(on_day("ts", day)), version)
     return spark.read.parquet(path).select(*LATEST_COLUMNS)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from gapwatch.config import DEFAULT_BLOCK_SPAN, MOVEMENT_COMMANDS
 from gapwatch.functions.geometry import band_rgb
-from gapwatch.functions.time import utc_day
 from gapwatch.operators import reports
 from gapwatch.operators.blocks import with_previous
 from gapwatch.operators.peers import measure
@@ -235,10 +234,3 @@ def threshold_sweep(spark: SparkSession, folder: str, thresholds=SWEEP_THRESHOLD
         F.sum(F.when(F.col("command") == "stop", 1).otherwise(0)).cast("long").alias("stops"),
         F.sum(F.when(F.col("command") == "circle", 1).otherwise(0)).cast("long").alias("circles"),
     )
-
-
-def day_emissions(spark: SparkSession, folder: str, day: dt.date) -> DataFrame:
-    """Emissions of poses stamped on ``day`` (UTC), with state from every earlier pose."""
-    m = decided(spark, folder)
-    return emissions(m.where(utc_day("ts") == F.lit(day)))
-

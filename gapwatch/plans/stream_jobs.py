@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.config import POSE_SUBJECT, STOP_THRESHOLD, WARN_THRESHOLD
+from gapwatch.config import POSE_SUBJECT, MonitorParams
 from gapwatch.functions.binary import upper_hex
 from gapwatch.operators.ingest import (
     decode_poses,
@@ -26,8 +26,9 @@ from gapwatch.operators.ingest import (
     rejected,
     with_frame_check,
 )
-from gapwatch.operators.sinks import emission_records
+from gapwatch.operators.sinks import write_records
 from gapwatch.operators.transitions import emissions
+from gapwatch.plans.monitor_jobs import monitor_records, read_emitted, tap_metrics
 from gapwatch.plans.pose_jobs import table
 from gapwatch.schemas import LANDED_SCHEMA, OFFSET_SCHEMA, POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
 from gapwatch.session import run_dir
@@ -56,8 +57,13 @@ PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 PARTITIONS_CONF = "spark.sql.shuffle.partitions"
 
 
-def run_until_done(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None):
-    """Start a query on all available input, wait for it, surface failures.
+def run_query(
+    writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None, trigger: dict | None = None
+):
+    """Start a query; by default on all available input, and wait for its end.
+
+    With a ``trigger``, such as ``{"processingTime": "10 seconds"}``, the query
+    runs on until it is stopped, and is returned at once.
 
     State lives in RocksDB (which the per-scene processor needs, and which
     keeps large state off the heap), split into ``state_partitions``
@@ -73,13 +79,15 @@ def run_until_done(writer, checkpoint: str, spark: SparkSession, state_partition
     for k, v in wanted.items():
         spark.conf.set(k, v)
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     finally:
         for k, v in previous.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+    if trigger:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -89,44 +97,47 @@ def run_until_done(writer, checkpoint: str, spark: SparkSession, state_partition
 # --- monitor ---------------------------------------------------------------------------
 
 
-def write_emissions(decided_batch: DataFrame, out: str, batch_id: int) -> None:
+def write_emissions(
+    decided_batch: DataFrame,
+    out: str,
+    batch_id: int,
+    params: MonitorParams | None = None,
+    fmt: str = "parquet",
+    sink_options: dict | None = None,
+) -> None:
     """Write one micro-batch of emissions as framed records, both topics in
-    one write, replacing what an earlier attempt of this batch wrote."""
-    recs = emission_records(emissions(decided_batch))
-    recs.sortWithinPartitions("topic", "scene", "seq").write.mode("overwrite").partitionBy("topic").parquet(
-        f"{out}/batch_id={batch_id}"
-    )
+    one write.  Files replace what an earlier attempt of this batch wrote; Kafka
+    may see a retried batch twice.  A scene is decided by one task, which writes
+    it in seq order."""
+    recs = monitor_records(emissions(decided_batch), params or MonitorParams())
+    write_records(recs, f"{out}/batch_id={batch_id}", fmt, sink_options, mode="overwrite")
 
 
 def start_monitor_stream(
     poses: DataFrame,
     out: str,
     checkpoint: str,
-    stop: float = STOP_THRESHOLD,
-    warn: float = WARN_THRESHOLD,
+    params: MonitorParams | None = None,
     observation: Observation | str | None = "monitor_taps",
+    fmt: str = "parquet",
+    sink_options: dict | None = None,
+    trigger: dict | None = None,
 ):
-    """Run the streaming monitor on a pose stream into ``out`` until the
-    available input is consumed; per-batch tap metrics are observed under
-    ``observation`` (see the query's progress)."""
-    decided = decide_stream(poses, stop, warn)
-    if observation is not None:
+    """Run the streaming monitor on a pose stream into ``out``, or into the
+    topics of a broker with ``fmt="kafka"`` and its options.
 
-        def count_if(cond):
-            return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
-
-        decided = decided.observe(
-            observation,
-            F.count(F.lit(1)).alias("poses"),
-            count_if(F.col("peer_key").isNull()).alias("no_peer"),
-            count_if(F.col("command") == "stop").alias("stops"),
-            count_if(F.col("command") == "circle").alias("circles"),
-            count_if(F.col("color") == "red").alias("reds"),
-            count_if(F.col("color") == "yellow").alias("yellows"),
-            count_if(F.col("color") == "green").alias("greens"),
-        )
-    writer = decided.writeStream.foreachBatch(lambda df, batch_id: write_emissions(df, out, batch_id))
-    return run_until_done(writer, checkpoint, poses.sparkSession)
+    Without a ``trigger`` it ends with the available input; with one it keeps
+    running (see ``run_query``).  Per-batch tap metrics are observed under
+    ``observation`` (see the query's progress).
+    """
+    params = params or MonitorParams()
+    decided = decide_stream(poses, params.stop, params.warn)
+    if observation is not None:
+        decided = tap_metrics(decided, observation)
+    writer = decided.writeStream.foreachBatch(
+        lambda df, batch_id: write_emissions(df, out, batch_id, params, fmt, sink_options)
+    )
+    return run_query(writer, checkpoint, poses.sparkSession, trigger=trigger)
 
 
 def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,13 +145,13 @@ def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "monitor-stream")
     poses = read_stream(spark, folder, POSE_SCHEMA, "pose_log")
     start_monitor_stream(poses, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select(*EMISSION_COLUMNS)
+    return read_emitted(spark, f"{base}/out").select(*EMISSION_COLUMNS)
 
 
 def start_distance_stream(poses: DataFrame, out: str, checkpoint: str):
     """One distance per arriving pose, appended to a parquet table."""
     decided = decide_stream(poses).select("scene", "seq", "key", "distance")
-    return run_until_done(decided.writeStream.format("parquet").option("path", out), checkpoint, poses.sparkSession)
+    return run_query(decided.writeStream.format("parquet").option("path", out), checkpoint, poses.sparkSession)
 
 
 def distance_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +169,7 @@ def start_latest_pose_stream(poses: DataFrame, out: str, checkpoint: str):
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     )
-    return run_until_done(writer, checkpoint, poses.sparkSession)
+    return run_query(writer, checkpoint, poses.sparkSession)
 
 
 def latest_pose_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +189,7 @@ def start_pose_rate_stream(poses: DataFrame, out: str, checkpoint: str, lateness
     writer = rates.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     )
-    return run_until_done(writer, checkpoint, poses.sparkSession)
+    return run_query(writer, checkpoint, poses.sparkSession)
 
 
 def pose_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +230,7 @@ def land_new_records(records: DataFrame, land: Callable[[DataFrame, int], None],
         finally:
             batch.unpersist()
 
-    return run_until_done(records.writeStream.foreachBatch(write_batch), checkpoint, records.sparkSession)
+    return run_query(records.writeStream.foreachBatch(write_batch), checkpoint, records.sparkSession)
 
 
 def start_pose_ingest_stream(records: DataFrame, known_ids: DataFrame, out: str, checkpoint: str):
@@ -308,7 +319,7 @@ def broker_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     known = registered_ids(read_registry(spark, table(folder, "schema_versions")), POSE_SUBJECT)
     records = read_stream(spark, folder, RECORD_SCHEMA, "pose_records")
     start_broker_monitor_stream(records, known, f"{base}/out", f"{base}/rejects", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select(
+    return read_emitted(spark, f"{base}/out").select(
         F.col("scene").cast("int").alias("partition"),
         F.col("seq").alias("offset"),
         "key",

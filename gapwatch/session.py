@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "gapwatch") -> SparkSession:
@@ -49,6 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared work folder and reread it, so
+    that later steps neither repeat the work nor depend on the executors."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/gapwatch/{name}-{uuid.uuid4().hex[:12]}"
