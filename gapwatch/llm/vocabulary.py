@@ -85,8 +85,10 @@ class PieceCache:
     def _fill(self, cache: dict, pieces: set[str], lead: str) -> None:
         missing = pieces - cache.keys()
         if len(cache) + len(missing) > self.most:
-            cache.clear()
-            missing = pieces
+            # Common pieces came first; those that came last are mostly rare.
+            while len(cache) > self.most // 2:
+                cache.popitem()
+            missing = pieces - cache.keys()
         marked = [p for p in missing if p[-1:] in MARKS and p[-2:-1].isalpha() and p[-2] < LETTERS]
         plain = list((missing.difference(marked) | {p[:-1] for p in marked}) - cache.keys())
         if plain:
