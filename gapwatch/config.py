@@ -34,6 +34,7 @@ POSE_TOPIC = "fleet.positions"
 MOVEMENT_TOPIC = "fleet.movement-commands"
 COLOR_TOPIC = "fleet.background-color"
 POSE_SUBJECT = "fleet.positions-value"
+POSE_SCHEMA_ID = 57
 TWIST_SCHEMA_ID = 42
 COLOR_SCHEMA_ID = 43
 

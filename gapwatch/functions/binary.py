@@ -106,3 +106,22 @@ def zigzag_varints(b, count: int) -> Column:
     parts = F.regexp_extract_all(digits, F.lit(f"({_VARINT})"), F.lit(1))
     whole = digits.rlike(f"^(?:{_VARINT}){{{count}}}$")
     return F.when(whole, F.transform(F.transform(parts, decode), signed))
+
+
+def float32_hex(number) -> Column:
+    """Upper-case hex of the four little-endian bytes of a float32."""
+    value = _col(number).cast("float")
+    size = F.abs(value.cast("double"))
+    near = F.floor(F.log2(size))
+    # The logarithm may be off by one next to a power of two.
+    exp = near + F.when(size >= _pow2(near + 1), 1).when(size < _pow2(near), -1).otherwise(0)
+    bits = (
+        F.when(F.isnan(value), F.lit(0x7FC00000))
+        .when(size == float("inf"), F.lit(0x7F800000))
+        .when(size < 2.0**-126, (size * 2.0**149).cast("long"))
+        .otherwise((exp + 127) * (1 << 23) + ((size / _pow2(exp) - 1) * float(1 << 23)).cast("long"))
+    )
+    # The sign of zero only shows in its text.
+    sign = F.when(value.cast("string").startswith("-"), F.lit(1 << 31)).otherwise(F.lit(0))
+    digits = F.lpad(F.hex(bits.cast("long") + sign), 8, "0")
+    return F.concat(*[F.substring(digits, i, 2) for i in (7, 5, 3, 1)])

@@ -90,3 +90,19 @@ def with_previous(df: DataFrame, keys, exprs: dict[str, Column]) -> DataFrame:
     local = df.select(*base, *[F.last(f"_v_{n}", ignorenulls=True).over(prev).alias(f"_l_{n}") for n in names])
     joined = local.join(carry, [*keys, BLOCK], "left")
     return joined.select(*base, *[F.coalesce(f"_l_{n}", f"_c_{n}").alias(n) for n in names])
+
+
+def running_total(df: DataFrame, keys, exprs: dict[str, Column]) -> DataFrame:
+    """For every row, the sum of each expression over its group up to and
+    including the row (by seq), across all blocks.
+
+    Rows must already carry ``block`` and be free of copies.
+    """
+    keys = list(keys)
+    summary = df.groupBy(*keys, BLOCK).agg(*[F.sum(e).alias(f"_b_{n}") for n, e in exprs.items()])
+    wb = earlier_blocks(keys)
+    carry = summary.select(*keys, BLOCK, *[F.sum(f"_b_{n}").over(wb).alias(f"_c_{n}") for n in exprs])
+    upto = in_block(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.select("*", *[F.sum(e).over(upto).alias(f"_l_{n}") for n, e in exprs.items()])
+    total = [(F.col(f"_l_{n}") + F.coalesce(f"_c_{n}", F.lit(0))).alias(n) for n in exprs]
+    return local.join(carry, [*keys, BLOCK], "left").select(*df.columns, *total)

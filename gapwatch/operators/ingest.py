@@ -10,8 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.config import COLOR_SCHEMA_ID, COLOR_TOPIC, MOVEMENT_COMMANDS, MOVEMENT_TOPIC, POSE_SUBJECT, STATUS_COLORS, TWIST_SCHEMA_ID
-from gapwatch.functions.binary import be_unsigned, float64_from_bits, le_bits64, le_float32, zigzag_varints
+from gapwatch.config import (
+    COLOR_SCHEMA_ID,
+    COLOR_TOPIC,
+    MOVEMENT_COMMANDS,
+    MOVEMENT_TOPIC,
+    POSE_SCHEMA_ID,
+    POSE_SUBJECT,
+    POSE_TOPIC,
+    STATUS_COLORS,
+    TWIST_SCHEMA_ID,
+)
+from gapwatch.functions.binary import be_unsigned, float32_hex, float64_from_bits, le_bits64, le_float32, zigzag_varints
+from gapwatch.functions.frames import frame_header
 from gapwatch.schemas import POSE_FIELDS
 
 POSE_FRAME_LENGTH = 25  # magic byte, 4-byte schema id, five float32
@@ -175,6 +186,21 @@ def envelope_poses(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def framed_poses(envelopes: DataFrame, schema_id: int = POSE_SCHEMA_ID, topic: str = POSE_TOPIC) -> DataFrame:
+    """Envelopes as keyed, Avro-framed pose records: (partition, offset,
+    timestamp, topic, key, payload), placed as their source.
+
+    ``payload`` is null for what is no pose record: envelopes that are not
+    positions, or name no robot.
+    """
+    numbers = [float32_hex(f) for f in POSE_FIELDS]
+    frame = F.unhex(F.concat(F.lit(frame_header(schema_id).hex()), *numbers))
+    named = (F.col("kind") == "position") & F.col("key").isNotNull()
+    return envelopes.select(
+        "partition", "offset", "timestamp", F.lit(topic).alias("topic"), "key", F.when(named, frame).alias("payload")
+    )
+
+
 # --- command records ----------------------------------------------------------------
 
 

@@ -11,8 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.config import DEFAULT_BLOCK_SPAN, STOP_THRESHOLD
+from gapwatch.functions.geometry import movement_signal, planar_distance
 from gapwatch.functions.time import seconds_between, utc_day
-from gapwatch.operators.blocks import block_of, drop_copies, with_blocks, with_previous
+from gapwatch.operators.blocks import (
+    BLOCK,
+    before,
+    block_of,
+    drop_copies,
+    earlier_blocks,
+    running_total,
+    with_blocks,
+    with_previous,
+)
 from gapwatch.schemas import POSE_COLUMNS
 
 
@@ -191,8 +201,8 @@ def _episodes(decided: DataFrame, keys, starts: Column, ends: Column, inside: Co
     first later pose where ``ends`` holds closes it.  Every pose belongs to
     the last episode opened at or before it (a carried value, so episodes
     may span blocks); per episode the opening and closing poses and the
-    number of poses where ``inside`` holds.  A grouped aggregate, so an
-    episode of any length is summed in parallel."""
+    number of poses where ``inside`` holds.  ``decided`` holds turning points,
+    each of which stands for ``run`` poses."""
     keys = list(keys)
     stamp = F.struct(F.col("seq").alias("seq"), F.col("key").alias("key"), F.col("ts").alias("ts"))
     rows = with_previous(decided, keys, {"_opened": F.when(starts, stamp)})
@@ -204,7 +214,7 @@ def _episodes(decided: DataFrame, keys, starts: Column, ends: Column, inside: Co
         .agg(
             F.first("_ep").alias("_start"),
             F.min(F.when(ends, F.struct(stamp.alias("at"), F.col("color").alias("color")))).alias("_end"),
-            _count_if(inside).alias("poses"),
+            F.sum(F.when(inside, F.col("run")).otherwise(0)).cast("long").alias("poses"),
         )
     )
 
@@ -275,7 +285,117 @@ def block_profile(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> Dat
     )
 
 
-def sweep_thresholds(measured: DataFrame, thresholds) -> DataFrame:
-    """Copies every measured pose once per threshold, as column ``t``, so one
-    pass decides all monitors; the copies stay in their partition."""
-    return measured.withColumn("t", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
+def threshold_sweep(measured: DataFrame, thresholds) -> DataFrame:
+    """Stops and circles per scene under each stop threshold ``t``.
+
+    One window pass holds a signal per threshold.  Each block counts the changes
+    inside it; whether its first signal is one depends on the blocks before.
+    """
+    signals = {i: movement_signal("distance", float(t)) for i, t in enumerate(thresholds)}
+    prev = before(["scene"])
+    rows = measured.select("scene", BLOCK, "seq", *[s.alias(f"s{i}") for i, s in signals.items()])
+    rows = rows.select("*", *[F.last(f"s{i}", ignorenulls=True).over(prev).alias(f"p{i}") for i in signals])
+    counts = []
+    for i in signals:
+        now, was = F.col(f"s{i}"), F.col(f"p{i}")
+        at = F.when(now.isNotNull(), F.col("seq"))
+        counts += [
+            _count_if(now & ~was).alias(f"stops{i}"),
+            _count_if(~now & was).alias(f"circles{i}"),
+            F.min_by(now, at).alias(f"first{i}"),
+            F.max_by(now, at).alias(f"last{i}"),
+        ]
+    blocks = rows.groupBy("scene", BLOCK).agg(*counts)
+    each = F.array(
+        *[
+            F.struct(
+                F.lit(float(t)).alias("t"),
+                *[F.col(f"{c}{i}").alias(c) for c in ("stops", "circles", "first", "last")],
+                F.coalesce(F.last(f"last{i}", ignorenulls=True).over(earlier_blocks(["scene"])), F.lit(False)).alias("was"),
+            )
+            for i, t in enumerate(thresholds)
+        ]
+    )
+    swept = blocks.select("scene", each.alias("each")).select("scene", F.inline("each"))
+    return swept.groupBy("t", "scene").agg(
+        (F.sum("stops") + _count_if(F.col("first") & ~F.col("was"))).alias("stops"),
+        (F.sum("circles") + _count_if(~F.col("first") & F.col("was"))).alias("circles"),
+    )
+
+
+def missed_near_misses(
+    measured: DataFrame, robots: DataFrame, stop: float = STOP_THRESHOLD
+) -> DataFrame:
+    """Poses closer than ``stop`` to some robot of their scene, but not to the
+    peer they were measured against.
+
+    ``robots`` lists the (scene, key) of the fleet.  Each pose of a scene with
+    three robots or more is compared with the latest earlier pose of every
+    other robot, so the work grows with poses times robots of a scene.
+    """
+    crowd = robots.groupBy("scene").agg(F.collect_set("key").alias("_robots")).where(F.size("_robots") > 2)
+    rows = measured.select("scene", BLOCK, "seq", "key", "x", "y", "peer_key", "distance").join(crowd, "scene")
+    rows = rows.withColumn("robot", F.explode("_robots")).drop("_robots")
+    at = F.struct(F.col("x").alias("x"), F.col("y").alias("y"))
+    rows = with_previous(rows, ["scene", "robot"], {"_at": F.when(F.col("key") == F.col("robot"), at)})
+    overlooked = F.isnan("distance") | (F.col("distance") >= stop)
+    rows = rows.where((F.col("key") != F.col("robot")) & F.col("_at").isNotNull() & overlooked)
+    rows = rows.withColumn("_d", planar_distance("x", "y", F.col("_at.x"), F.col("_at.y")))
+    near = rows.where(~F.isnan("_d") & (F.col("_d") < stop))
+    return near.groupBy("scene", BLOCK, "seq").agg(
+        F.first("key").alias("key"),
+        F.first("peer_key").alias("peer_key"),
+        F.first("distance").alias("distance"),
+        F.min(F.struct("_d", "robot")).alias("_nearest"),
+        F.count(F.lit(1)).alias("near_robots"),
+    ).select(
+        "scene", "seq", "key", "peer_key", "distance",
+        F.col("_nearest.robot").alias("nearest_key"), F.col("_nearest._d").alias("nearest_distance"), "near_robots",
+    )
+
+
+def stop_compliance(decided: DataFrame) -> DataFrame:
+    """One row per halt of a robot: from a stop sent to it to the next circle
+    sent to it (null while open).
+
+    ``missed_circles`` are those that went to other robots meanwhile, ``poses``
+    the robot's own from the stop to its release, and ``moved`` the length of
+    the path between them, without steps that are not finite.
+    """
+    robot = ["scene", "key"]
+    circle = F.col("command") == "circle"
+    rows = decided.select("scene", BLOCK, "seq", "key", "ts", "x", "y", "command")
+    rows = running_total(rows, ["scene"], {"_circles": F.when(circle, 1).otherwise(0)})
+    place = F.struct(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    rows = with_previous(rows, robot, {"_told": F.col("command"), "_from": place})
+    halted = F.coalesce(F.col("_told") == "stop", F.lit(False))
+    starts = (F.col("command") == "stop") & ~halted
+    stamp = F.struct("seq", "ts", "_circles")
+    rows = rows.withColumns({"_halted": halted, "_start": F.when(starts, stamp)})
+    rows = with_previous(rows, robot, {"_opened": F.col("_start")})
+    step = F.sqrt(F.pow(F.col("x") - F.col("_from.x"), 2) + F.pow(F.col("y") - F.col("_from.y"), 2))
+    finite = F.col("_start").isNull() & ~F.isnan(step) & (step < float("inf"))
+    halts = (
+        rows.where(F.col("_halted") | F.col("_start").isNotNull())
+        .withColumn("_halt", F.coalesce("_start", "_opened"))
+        .groupBy("scene", "key", "_halt")
+        .agg(
+            F.min(F.when(circle, stamp)).alias("_end"),
+            F.count(F.lit(1)).alias("poses"),
+            F.coalesce(F.sum(F.when(finite, step)), F.lit(0.0)).alias("moved"),
+        )
+    )
+    circles = decided.groupBy("scene").agg(_count_if(circle).alias("_all"))
+    # The circle that ends a halt is the robot's own.
+    missed = F.coalesce(F.col("_end._circles") - 1, F.col("_all")) - F.col("_halt._circles")
+    return halts.join(circles, "scene").select(
+        "scene",
+        "key",
+        F.col("_halt.seq").alias("stop_seq"),
+        F.col("_halt.ts").alias("stop_ts"),
+        F.col("_end.seq").alias("release_seq"),
+        F.col("_end.ts").alias("release_ts"),
+        missed.alias("missed_circles"),
+        "poses",
+        "moved",
+    )

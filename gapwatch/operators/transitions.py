@@ -10,12 +10,12 @@ is emitted at a scene's first pose and wherever the band changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.config import STOP_THRESHOLD, WARN_THRESHOLD
 from gapwatch.functions.geometry import movement_signal, proximity_band
-from gapwatch.operators.blocks import with_previous
+from gapwatch.operators.blocks import BLOCK, before, in_block, with_previous
 
 
 def decide(
@@ -36,7 +36,11 @@ def decide(
     df = measured.withColumns(
         {"signal": movement_signal("distance", stop), "band": proximity_band("distance", stop, warn)}
     )
-    df = with_previous(df, keys, {"was_stopped": F.col("signal"), "prev_band": F.col("band")})
+    return _decisions(with_previous(df, keys, {"was_stopped": F.col("signal"), "prev_band": F.col("band")}))
+
+
+def _decisions(df: DataFrame) -> DataFrame:
+    """Flags, commands and colours from each row's signal and band and those before it."""
     signal = F.col("signal")
     was = F.coalesce(F.col("was_stopped"), F.lit(False))
     # All four columns read the input row, so one projection builds them.
@@ -50,6 +54,53 @@ def decide(
     )
 
 
+def turning_points(measured: DataFrame, stop: float, warn: float, keys=("scene",), extra=()) -> DataFrame:
+    """The poses that can change the monitor's state: the first of each block,
+    and those whose signal or band differs from the one before them there.
+
+    ``run`` counts the poses from each of them up to the next in its block, so
+    together they stand for all poses.  ``extra`` names more columns to keep.
+    """
+    prev, ordered = before(keys), in_block(keys)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    df = measured.select(
+        *keys, BLOCK, "seq", "key", "ts", "distance", *extra,
+        movement_signal("distance", stop).alias("signal"), proximity_band("distance", stop, warn).alias("band"),
+    )
+    df = df.select(
+        "*",
+        F.last("signal", ignorenulls=True).over(prev).alias("_signal"),
+        F.last("band").over(prev).alias("_band"),
+        F.row_number().over(ordered).alias("_n"),
+        F.count(F.lit(1)).over(whole).alias("_size"),
+    )
+    signal = F.col("signal")
+    turned = signal.isNotNull() & (F.col("_signal").isNull() | (signal != F.col("_signal")))
+    kept = df.where(turned | F.col("_band").isNull() | (F.col("band") != F.col("_band")))
+    following = F.coalesce(F.lead("_n").over(ordered), F.col("_size") + 1)
+    return kept.withColumn("run", following - F.col("_n")).drop("_signal", "_band", "_n", "_size")
+
+
+def decide_turns(
+    measured: DataFrame, stop: float = STOP_THRESHOLD, warn: float = WARN_THRESHOLD, keys=("scene",), extra=()
+) -> DataFrame:
+    """Like ``decide``, but only for the ``turning_points``, which hold every
+    command and colour change.
+
+    The windows over all poses run once.  Their few turning points are shuffled
+    again, and what needs them twice reads that shuffle.
+    """
+    kept = turning_points(measured, stop, warn, keys, extra)
+    # The order of the keys differs from the shuffle of the poses; a shuffle by
+    # equal keys would be left out, and the windows be run for each reader.
+    kept = kept.repartition(BLOCK, *keys)
+    # Whole rows are carried, so that all readers need the same columns of it.
+    row = F.struct(*kept.columns)
+    df = with_previous(kept, keys, {"_signalled": F.when(F.col("signal").isNotNull(), row), "_before": row})
+    df = df.withColumns({"was_stopped": F.col("_signalled.signal"), "prev_band": F.col("_before.band")})
+    return _decisions(df.drop("_signalled", "_before"))
+
+
 def emissions(decided: DataFrame, extra=()) -> DataFrame:
     """One row per emission: kind 'movement' (stop/circle) or 'color'
     (red/yellow/green), with the triggering pose's scene, seq, key and

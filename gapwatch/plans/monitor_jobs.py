@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from gapwatch.config import COLOR_TOPIC, DEFAULT_BLOCK_SPAN, MOVEMENT_TOPIC, MonitorParams
 from gapwatch.functions.binary import upper_hex
 from gapwatch.functions.time import on_day, utc_day
+from gapwatch.operators import audits
 from gapwatch.operators.ingest import envelope_poses
 from gapwatch.operators.latest import LATEST_COLUMNS, merge_latest
 from gapwatch.operators.peers import measure
 from gapwatch.operators.sinks import emission_records, in_scene_order, write_records
-from gapwatch.operators.transitions import decide, emissions
+from gapwatch.operators.transitions import decide, decide_turns, emissions
 from gapwatch.plans import broker_jobs
 from gapwatch.plans.pose_jobs import poses
 from gapwatch.schemas import EMISSION_SCHEMA, EMITTED_RECORD_SCHEMA
@@ -70,9 +71,12 @@ def run_monitor(
     within and across its files.
     """
     params = params or MonitorParams()
-    decided = decide(measure(pose_rows, params.block_span), params.stop, params.warn)
-    if observation is not None:
-        decided = tap_metrics(decided, observation)
+    measured = measure(pose_rows, params.block_span)
+    if observation is None:
+        decided = decide_turns(measured, params.stop, params.warn)
+    else:
+        # The metrics count all poses, not only those that emit.
+        decided = tap_metrics(decide(measured, params.stop, params.warn), observation)
     # Stored once, so that dealing the records out does not repeat the monitor.
     emitted = stored(emissions(decided), "emissions")
     write_records(in_scene_order(monitor_records(emitted, params), fmt), out, fmt, sink_options, mode="overwrite")
@@ -109,15 +113,27 @@ def color_sink(spark: SparkSession, folder: str) -> DataFrame:
     return _topic_records(spark, folder, COLOR_TOPIC)
 
 
+def monitored_broker_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that the monitor emits on the accepted raw pose records, as written."""
+    pose_rows = broker_jobs.accepted_poses(spark, folder)
+    return read_emitted(spark, run_monitor(spark, pose_rows, run_dir(spark, "broker-monitor")))
+
+
+def command_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Where recorded commands first depart from those recomputed from the raw poses."""
+    expected = monitored_broker_records(spark, folder).select(
+        "topic", F.col("scene").cast("int").alias("partition"), F.col("seq").alias("offset"), "key", F.col("payload").alias("value")
+    )
+    return audits.command_parity(expected, broker_jobs.records(spark, folder, "command_records"))
+
+
 def broker_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Raw Avro pose records to framed command and colour records.
 
     Frames are validated (rejects are written beside the poses), decoded,
     monitored per partition and encoded again.
     """
-    pose_rows = broker_jobs.accepted_poses(spark, folder)
-    out = run_monitor(spark, pose_rows, run_dir(spark, "broker-monitor"))
-    return read_emitted(spark, out).select(
+    return monitored_broker_records(spark, folder).select(
         F.col("scene").cast("int").alias("partition"),
         F.col("seq").alias("offset"),
         "key",
@@ -191,7 +207,7 @@ def backfill_day(spark: SparkSession, folder: str, day: dt.date = BACKFILL_DAY,
     """Recompute one UTC day of monitor output with state from all earlier
     poses and overwrite only that day's partition of the output table."""
     out = out or run_dir(spark, "backfill")
-    decided = decide(measure(poses(spark, folder), DEFAULT_BLOCK_SPAN))
+    decided = decide_turns(measure(poses(spark, folder), DEFAULT_BLOCK_SPAN))
     day_rows = emissions(decided.where(on_day("ts", day))).select(*EMISSION_COLUMNS)
     # The day's folder is overwritten by itself, so a day without emissions ends up empty.
     path = f"{out}/day={day}"

@@ -18,7 +18,7 @@ from gapwatch.functions.geometry import band_rgb
 from gapwatch.operators import reports
 from gapwatch.operators.blocks import with_previous
 from gapwatch.operators.peers import measure
-from gapwatch.operators.transitions import decide, emissions
+from gapwatch.operators.transitions import decide, decide_turns, emissions
 from gapwatch.sources.pose_log import read_poses
 
 
@@ -38,6 +38,11 @@ def decided(spark: SparkSession, folder: str, block_span: int = DEFAULT_BLOCK_SP
     return decide(measured(spark, folder, block_span), **params)
 
 
+def turns(spark: SparkSession, folder: str, block_span: int = DEFAULT_BLOCK_SPAN, **params) -> DataFrame:
+    """Decisions at the poses where the monitor's state may change; all that emit are among them."""
+    return decide_turns(measured(spark, folder, block_span), **params)
+
+
 # --- canonical relation and lookups -------------------------------------------------
 
 
@@ -102,7 +107,7 @@ def movement_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Stop and circle commands in one relation, per scene in seq order:
     when did each scene have to stop, and when could it resume?"""
     return (
-        decided(spark, folder)
+        turns(spark, folder)
         .where(F.col("command").isNotNull())
         .select("scene", "seq", "key", "distance", "command")
     )
@@ -110,17 +115,17 @@ def movement_commands(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_triggers(spark: SparkSession, folder: str) -> DataFrame:
     """Poses that stopped their scene."""
-    return decided(spark, folder).where(F.col("command") == "stop").select("scene", "seq", "key", "distance")
+    return turns(spark, folder).where(F.col("command") == "stop").select("scene", "seq", "key", "distance")
 
 
 def resume_triggers(spark: SparkSession, folder: str) -> DataFrame:
     """Poses that resumed their scene with a circle command."""
-    return decided(spark, folder).where(F.col("command") == "circle").select("scene", "seq", "key", "distance")
+    return turns(spark, folder).where(F.col("command") == "circle").select("scene", "seq", "key", "distance")
 
 
 def color_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Status-colour changes, first pose of each scene included."""
-    m = decided(spark, folder).where(F.col("color").isNotNull())
+    m = turns(spark, folder).where(F.col("color").isNotNull())
     rgb = band_rgb("color")
     return m.select(
         "scene", "seq", "key", "distance", "color", rgb["r"].alias("r"), rgb["g"].alias("g"), rgb["b"].alias("b")
@@ -130,7 +135,7 @@ def color_changes(spark: SparkSession, folder: str) -> DataFrame:
 def movement_payloads(spark: SparkSession, folder: str, commands: dict | None = None) -> DataFrame:
     """Each emitted command with its Twist as six doubles."""
     commands = commands or MOVEMENT_COMMANDS
-    m = decided(spark, folder).where(F.col("command").isNotNull())
+    m = turns(spark, folder).where(F.col("command").isNotNull())
     names = ["linear_x", "linear_y", "linear_z", "angular_x", "angular_y", "angular_z"]
     cols = []
     for i, name in enumerate(names):
@@ -144,7 +149,7 @@ def movement_payloads(spark: SparkSession, folder: str, commands: dict | None =
 
 def monitor_emissions(spark: SparkSession, folder: str, stop: float = 3.0, warn: float = 4.0) -> DataFrame:
     """Every emission of the monitor with the given thresholds."""
-    return emissions(decided(spark, folder, stop=stop, warn=warn))
+    return emissions(turns(spark, folder, stop=stop, warn=warn))
 
 
 def tuned_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,8 +161,8 @@ def arrival_order_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Emissions in arrival (seq) order, flagged where the triggering pose
     arrived late: stamped before the scene's previous pose, so it overwrote
     state that was newer by the clock."""
-    m = decided(spark, folder)
-    m = with_previous(m, ["scene"], {"prev_ts": F.col("ts")})
+    m = with_previous(measured(spark, folder), ["scene"], {"prev_ts": F.col("ts")})
+    m = decide_turns(m, extra=["prev_ts"])
     m = m.withColumn("late", F.coalesce(F.col("ts") < F.col("prev_ts"), F.lit(False)))
     return emissions(m, extra=("ts", "late"))
 
@@ -166,12 +171,12 @@ def arrival_order_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stop_episodes(decided(spark, folder))
+    return reports.stop_episodes(turns(spark, folder))
 
 
 def red_band_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each entry of a scene into the red band until the colour changes again."""
-    return reports.red_band_episodes(decided(spark, folder))
+    return reports.red_band_episodes(turns(spark, folder))
 
 
 def block_profile(spark: SparkSession, folder: str, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
@@ -228,9 +233,15 @@ SWEEP_THRESHOLDS = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
 
 def threshold_sweep(spark: SparkSession, folder: str, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
     """Stops and circles per scene under each stop threshold, from one pass."""
-    swept = reports.sweep_thresholds(measured(spark, folder), thresholds)
-    d = decide(swept, stop=F.col("t"), warn=F.col("t"), keys=("t", "scene"))
-    return d.groupBy("t", "scene").agg(
-        F.sum(F.when(F.col("command") == "stop", 1).otherwise(0)).cast("long").alias("stops"),
-        F.sum(F.when(F.col("command") == "circle", 1).otherwise(0)).cast("long").alias("circles"),
-    )
+    return reports.threshold_sweep(measured(spark, folder), thresholds)
+
+
+def missed_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Poses near some robot that the monitor did not measure them against."""
+    robots = poses(spark, folder).select("scene", "key").dropna().distinct()
+    return reports.missed_near_misses(measured(spark, folder), robots)
+
+
+def stop_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each halt of a robot: how far it still moved and when it was released."""
+    return reports.stop_compliance(decided(spark, folder))

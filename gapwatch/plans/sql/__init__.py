@@ -84,3 +84,48 @@ def json_monitor_emissions() -> str:
         "UNION ALL\n"
         "SELECT CAST(scene AS INTEGER), seq, key, distance, 'color', color FROM monitored WHERE color IS NOT NULL"
     )
+
+
+def repeated_commands() -> str:
+    """Commands and colours equal to the record before them in their partition."""
+    return (
+        f"WITH decoded AS ({_text('decoded_commands')}),\n"
+        'stamped AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM command_records),\n'
+        "ordered AS (\n"
+        '    SELECT topic, partition, "offset", timestamp, key, kind, lag("offset") OVER w AS prev_offset,\n'
+        "           lag(timestamp) OVER w AS prev_timestamp, lag(key) OVER w AS prev_key, lag(kind) OVER w AS prev_kind\n"
+        '    FROM decoded JOIN stamped USING (topic, partition, "offset")\n'
+        '    WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset")\n'
+        ")\n"
+        "SELECT * EXCLUDE (prev_kind) FROM ordered\n"
+        "WHERE kind = prev_kind AND kind IN ('stop', 'circle', 'red', 'yellow', 'green')"
+    )
+
+
+def command_parity() -> str:
+    """Where recorded commands first depart from those the raw poses give."""
+    place = 'row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") AS n'
+    return (
+        f"WITH expected AS (SELECT *, {place} FROM ({broker_monitor_records()})),\n"
+        f'recorded AS (SELECT *, {place} FROM (SELECT DISTINCT topic, partition, "offset", key, value FROM command_records)),\n'
+        "pairs AS (\n"
+        '    SELECT topic, partition, n, e."offset" AS e, r."offset" AS r,\n'
+        "           coalesce(encode(e.key) = r.key AND e.value_hex = hex(r.value), false) AS same\n"
+        "    FROM expected e FULL JOIN recorded r USING (topic, partition, n)\n"
+        ")\n"
+        "SELECT topic, partition, count(e) AS expected, count(r) AS recorded,\n"
+        "       coalesce(min(n) FILTER (WHERE NOT same) - 1, count(e)) AS agreeing,\n"
+        "       arg_min_null(e, n) FILTER (WHERE NOT same) AS pose_offset,\n"
+        "       arg_min_null(r, n) FILTER (WHERE NOT same) AS command_offset\n"
+        "FROM pairs GROUP BY topic, partition"
+    )
+
+
+def bridged_poses() -> str:
+    """Position envelopes with a key, and their numbers rounded to floats."""
+    return (
+        f"WITH classified AS ({_text('classified_envelopes')})\n"
+        'SELECT partition, "offset", key, CAST(x AS FLOAT) AS x, CAST(y AS FLOAT) AS y, CAST(theta AS FLOAT) AS theta,\n'
+        "       CAST(linear_velocity AS FLOAT) AS linear_velocity, CAST(angular_velocity AS FLOAT) AS angular_velocity\n"
+        "FROM classified WHERE kind = 'position' AND key IS NOT NULL"
+    )

@@ -16,21 +16,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.config import POSE_SUBJECT, MonitorParams
+from gapwatch.config import POSE_SCHEMA_ID, POSE_SUBJECT, MonitorParams
 from gapwatch.functions.binary import upper_hex
 from gapwatch.operators.ingest import (
     decode_poses,
+    framed_poses,
     landed_records,
     parse_envelopes,
     registered_ids,
     rejected,
     with_frame_check,
 )
-from gapwatch.operators.sinks import write_records
+from gapwatch.operators.sinks import in_scene_order, write_records
 from gapwatch.operators.transitions import emissions
 from gapwatch.plans.monitor_jobs import monitor_records, read_emitted, tap_metrics
 from gapwatch.plans.pose_jobs import table
-from gapwatch.schemas import LANDED_SCHEMA, OFFSET_SCHEMA, POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
+from gapwatch.schemas import BRIDGED_SCHEMA, LANDED_SCHEMA, OFFSET_SCHEMA, POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
 from gapwatch.session import run_dir
 from gapwatch.sources.broker import distinct_records, read_registry
 from gapwatch.streaming.monitor import decide_stream, latest_pose_updates, pose_rate
@@ -148,6 +149,25 @@ def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_emitted(spark, f"{base}/out").select(*EMISSION_COLUMNS)
 
 
+def publish_stream(
+    spark: SparkSession, folder: str, trigger: dict | None = None, fmt: str = "parquet", sink_options: dict | None = None
+):
+    """Publish the monitor's command and colour records as poses arrive.
+
+    Returns the records as published once the available input has ended.  With a
+    ``trigger`` the service runs on, and its running query is returned; with
+    ``fmt="kafka"`` too, as the records are then in the broker's topics.
+    """
+    base = run_dir(spark, "monitor-service")
+    poses = read_stream(spark, folder, POSE_SCHEMA, "pose_log")
+    query = start_monitor_stream(
+        poses, f"{base}/out", f"{base}/checkpoint", fmt=fmt, sink_options=sink_options, trigger=trigger
+    )
+    if trigger or fmt == "kafka":
+        return query
+    return read_emitted(spark, f"{base}/out").select("topic", "scene", "seq", "key", upper_hex("payload").alias("value_hex"))
+
+
 def start_distance_stream(poses: DataFrame, out: str, checkpoint: str):
     """One distance per arriving pose, appended to a parquet table."""
     decided = decide_stream(poses).select("scene", "seq", "key", "distance")
@@ -270,6 +290,43 @@ def envelope_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out").select(*ENVELOPE_COLUMNS)
 
 
+def start_pose_bridge(
+    records: DataFrame,
+    out: str,
+    checkpoint: str,
+    schema_id: int = POSE_SCHEMA_ID,
+    fmt: str = "parquet",
+    sink_options: dict | None = None,
+):
+    """Turn a stream of JSON envelopes into framed pose records under ``out``, with
+    those set aside beside them (``bridged`` tells them apart).
+
+    With ``fmt="kafka"`` each landed batch is also sent to the pose topic; one
+    that is retried may be sent twice.
+    """
+
+    def land(fresh: DataFrame, batch_id: int) -> None:
+        path = f"{out}/batch_id={batch_id}"
+        framed = framed_poses(parse_envelopes(fresh), schema_id)
+        framed.withColumn("bridged", F.col("payload").isNotNull()).write.mode("overwrite").partitionBy("bridged").parquet(path)
+        if fmt == "kafka":
+            landed = fresh.sparkSession.read.schema(BRIDGED_SCHEMA).parquet(path).where("bridged")
+            sent = landed.withColumnsRenamed({"partition": "scene", "offset": "seq"})
+            write_records(in_scene_order(sent, fmt), out, fmt, sink_options)
+
+    return land_new_records(records, land, f"{out}-offsets", checkpoint)
+
+
+def pose_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON position envelopes as framed pose records for the monitor's input topic."""
+    base = run_dir(spark, "pose-bridge")
+    records = read_stream(spark, folder, RECORD_SCHEMA, "pose_messages")
+    start_pose_bridge(records, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema(BRIDGED_SCHEMA).parquet(f"{base}/out").where("bridged").select(
+        "partition", "offset", "timestamp", "topic", "key", upper_hex("payload").alias("value_hex")
+    )
+
+
 def start_command_archive(records: DataFrame, out: str, checkpoint: str, landed_at: dt.datetime | None = None):
     """Land raw command records, undecoded, in a topic-partitioned table."""
     clock = F.lit(landed_at).cast("timestamp") if landed_at is not None else F.current_timestamp()

@@ -85,3 +85,16 @@ EMISSION_SCHEMA = T.StructType(
 EMITTED_RECORD_SCHEMA = T.StructType(
     EMISSION_SCHEMA.fields + [T.StructField("payload", T.BinaryType()), T.StructField("topic", T.StringType())]
 )
+
+# Pose records made from JSON envelopes; those without a payload were set aside.
+BRIDGED_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("payload", T.BinaryType()),
+        T.StructField("bridged", T.BooleanType()),
+    ]
+)

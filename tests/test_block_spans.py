@@ -15,7 +15,10 @@ from tests.frames import assert_same, duck_connection, duck_rows
 @pytest.mark.parametrize("span", [97, 4096])
 def test_monitor_with_small_blocks(spark, sf_mid, span):
     con = duck_connection(sf_mid)
-    decided = pose_jobs.decided(spark, sf_mid, block_span=span)
+    decided = pose_jobs.turns(spark, sf_mid, block_span=span)
+    every = pose_jobs.decided(spark, sf_mid, block_span=span)
+    assert_same(emissions(every), duck_rows(con, sql.load("monitor_emissions")), f"all decisions span {span}")
+    assert_same(reports.stop_compliance(every), duck_rows(con, sql.load("stop_compliance")), f"halts span {span}")
     assert_same(emissions(decided), duck_rows(con, sql.load("monitor_emissions")), f"emissions span {span}")
     assert_same(reports.stop_episodes(decided), duck_rows(con, sql.load("stop_episodes")), f"episodes span {span}")
     assert_same(
@@ -31,6 +34,16 @@ def test_previous_pose_reports_with_small_blocks(spark, sf_mid, span):
     assert_same(reports.late_poses(poses, span), duck_rows(con, sql.load("late_poses")), "late poses")
 
 
+def test_sweep_and_near_misses_with_small_blocks(spark, sf_mid):
+    con = duck_connection(sf_mid)
+    measured = pose_jobs.measured(spark, sf_mid, block_span=97)
+    swept = reports.threshold_sweep(measured, sql.SWEEP_THRESHOLDS)
+    assert_same(swept, duck_rows(con, sql.threshold_sweep()), "threshold sweep")
+    robots = measured.select("scene", "key").distinct()
+    missed = reports.missed_near_misses(measured, robots)
+    assert_same(missed, duck_rows(con, sql.load("missed_near_misses")), "near misses")
+
+
 def test_many_blocks_per_scene(spark, sf_mid):
     blocks = pose_jobs.measured(spark, sf_mid, block_span=97).select("scene", "block").distinct().count()
     scenes = pose_jobs.poses(spark, sf_mid).select("scene").distinct().count()

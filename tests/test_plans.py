@@ -25,7 +25,9 @@ def test_monitor_plan_shape(spark, sf_mid):
     for kind, keys in exchanges:
         assert kind == "hashpartitioning", kind
         cols = [re.sub(r"#\d+L?", "", k).strip() for k in keys.split(",")[:-1]]
-        assert cols in (["scene", "block"], ["scene"]), cols
+        assert sorted(cols) in (["block", "scene"], ["scene"]), cols
+    # The window that drops copies of poses is planned once: they are sorted for one reader only.
+    assert len(re.findall(r"Window \[row_number\(\)[^\n]*_copy", plan)) == 1
     # The shuffle of pose rows is planned once and reused by every branch.
     assert "ReusedExchange" in plan
 
