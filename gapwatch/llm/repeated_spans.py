@@ -123,7 +123,9 @@ def remove_repeated_spans(docs: DataFrame, least: int = 3, least_words: int = 20
     hashed = saved(map_texts(keyed, start, added, keep=["doc"]), "sentence-runs")
     each = hashed.select("doc", F.explode("runs").alias("run"))
     firsts = each.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("latest"))
-    later = each.join(firsts.where("latest > first"), "run").where("doc > first").select("doc", "run")
+    # From a written table the join can split a very common run.
+    repeated = saved(firsts.where("latest > first").select("run", "first"), "repeated-runs")
+    later = each.join(repeated, "run").where("doc > first").select("doc", "run")
     own = hashed.where("again").select("doc", F.lit(None).cast("long").alias("run"))
     marked = later.union(own).groupBy("doc").agg(F.collect_set("run").alias("elsewhere"))
 
