@@ -1,18 +1,20 @@
 """Removal of passages that repeat across documents, by runs of sentences.
 
-Runs of at least three consecutive sentences and 20 words are hashed from
-every sentence on, and up to every sentence, and compared over the whole
-corpus.  The document with the smallest id keeps a repeated run; elsewhere, and
-where a document repeats itself, its sentences are removed.  Sentences are cut
-after 16 words, so that any passage of more than 50 words that starts with a
-sentence is covered by whole runs, however long its sentences are.
+Runs of at least three consecutive parts and 20 words are hashed from every
+part on, and up to every part, and compared over the whole corpus.  The document
+with the smallest id keeps a repeated run; elsewhere, and where a document
+repeats itself, its parts are removed.  A part is a sentence, or a piece of one
+of more than seven words.  Where a sentence is cut depends only on the six words
+before and after, so a passage falls into the same parts wherever it stands.
+Any passage of more than 51 words is therefore found, also from mid-sentence to
+mid-sentence; at most 13 words at such an end stay.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +24,24 @@ from pyspark.sql import types as T
 from gapwatch.llm.tables import map_texts, read, saved, slices
 
 #: What ends a sentence, with the white space after it.
-BREAK = re.compile(r"[.!?。！？]\s+|\n\s*")
+BREAK = re.compile(r"[.!?。！？](?:\s+|$)|\n\s*")
 
-#: Words after which an overlong sentence is cut.
-MOST_WORDS = 16
+#: Words after which an overlong sentence is cut at the latest.
+MOST_WORDS = 7
 
-_WORD = re.compile(r"\S+\s*")
+_WORD = re.compile(r"\s*\S+\s*")
+
+
+def cuts(words: list[str]) -> list[int]:
+    """Places to cut an overlong sentence: after the least hash of every window.
+
+    Equal hashes count as less the later they stand.
+    """
+    from xxhash import xxh32_intdigest
+
+    keys = [(xxh32_intdigest(w) << 32) - i for i, w in enumerate(words)]
+    least = set(map(min, *(keys[k:] for k in range(MOST_WORDS))))
+    return [i for i, key in enumerate(keys, 1) if key in least]
 
 
 def sentences(text: str) -> tuple[list[str], list[list[str]]]:
@@ -38,9 +52,11 @@ def sentences(text: str) -> tuple[list[str], list[list[str]]]:
         start = end
         own = part.split()
         if len(own) > MOST_WORDS:
-            cuts = [m.start() for m in _WORD.finditer(part)][::MOST_WORDS]
-            parts.extend(part[a:b] for a, b in zip([0, *cuts[1:]], [*cuts[1:], len(part)]))
-            words.extend(own[i : i + MOST_WORDS] for i in range(0, len(own), MOST_WORDS))
+            pieces = _WORD.findall(part)
+            # The last word ends the sentence, so it is no place to choose.
+            for a, b in pairwise([0, *cuts(own[:-1]), len(own)]):
+                parts.append("".join(pieces[a:b]))
+                words.append(own[a:b])
         elif own:
             parts.append(part)
             words.append(own)

@@ -267,6 +267,21 @@ def test_sentence_runs_cover_passages_of_over_fifty_words():
     assert "".join(repeated_spans.sentences(text)[0]) == text
 
 
+def test_passages_are_found_from_mid_sentence_to_mid_sentence():
+    r = random.Random(11)
+    for i in range(400):
+        shared = [f"s{r.randrange(10**9)}" for _ in range(r.randrange(52, 90))]
+        first, second = (
+            " ".join([*(f"{side}{i}x{k}" for k in range(r.randrange(20))), *shared, *(f"{side}{i}y{k}" for k in range(r.randrange(20)))])
+            for side in "ab"
+        )
+        known = {run[0] for run in repeated_spans.runs(repeated_spans.sentences(first)[1], 3, 20)}
+        left = repeated_spans.without_repeats(second, known, 3, 20)[0].split()
+        kept = [w in left for w in shared]
+        assert not any(kept[13:-13])
+        assert [w for w in left if w[0] == "b"] == [w for w in second.split() if w[0] == "b"]
+
+
 def test_classifier_on_held_out_documents(spark, none):
     r = random.Random(3)
     rows = []
