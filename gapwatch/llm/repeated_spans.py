@@ -24,12 +24,20 @@ from pyspark.sql import types as T
 from gapwatch.llm.tables import map_texts, read, saved, slices
 
 #: What ends a sentence, with the white space after it.
-BREAK = re.compile(r"[.!?。！？](?:\s+|$)|\n\s*")
+BREAK = re.compile(r"[.!?](?:\s+|$)|[。！？]\s*|\n\s*")
 
 #: Words after which an overlong sentence is cut at the latest.
 MOST_WORDS = 7
 
-_WORD = re.compile(r"\s*\S+\s*")
+#: Thai to Lao, Burmese, Khmer, kana and Chinese characters: no spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_CHARACTER_OR_WORD = rf"(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)"
+
+#: Words with the white space around them, without and with such characters.
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
+_ANY_WORD = re.compile(rf"\s*{_CHARACTER_OR_WORD}\s*")
+_ANY_BARE_WORD = re.compile(_CHARACTER_OR_WORD)
 
 
 def cuts(words: list[str]) -> list[int]:
@@ -45,14 +53,21 @@ def cuts(words: list[str]) -> list[int]:
 
 
 def sentences(text: str) -> tuple[list[str], list[list[str]]]:
-    """Parts of a text with the white space after them, and their words."""
+    """Parts of a text with the white space after them, and their words.
+
+    In scripts without spaces between words, each character counts as a word.
+    """
+    if text.isascii() or not _ANY_UNSPACED.search(text):
+        split, word = str.split, _SPACED_WORD
+    else:
+        split, word = _ANY_BARE_WORD.findall, _ANY_WORD
     parts, words, start = [], [], 0
     for end in [*(m.end() for m in BREAK.finditer(text)), len(text)]:
         part = text[start:end]
         start = end
-        own = part.split()
+        own = split(part)
         if len(own) > MOST_WORDS:
-            pieces = _WORD.findall(part)
+            pieces = word.findall(part)
             # The last word ends the sentence, so it is no place to choose.
             for a, b in pairwise([0, *cuts(own[:-1]), len(own)]):
                 parts.append("".join(pieces[a:b]))

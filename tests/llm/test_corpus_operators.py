@@ -282,6 +282,14 @@ def test_passages_are_found_from_mid_sentence_to_mid_sentence():
         assert [w for w in left if w[0] == "b"] == [w for w in second.split() if w[0] == "b"]
 
 
+def test_repeated_passages_without_spaces(spark):
+    passage = "湖边的灯没有人点亮。一只鸟在玻璃旁边筑了巢！每天早上它飞到湖上去，带回灰色的羽毛。"
+    texts = [passage, "今天下雨。" + passage + "明天天晴。", "今天下雨。"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {g.doc_id: g.text for g in repeated_spans.remove_repeated_spans(table).collect()}
+    assert got == {0: passage, 1: "今天下雨。明天天晴。", 2: "今天下雨。"}
+
+
 def test_classifier_on_held_out_documents(spark, none):
     r = random.Random(3)
     rows = []
