@@ -55,6 +55,33 @@ def _is_address(match: Column) -> Column:
     ))
 
 
+#: Signs of an account number after its country and check digits, by country.
+ACCOUNT_SIGNS = {
+    11: "NO",
+    12: "BE",
+    14: "DK FI FK FO GL SD",
+    15: "MK SI",
+    16: "AT BA EE KZ LT LU MN XK",
+    17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA",
+    19: "AE GI IL IQ OM SO TL",
+    20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV LY MZ PT ST GW",
+    22: "DZ IR IS TR",
+    23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    25: "BR EG PS QA UA",
+    26: "JO KW MU YE",
+    27: "MT SC",
+    28: "LC",
+    29: "RU",
+}
+
+_ACCOUNT = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{signs}}}" for signs, countries in ACCOUNT_SIGNS.items()
+)
+
+
 @dataclass(frozen=True)
 class Kind:
     """How one kind of span is proposed, confirmed and scored."""
@@ -102,7 +129,7 @@ KINDS = [
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])",
         passes_mod97,
         0.7,
         r"(?i)\b(?:iban|account|bank|konto)\b",

@@ -181,6 +181,17 @@ def test_personal_data_spans(spark, docs, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+@pytest.mark.parametrize("after", ["", " Bank", " 2024", " BIC COBADEFF", ". Danke", " 1 2 3", " und"])
+def test_account_numbers_end_where_their_country_says(spark, after):
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    texts = [f"Konto {n}{after}" for n in numbers]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [t for t in r.spans if t.kind == "iban"] for r in personal_data.find_personal_data(table).collect()}
+    assert [[texts[i][s.start : s.end] for s in found[i]] for i in range(len(texts))] == [[n] for n in numbers]
+    masked = {r.text for r in personal_data.mask_personal_data(table).where("doc_id = 0").collect()}
+    assert masked == {f"Konto [IBAN]{after}"}
+
+
 def test_near_duplicate_groups(spark, docs, rows, none):
     got = simhash.near_duplicate_groups(docs).collect()
     assert len(got) == len(rows)
