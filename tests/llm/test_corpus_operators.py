@@ -317,6 +317,16 @@ def test_classifier_on_held_out_documents(spark, none):
     assert quality_classifier.score_documents(none, model).count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    import corpus_pipeline
+
+    a, b, c, d, e = (prose(seed, 80) for seed in range(20, 25))
+    rows = [(None, a), (None, b), (None, b), (None, c), (7, c), (3, d), (3, d), (3, e), (5, d)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.one_of_each_group(spark, table, "").collect()
+    assert Counter(map(tuple, got)) == Counter([(None, a), (None, b), (7, c), (3, d), (3, e)])
+
+
 def test_pipeline_on_the_smallest_tables(spark, sf_small):
     import corpus_pipeline
 
