@@ -9,8 +9,11 @@ per scene, held in the checkpointed state store.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from tempfile import TemporaryFile
 
 import numpy as np
 import pandas as pd
@@ -54,6 +57,12 @@ OUTPUT_SCHEMA = T.StructType(
 
 INPUT_COLUMNS = ["scene", "seq", "ts", "key", "x", "y"]
 
+#: Rows of a scene that are sorted in memory at once.
+RUN_ROWS = 1 << 20
+
+#: Rows that are read back at once from each sorted run.
+READ_ROWS = 1 << 13
+
 
 @dataclass
 class SceneState:
@@ -68,6 +77,62 @@ class SceneState:
 OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
 
 
+def sorted_runs(frames: Iterable[pd.DataFrame], run_rows: int) -> Iterator[pd.DataFrame]:
+    """All rows in runs of about ``run_rows``, each in seq order."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size >= run_rows:
+            yield pd.concat(held, ignore_index=True).sort_values("seq", kind="stable")
+            held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True).sort_values("seq", kind="stable")
+
+
+def in_seq_order(
+    frames: Iterable[pd.DataFrame], run_rows: int = RUN_ROWS, read_rows: int = READ_ROWS
+) -> Iterator[pd.DataFrame]:
+    """All rows in pieces, each with later seqs than the one before.
+
+    Rows beyond one run are sorted run by run into a temporary file and merged
+    from there, so that memory holds one run, or ``read_rows`` of every run.  Of
+    rows with the same seq the first to arrive comes first; the others may also
+    open the next piece.
+    """
+    runs = sorted_runs(frames, run_rows)
+    first, second = next(runs, None), next(runs, None)
+    if second is None:
+        if first is not None:
+            yield first
+        return
+    with TemporaryFile() as store:
+
+        def put(run: pd.DataFrame) -> deque[int]:
+            places = deque()
+            for start in range(0, len(run), read_rows):
+                places.append(store.tell())
+                pickle.dump(run.iloc[start : start + read_rows], store, pickle.HIGHEST_PROTOCOL)
+            return places
+
+        def take(places: deque[int]) -> pd.DataFrame:
+            store.seek(places.popleft())
+            return pickle.load(store)
+
+        waiting = [put(first), put(second)]
+        del first, second
+        waiting.extend(map(put, runs))
+        heads = [take(places) for places in waiting]
+        while any(waiting):
+            # What a run still has in the file is no earlier than the end of its head.
+            end = min(head["seq"].iloc[-1] for head, places in zip(heads, waiting) if places)
+            cuts = [head["seq"].searchsorted(end, side="right") for head in heads]
+            yield pd.concat([head.iloc[:cut] for head, cut in zip(heads, cuts)])
+            heads = [head.iloc[cut:] for head, cut in zip(heads, cuts)]
+            heads = [take(places) if places and head.empty else head for head, places in zip(heads, waiting)]
+        yield pd.concat(heads)
+
+
 def fold_batch(batch: pd.DataFrame, state: SceneState, stop: float, warn: float):
     """Decide one micro-batch of one scene from its state, vectorised.
 
@@ -181,25 +246,25 @@ class SceneMonitor(StatefulProcessor):
         self.state = handle.getValueState("scene_monitor", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
         state = SceneState()
         if self.state.exists():
             k1, s1, x1, y1, k2, s2, x2, y2, stopped, band, last_seq = self.state.get()
             top = [[k, s, px, py] for k, s, px, py in ((k1, s1, x1, y1), (k2, s2, x2, y2)) if k is not None]
             state = SceneState(top, bool(stopped), band, last_seq)
-        frame, state = fold_batch(batch, state, self.stop, self.warn)
-        if frame is None:
-            return
-        pad = state.top + [[None, None, None, None]] * (2 - len(state.top))
-        self.state.update(
-            (
-                pad[0][0], _opt_int(pad[0][1]), _opt_float(pad[0][2]), _opt_float(pad[0][3]),
-                pad[1][0], _opt_int(pad[1][1]), _opt_float(pad[1][2]), _opt_float(pad[1][3]),
-                state.stopped, state.band, state.last_seq,
+        for piece in in_seq_order(rows):
+            frame, state = fold_batch(piece, state, self.stop, self.warn)
+            if frame is None:
+                continue
+            pad = state.top + [[None, None, None, None]] * (2 - len(state.top))
+            self.state.update(
+                (
+                    pad[0][0], _opt_int(pad[0][1]), _opt_float(pad[0][2]), _opt_float(pad[0][3]),
+                    pad[1][0], _opt_int(pad[1][1]), _opt_float(pad[1][2]), _opt_float(pad[1][3]),
+                    state.stopped, state.band, state.last_seq,
+                )
             )
-        )
-        frame.insert(0, "scene", key[0])
-        yield frame[OUTPUT_COLUMNS]
+            frame.insert(0, "scene", key[0])
+            yield frame[OUTPUT_COLUMNS]
 
     def close(self) -> None:
         pass

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gapwatch.streaming.monitor_state import SceneState, fold_batch
+from gapwatch.streaming.monitor_state import SceneState, fold_batch, in_seq_order
 from tests.model import model_monitor
 from tests.test_monitor_traces import TRACES, random_scene_rows
 
@@ -113,3 +113,22 @@ def test_fold_property(poses, cuts, stop):
         assert g.peer_key == e["peer_key"]
         assert (math.isnan(d) and math.isnan(e["distance"])) or d == float(np.float32(e["distance"]))
         assert g.command == e["command"] and g.color == e["color"]
+
+
+@pytest.mark.parametrize("run_rows, read_rows", [(1, 1), (7, 2), (20, 3), (64, 64), (10_000, 5)])
+def test_long_batches_are_folded_in_pieces(run_rows, read_rows):
+    r = random.Random(run_rows)
+    seqs = [r.randrange(300) for _ in range(400)]
+    # Redeliveries carry a later x here, to show which one counts.
+    rows = pd.DataFrame(
+        {"seq": seqs, "ts": pd.Timestamp(0), "key": [r.choice("abc") for _ in seqs], "x": [i / 50 for i in range(400)], "y": 0.0}
+    )
+    want, end = fold_batch(rows, SceneState(), 3.0, 4.0)
+    state, out, longest = SceneState(), [], 0
+    for piece in in_seq_order((rows.iloc[i : i + 5] for i in range(0, 400, 5)), run_rows, read_rows):
+        longest = max(longest, len(piece))
+        frame, state = fold_batch(piece, state, 3.0, 4.0)
+        out += [] if frame is None else [frame]
+    pd.testing.assert_frame_equal(pd.concat(out, ignore_index=True), want)
+    assert state == end
+    assert longest <= max(run_rows, read_rows * -(-400 // run_rows))
