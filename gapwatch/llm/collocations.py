@@ -227,15 +227,15 @@ def scored(phrases: DataFrame, words: DataFrame) -> DataFrame:
 def top_phrases(phrases: DataFrame, top: int) -> DataFrame:
     """The first ``top`` phrases of each language, ranked from 1.
 
-    Each language is first cut down in many parts, as one may hold most phrases.
+    One language may hold most phrases, so each is cut down part by part first;
+    a task of the later steps reads at most 32 times ``top`` phrases.
     """
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    parts = int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = phrases.withColumn("_part", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
-    near = part.withColumn("_rank", F.row_number().over(Window.partitionBy("lang", "_part").orderBy(*order)))
-    by_lang = Window.partitionBy("lang").orderBy(*order)
-    ranked = near.where(F.col("_rank") <= top).withColumn("rank", F.row_number().over(by_lang).cast("long"))
-    return ranked.where(F.col("rank") <= top).drop("_part", "_rank")
+    spread = F.xxhash64("phrase")
+    for parts in (1024, 32, 1):
+        window = Window.partitionBy("lang", F.pmod(spread, F.lit(parts))).orderBy(*order)
+        phrases = phrases.withColumn("rank", F.row_number().over(window).cast("long")).where(F.col("rank") <= top)
+    return phrases
 
 
 def collocations(docs: DataFrame, least: int = 10, top: int = 2000) -> DataFrame:
