@@ -36,7 +36,7 @@ CHUNK_WORDS = 200_000
 BLOCK_ITEMS = 20_000
 
 #: Word hashes that a Python worker remembers.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 200_000
 
 _hashes: dict[str, int] = {}
 

@@ -24,7 +24,7 @@ from gapwatch.llm.tables import read, slices
 from gapwatch.llm.vocabulary import id_encoder, tokenizer_path
 
 #: Token ids packed together: 32 MB in a task.
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
 
 #: A part of a document: (document, first id, number of ids).
 Piece = tuple[int, int, int]

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 #: Code points of text that one step inside a task holds at once.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -22,16 +23,14 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     Null texts come out empty.  One text longer than the bound is a part of
     its own.
     """
-    texts = batch.column(column).to_pylist()
+    texts = batch.column(column)
+    sizes = pc.utf8_length(texts).fill_null(0).to_pylist()
     start = held = 0
-    for i, text in enumerate(texts):
-        size = len(text or "")
+    for i, size in enumerate([*sizes, SLICE_CHARS + 1]):
         if i > start and held + size > SLICE_CHARS:
-            yield batch.slice(start, i - start), [t or "" for t in texts[start:i]]
+            yield batch.slice(start, i - start), [t or "" for t in texts.slice(start, i - start).to_pylist()]
             start, held = i, 0
         held += size
-    if start < len(texts):
-        yield batch.slice(start), [t or "" for t in texts[start:]]
 
 
 def map_texts(

@@ -1,4 +1,4 @@
-"""Whole-text tokenisation that looks each space-separated piece up once.
+"""Whole-text tokenisation: token ids, and values of pieces looked up once.
 
 Byte-level BPE splits a text into pre-tokens before it merges anything, and a
 pre-token takes at most the one space before it.  A text whose white space is
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Callable
 
+import numpy as np
+
 #: A space between white space, or after white space at the end of a text.
 _RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
@@ -26,7 +27,7 @@ MARKS, LETTERS = frozenset(".,;:!?"), "\u0530"
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces that one Python worker remembers (about 200 bytes each).
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 500_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -113,49 +114,49 @@ class PieceCache:
         return out
 
 
-_open: dict[str, PieceCache] = {}
+#: Signs from which on Unicode versions may disagree about letters, without the
+#: common dashes, quotes and spaces.
+_UNSETTLED = re.compile("[\u0530-\u1fff\u2070-\U0010ffff]")
+
+_open: dict[str, Callable[[list[str]], list[bytes]]] = {}
+
+
+def token_ranks(path: str) -> dict[bytes, int] | None:
+    """Bytes of every token of a byte-level BPE file with its id, if the ids are
+    also the order of its merges."""
+    import json
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    ids = model["vocab"]
+    made = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if any(b <= a for a, b in zip(made, made[1:])):
+        return None
+    values = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    tokens = {*values, *("".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"])}
+    return {bytes(values[c] for c in token): ids[token] for token in tokens}
 
 
 def id_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """Texts to their token ids as little-endian unsigned 32-bit integers.
 
     The ids are those the tokenizers library gives for the whole text without
-    added special tokens.  The cache lives as long as its Python worker.
+    added special tokens.  Where the order of merges is that of the ids, most
+    texts are merged by ranks instead, which gives the same ids in half the time.
     """
     if path not in _open:
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_file(path)
-        symbols = dict(enumerate(byte_symbols()))
-        space = symbols[32]
-        merge, cut, specials = tokenizer.model.tokenize, pre_tokenizer(path), special_strings(path)
-
-        def pack(ids: list[int]) -> bytes:
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        def encode(pieces: list[str]) -> list[bytes]:
-            # The library's model merges each different pre-token once.
-            known: dict[str, bytes] = {}
-
-            def value(word: str) -> bytes:
-                if word not in known:
-                    shown = word.encode().decode("latin-1").translate(symbols)
-                    known[word] = pack([t.id for t in merge(shown)])
-                return known[word]
-
-            out = []
-            for piece in pieces:
-                word = piece[1:] if piece[:1] == " " else piece
-                if word.isalpha() and word.isascii():
-                    out.append(pack([t.id for t in merge(piece.replace(" ", space))]))
-                elif word.isalpha() and max(word) < LETTERS:
-                    out.append(value(piece))
-                elif any(s in piece for s in specials):
-                    out.append(pack(tokenizer.encode(piece, add_special_tokens=False).ids))
-                else:
-                    out.append(b"".join(map(value, cut(piece))))
-            return out
-
-        _open[path] = PieceCache(encode, b"".join, specials)
-    return _open[path].look_up
+        tokenizer, ranks = Tokenizer.from_file(path), token_ranks(path)
+        specials = {s: tokenizer.token_to_id(s) for s in special_strings(path)}
+        by_rank = ranks and tiktoken.Encoding(path, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=specials)
+
+        def encode(text: str) -> bytes:
+            if by_rank is None or not (text.isascii() or _UNSETTLED.search(text) is None):
+                return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return by_rank.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+        _open[path] = lambda texts: list(map(encode, texts))
+    return _open[path]

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,8 +22,10 @@ from gapwatch.llm import (
     quality_rules,
     repeated_spans,
     simhash,
+    tables,
     token_counts,
     url_filter,
+    vocabulary,
     wavelet,
 )
 from gapwatch.llm.vocabulary import tokenizer_path
@@ -335,3 +338,20 @@ def test_pipeline_on_the_smallest_tables(spark, sf_small):
     kept = {p.doc_id for p in pieces}
     assert 0 < len(kept) < docs.count()
     assert all(zlib.crc32(p.ids) == p.ids_crc32 for p in pieces)
+
+
+def test_ids_equal_the_library_beside_any_sign(path, ids):
+    signs = map(chr, [*range(0x530), *range(0x2000, 0x2070), 0x4E00, 0x1F600])
+    texts = [f"a{c} b{c}{c}1{c}'s {c}{c} {c}" for c in signs]
+    r = random.Random(1)
+    parts = [" ", "  ", "\n", "\t", "a", "the", "é", "'ll", ",", "<|endoftext|>", "\xa0", "’", "漢", "aaa", "\r"]
+    texts += ["".join(r.choices(parts, k=r.randrange(30))) for _ in range(2000)]
+    assert vocabulary.id_encoder(path)(texts) == [raw(ids(t)) for t in texts]
+
+
+def test_slices_hold_every_row():
+    batch = pa.record_batch({"text": [None, "a" * 3_000_000, "b", "", "c" * 1_999_999, "dd", None], "n": range(7)})
+    parts = list(tables.slices(batch))
+    assert [n for rows, _ in parts for n in rows.column("n").to_pylist()] == list(range(7))
+    assert [t for _, texts in parts for t in texts] == [t or "" for t in batch.column("text").to_pylist()]
+    assert [len(texts) for _, texts in tables.slices(pa.record_batch({"text": [None, ""]}))] == [2]
