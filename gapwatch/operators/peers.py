@@ -76,7 +76,7 @@ def _block_carry(rows: DataFrame, keys: list[str]) -> DataFrame:
     return tops.select(*keys, BLOCK, "c1", "c2")
 
 
-def measure(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN, keys=("scene",)) -> DataFrame:
+def measure(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN, keys=("scene",), extra=()) -> DataFrame:
     """Attach to every distinct pose its peer and the distance to it.
 
     Input: the canonical pose columns (copies allowed; poses without key or
@@ -85,10 +85,11 @@ def measure(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN, keys=("scene
     ``peer_x``, ``peer_y``, ``peer_ts`` (null without peer) and ``distance``
     (float32; the largest float32 without peer; NaN for NaN coordinates).
     Rows stay hash-partitioned by (scene, block) for the operators after it.
+    ``extra`` names more columns to keep.
     """
     keys = list(keys)
     # A pose without a robot name cannot take part in peer selection.
-    named = poses.select(*POSE_COLUMNS).where(F.col("key").isNotNull())
+    named = poses.select(*POSE_COLUMNS, *extra).where(F.col("key").isNotNull())
     rows = with_blocks(named, keys, block_span)
     carry = _block_carry(rows, keys)
     rows = rows.withColumn("_me", pose_entry())
@@ -111,6 +112,7 @@ def measure(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN, keys=("scene
     )
     return rows.select(
         *POSE_COLUMNS,
+        *extra,
         BLOCK,
         F.col("_peer.k").alias("peer_key"),
         F.col("_peer.s").alias("peer_seq"),

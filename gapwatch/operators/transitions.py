@@ -36,6 +36,11 @@ def decide(
     df = measured.withColumns(
         {"signal": movement_signal("distance", stop), "band": proximity_band("distance", stop, warn)}
     )
+    return decide_signals(df, keys)
+
+
+def decide_signals(df: DataFrame, keys=("scene",)) -> DataFrame:
+    """Decisions for poses that have their ``signal`` and ``band`` already."""
     return _decisions(with_previous(df, keys, {"was_stopped": F.col("signal"), "prev_band": F.col("band")}))
 
 

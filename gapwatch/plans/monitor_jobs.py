@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.config import COLOR_TOPIC, DEFAULT_BLOCK_SPAN, MOVEMENT_TOPIC, MonitorParams
@@ -29,15 +29,14 @@ from gapwatch.session import run_dir, stored
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
 
 
-def tap_metrics(decided: DataFrame, observation: Observation) -> DataFrame:
-    """Attach run metrics to a decided monitor without changing its rows:
-    poses, poses without peer, stops, circles and emitted colours by value."""
+def tap_columns() -> list[Column]:
+    """Run metrics of a decided monitor: poses, poses without peer, stops,
+    circles and emitted colours by value."""
 
     def count_if(cond):
         return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
-    return decided.observe(
-        observation,
+    return [
         F.count(F.lit(1)).alias("poses"),
         count_if(F.col("peer_key").isNull()).alias("no_peer"),
         count_if(F.col("command") == "stop").alias("stops"),
@@ -45,7 +44,12 @@ def tap_metrics(decided: DataFrame, observation: Observation) -> DataFrame:
         count_if(F.col("color") == "red").alias("reds"),
         count_if(F.col("color") == "yellow").alias("yellows"),
         count_if(F.col("color") == "green").alias("greens"),
-    )
+    ]
+
+
+def tap_metrics(decided: DataFrame, observation: Observation) -> DataFrame:
+    """Attach run metrics to a decided monitor without changing its rows."""
+    return decided.observe(observation, *tap_columns())
 
 
 def monitor_records(emitted: DataFrame, params: MonitorParams) -> DataFrame:

@@ -11,9 +11,9 @@ replayed batch adds nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.config import POSE_SCHEMA_ID, POSE_SUBJECT, MonitorParams
@@ -29,12 +29,14 @@ from gapwatch.operators.ingest import (
 )
 from gapwatch.operators.sinks import in_scene_order, write_records
 from gapwatch.operators.transitions import emissions
-from gapwatch.plans.monitor_jobs import monitor_records, read_emitted, tap_metrics
+from gapwatch.plans.monitor_jobs import monitor_records, read_emitted, tap_columns
 from gapwatch.plans.pose_jobs import table
-from gapwatch.schemas import BRIDGED_SCHEMA, LANDED_SCHEMA, OFFSET_SCHEMA, POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
+from gapwatch.schemas import BRIDGED_SCHEMA, LANDED_SCHEMA, POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
 from gapwatch.session import run_dir
-from gapwatch.sources.broker import distinct_records, read_registry
-from gapwatch.streaming.monitor import decide_stream, latest_pose_updates, pose_rate
+from gapwatch.sources.broker import read_registry
+from gapwatch.streaming.landed import near_values, not_landed, write_places
+from gapwatch.streaming.monitor import latest_pose_updates, pose_rate
+from gapwatch.streaming.scene_state import decide_after, new_poses, remember, remembered
 
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
 
@@ -108,18 +110,49 @@ def write_emissions(
 ) -> None:
     """Write one micro-batch of emissions as framed records, both topics in
     one write.  Files replace what an earlier attempt of this batch wrote; Kafka
-    may see a retried batch twice.  A scene is decided by one task, which writes
-    it in seq order."""
-    recs = monitor_records(emissions(decided_batch), params or MonitorParams())
+    may see a retried batch twice."""
+    recs = in_scene_order(monitor_records(emissions(decided_batch), params or MonitorParams()), fmt)
     write_records(recs, f"{out}/batch_id={batch_id}", fmt, sink_options, mode="overwrite")
 
 
+def state_folder(checkpoint: str) -> str:
+    """Where a monitor keeps what it remembers of each scene."""
+    return f"{checkpoint}/scene-state"
+
+
+def run_monitor_stream(
+    poses: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    params: MonitorParams | None = None,
+    trigger: dict | None = None,
+):
+    """Decide a pose stream and give each decided micro-batch to ``write``.
+
+    Input must arrive in seq order per scene across micro-batches; a pose at or
+    below a scene's last seq is a redelivery and is dropped.
+    """
+    params, folder = params or MonitorParams(), state_folder(checkpoint)
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        state = remembered(df.sparkSession, folder, batch_id)
+        fresh = new_poses(df, state).persist()
+        decided = decide_after(fresh, state, params.stop, params.warn, params.block_span).persist()
+        try:
+            write(decided.where("memory is null"), batch_id)
+            remember(decided, state, folder, batch_id)
+        finally:
+            decided.unpersist()
+            fresh.unpersist()
+
+    return run_query(poses.writeStream.foreachBatch(write_batch), checkpoint, poses.sparkSession, trigger=trigger)
+
+
 def start_monitor_stream(
     poses: DataFrame,
     out: str,
     checkpoint: str,
     params: MonitorParams | None = None,
-    observation: Observation | str | None = "monitor_taps",
     fmt: str = "parquet",
     sink_options: dict | None = None,
     trigger: dict | None = None,
@@ -128,17 +161,16 @@ def start_monitor_stream(
     topics of a broker with ``fmt="kafka"`` and its options.
 
     Without a ``trigger`` it ends with the available input; with one it keeps
-    running (see ``run_query``).  Per-batch tap metrics are observed under
-    ``observation`` (see the query's progress).
+    running (see ``run_query``).  The metrics of each micro-batch are added to a
+    table of their own, ``<out>-metrics``.
     """
-    params = params or MonitorParams()
-    decided = decide_stream(poses, params.stop, params.warn)
-    if observation is not None:
-        decided = tap_metrics(decided, observation)
-    writer = decided.writeStream.foreachBatch(
-        lambda df, batch_id: write_emissions(df, out, batch_id, params, fmt, sink_options)
-    )
-    return run_query(writer, checkpoint, poses.sparkSession, trigger=trigger)
+
+    def write(decided: DataFrame, batch_id: int) -> None:
+        write_emissions(decided, out, batch_id, params, fmt, sink_options)
+        metrics = decided.agg(*tap_columns(), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        metrics.write.mode("overwrite").parquet(f"{out}-metrics/batch_id={batch_id}")
+
+    return run_monitor_stream(poses, write, checkpoint, params, trigger)
 
 
 def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,15 +201,19 @@ def publish_stream(
 
 
 def start_distance_stream(poses: DataFrame, out: str, checkpoint: str):
-    """One distance per arriving pose, appended to a parquet table."""
-    decided = decide_stream(poses).select("scene", "seq", "key", "distance")
-    return run_query(decided.writeStream.format("parquet").option("path", out), checkpoint, poses.sparkSession)
+    """One distance per arriving pose, one folder per batch id."""
+
+    def write(decided: DataFrame, batch_id: int) -> None:
+        decided.select("scene", "seq", "key", "distance").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return run_monitor_stream(poses, write, checkpoint)
 
 
 def distance_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "distance-stream")
     start_distance_stream(read_stream(spark, folder, POSE_SCHEMA, "pose_log"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.schema("scene bigint, seq bigint, key string, distance float").parquet(f"{base}/out")
+    written = spark.read.schema("scene bigint, seq bigint, key string, distance float").parquet(f"{base}/out")
+    return written.drop("batch_id")
 
 
 # --- latest pose and rates -------------------------------------------------------------------
@@ -203,20 +239,37 @@ def latest_pose_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def start_pose_rate_stream(poses: DataFrame, out: str, checkpoint: str, lateness: str = "10 minutes"):
-    """Window counts in update mode, one folder per batch id; counts only grow."""
-    rates = pose_rate(poses, lateness)
-    writer = rates.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    )
-    return run_query(writer, checkpoint, poses.sparkSession)
+RATE_SCHEMA = "scene bigint, window_start timestamp, window_end timestamp, poses bigint, batch_id bigint"
+
+
+def start_pose_rate_stream(poses: DataFrame, out: str, checkpoint: str):
+    """Counts of the windows that a micro-batch adds poses to, one folder per batch id.
+
+    A window's new count is the last one written plus its new poses, so a pose
+    counts however late it comes, and nothing is kept in memory between batches.
+    """
+
+    def land(fresh: DataFrame, batch_id: int) -> None:
+        counts = pose_rate(fresh)
+        if batch_id > 0:
+            added = counts.persist()
+            known = fresh.sparkSession.read.schema(RATE_SCHEMA).parquet(out)
+            known = known.where((F.col("batch_id") < batch_id) & near_values(added, "window_start"))
+            # Counts only grow, so the largest is the last.
+            window = ["scene", "window_start", "window_end"]
+            last = known.groupBy(*window).agg(F.max("poses").alias("before"))
+            counts = added.join(last, window, "left").select(*window, (F.col("poses") + F.coalesce("before", F.lit(0))).alias("poses"))
+        counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    placed = poses.select("scene", "seq", "ts").where("scene is not null and seq is not null")
+    return land_new_records(placed, land, f"{out}-places", checkpoint, ["scene"], "seq")
 
 
 def pose_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "pose-rate")
     start_pose_rate_stream(read_stream(spark, folder, POSE_SCHEMA, "pose_log"), f"{base}/out", f"{base}/checkpoint")
     return (
-        spark.read.parquet(f"{base}/out")
+        spark.read.schema(RATE_SCHEMA).parquet(f"{base}/out")
         .groupBy("scene", "window_start", "window_end")
         .agg(F.max("poses").alias("poses"))
     )
@@ -225,28 +278,28 @@ def pose_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest -------------------------------------------------------------------------------
 
 
-def land_new_records(records: DataFrame, land: Callable[[DataFrame, int], None], offsets: str, checkpoint: str):
+def land_new_records(
+    records: DataFrame,
+    land: Callable[[DataFrame, int], None],
+    places: str,
+    checkpoint: str,
+    group: Sequence[str] = ("topic", "partition"),
+    number: str = "offset",
+):
     """Give every record to ``land`` once, however late or often it arrives.
 
-    Per micro-batch, copies are dropped and records that earlier batches landed
-    are left out.  Their places in the log are kept under ``offsets``, one folder
-    per batch id, of which only the range that the batch touches is read.
+    Records are known by their ``number`` in a ``group``.  Per micro-batch, copies
+    are dropped and records that earlier batches landed are left out; ``places``
+    is the folder that remembers them.
     """
-    place = ["topic", "partition", "offset"]
+    group = list(group)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        batch = distinct_records(df).persist()
+        batch = df.dropDuplicates([*group, number]).persist()
         try:
-            fresh = batch
-            if batch_id > 0:
-                low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-                landed = spark.read.schema(OFFSET_SCHEMA).parquet(offsets).where(F.col("batch_id") < batch_id)
-                if low is not None:
-                    landed = landed.where(F.col("offset").between(low, high))
-                fresh = batch.join(landed.select(*place), place, "left_anti")
+            fresh = not_landed(batch, places, batch_id, group, number)
             land(fresh, batch_id)
-            fresh.select(*place).write.mode("overwrite").parquet(f"{offsets}/batch_id={batch_id}")
+            write_places(fresh, places, batch_id, group, number)
         finally:
             batch.unpersist()
 
@@ -260,7 +313,7 @@ def start_pose_ingest_stream(records: DataFrame, known_ids: DataFrame, out: str,
         landed = landed_records(with_frame_check(fresh, known_ids))
         landed.write.mode("overwrite").partitionBy("output").parquet(f"{out}/batch_id={batch_id}")
 
-    return land_new_records(records, land, f"{out}-offsets", checkpoint)
+    return land_new_records(records, land, f"{out}-places", checkpoint)
 
 
 def pose_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +331,7 @@ def start_envelope_ingest_stream(records: DataFrame, out: str, checkpoint: str):
     def land(fresh: DataFrame, batch_id: int) -> None:
         parse_envelopes(fresh).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/batch_id={batch_id}")
 
-    return land_new_records(records, land, f"{out}-offsets", checkpoint)
+    return land_new_records(records, land, f"{out}-places", checkpoint)
 
 
 def envelope_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +367,7 @@ def start_pose_bridge(
             sent = landed.withColumnsRenamed({"partition": "scene", "offset": "seq"})
             write_records(in_scene_order(sent, fmt), out, fmt, sink_options)
 
-    return land_new_records(records, land, f"{out}-offsets", checkpoint)
+    return land_new_records(records, land, f"{out}-places", checkpoint)
 
 
 def pose_bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +392,7 @@ def start_command_archive(records: DataFrame, out: str, checkpoint: str, landed_
         )
         archived.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/batch_id={batch_id}")
 
-    return land_new_records(records, land, f"{out}-offsets", checkpoint)
+    return land_new_records(records, land, f"{out}-places", checkpoint)
 
 
 def command_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,9 +418,9 @@ def start_broker_monitor_stream(records: DataFrame, known_ids, out: str, rejects
         rejects = rejected(with_frame_check(fresh, known_ids))
         rejects.write.mode("overwrite").parquet(f"{rejects_out}/batch_id={batch_id}")
 
-    land_new_records(records, land, f"{rejects_out}-offsets", f"{checkpoint}/rejects")
+    land_new_records(records, land, f"{rejects_out}-places", f"{checkpoint}/rejects")
     poses = decode_poses(with_frame_check(records, known_ids))
-    return start_monitor_stream(poses, out, f"{checkpoint}/monitor", observation=None)
+    return start_monitor_stream(poses, out, f"{checkpoint}/monitor")
 
 
 def broker_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,12 +59,19 @@ LANDED_SCHEMA = T.StructType(
     POSE_SCHEMA.fields + [T.StructField("reason", T.StringType()), T.StructField("output", T.StringType())]
 )
 
-# Records already landed by a stream, by their place in the log.
-OFFSET_SCHEMA = T.StructType(
+# What a running monitor remembers of a scene: one row for each of its two
+# smallest robot keys.
+SCENE_STATE_SCHEMA = T.StructType(
     [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
+        T.StructField("scene", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("x", T.FloatType()),
+        T.StructField("y", T.FloatType()),
+        T.StructField("stopped", T.BooleanType()),
+        T.StructField("band", T.StringType()),
+        T.StructField("last_seq", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )

@@ -1,7 +1,6 @@
-"""Streaming forms of the monitor and its companions.
+"""Stream forms of the monitor's companions.
 
-Each function maps a streaming DataFrame to a streaming DataFrame; the
-runners in ``gapwatch.plans.stream_jobs`` attach sinks and checkpoints.
+The runners in ``gapwatch.plans.stream_jobs`` attach sinks and checkpoints.
 """
 
 from __future__ import annotations
@@ -9,31 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.config import STOP_THRESHOLD, WARN_THRESHOLD
-from gapwatch.streaming.monitor_state import INPUT_COLUMNS, OUTPUT_SCHEMA, SceneMonitor
-
-
-def decide_stream(poses: DataFrame, stop: float = STOP_THRESHOLD, warn: float = WARN_THRESHOLD) -> DataFrame:
-    """Every arriving pose with its peer, distance and decisions.
-
-    Grouped by scene, never by robot: a robot's distance needs its peer's
-    state.  Only the columns the state needs cross into Python.  Input must
-    arrive in seq order per scene across micro-batches; a pose at or below a
-    scene's last seq is a redelivery and is dropped.
-    """
-    named = poses.select(*INPUT_COLUMNS).where(
-        F.col("scene").isNotNull() & F.col("seq").isNotNull() & F.col("key").isNotNull()
-    )
-    decided = named.groupBy("scene").transformWithStateInPandas(
-        statefulProcessor=SceneMonitor(stop, warn),
-        outputStructType=OUTPUT_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-    )
-    return decided.withColumn(
-        "distance", F.when(F.col("is_nan"), F.lit(float("nan")).cast("float")).otherwise(F.col("distance"))
-    ).drop("is_nan")
-
 
 def latest_pose_updates(poses: DataFrame) -> DataFrame:
     """Running latest pose per (scene, key); emit in update mode."""
@@ -43,15 +17,10 @@ def latest_pose_updates(poses: DataFrame) -> DataFrame:
     )
 
 
-def pose_rate(poses: DataFrame, lateness: str = "10 minutes", width: str = "1 minute") -> DataFrame:
-    """Poses per scene in tumbling event-time windows.
-
-    The watermark bounds both the deduplication state and the window state;
-    poses later than ``lateness`` behind the newest stamp are dropped.
-    """
-    deduped = poses.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["scene", "seq"])
+def pose_rate(poses: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Poses per scene in tumbling windows of their own time stamps."""
     return (
-        deduped.groupBy("scene", F.window("ts", width).alias("w"))
+        poses.groupBy("scene", F.window("ts", width).alias("w"))
         .agg(F.count(F.lit(1)).alias("poses"))
         .select("scene", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "poses")
     )

@@ -1,16 +1,23 @@
 """Streams equal their batch forms when the input is split into
 micro-batches, restarted from the checkpoint in between, and redelivered."""
 
+import datetime as dt
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from gapwatch.config import MonitorParams
 from gapwatch.operators.ingest import decode_poses, registered_ids
+from gapwatch.operators.peers import measure
+from gapwatch.operators.transitions import decide
 from gapwatch.plans import broker_jobs, monitor_jobs, pose_jobs, stream_jobs
 from gapwatch.schemas import POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
 from gapwatch.sources.broker import read_registry
+from gapwatch.streaming import landed, scene_state
 from tests.frames import assert_same, spark_rows
 
 
@@ -59,22 +66,61 @@ def test_monitor_stream_equals_batch_across_restart(spark, sf_mid, scratch):
         return stream_jobs.start_monitor_stream(poses, out, ckpt)
 
     staged(files, stage, 2)
-    first = run()
+    run()
     staged(files, stage, 4)
-    second = run()
+    run()
     streamed = spark.read.parquet(out).select("scene", "seq", "key", "distance", "kind", "value")
     expected = spark_rows(pose_jobs.monitor_emissions(spark, sf_mid))
     assert_same(streamed, expected, "monitor stream vs batch")
 
-    # Tap metrics of every micro-batch of both runs add up to the batch totals.
-    totals = {}
-    for query in (first, second):
-        for progress in query.recentProgress:
-            metrics = progress.observedMetrics.get("monitor_taps")
-            for name, value in (metrics.asDict() if metrics is not None else {}).items():
-                totals[name] = totals.get(name, 0) + int(value)
-    batch = monitor_jobs.stream_taps(spark, sf_mid).collect()[0].asDict()
-    assert totals == batch
+    # The metrics of all micro-batches add up to the batch totals.
+    batch = monitor_jobs.stream_taps(spark, sf_mid)
+    metrics = spark.read.parquet(f"{out}-metrics")
+    assert metrics.select("batch_id").distinct().count() == metrics.count() == 4
+    assert metrics.agg(*[F.sum(c).alias(c) for c in batch.columns]).collect() == batch.collect()
+
+
+def test_giant_scene_takes_several_tasks(spark, scratch):
+    """One scene in blocks of 50 poses, in micro-batches, against the batch monitor."""
+    r = random.Random(8)
+    now = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    where = [1.0, 2.5, 4.0, 5.5, 7.0, float("nan")]
+    poses = [(7, 3 * i, now, r.choice("edcba"[: 1 + i // 150]), r.choice(where), r.choice(where), 0.0, 1.0, 1.0) for i in range(900)]
+    params = MonitorParams(block_span=50)
+    tasks = []
+
+    def write(decided, batch_id):
+        decided.write.mode("overwrite").parquet(f"{scratch}/out/batch_id={batch_id}")
+        tasks.append(decided.groupBy(F.spark_partition_id()).count().count())
+
+    for i in range(0, 900, 300):
+        # Poses of the file before come again.
+        part = poses[max(0, i - 100) : i + 300]
+        spark.createDataFrame(part, POSE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        stream = stream_jobs.read_stream(spark, f"{scratch}/in/*", POSE_SCHEMA)
+        stream_jobs.run_monitor_stream(stream, write, f"{scratch}/checkpoint", params)
+    want = decide(measure(spark.createDataFrame(poses, POSE_SCHEMA), 50))
+    columns = ["scene", "seq", "key", "peer_key", "peer_seq", "distance", "command", "color", "stopped", "band"]
+    assert_same(spark.read.parquet(f"{scratch}/out").select(*columns), spark_rows(want.select(*columns)), "one scene")
+    assert len(tasks) == 3 and min(tasks) > 1
+
+
+def test_state_outlives_batches_without_its_scene(spark, scratch, monkeypatch):
+    monkeypatch.setattr(scene_state, "SNAPSHOT_BATCHES", 3)
+    now = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+
+    def poses(scene, seq, distance):
+        return [(scene, seq, now, "a", 0.0, 0.0, 0.0, 1.0, 1.0), (scene, seq + 1, now, "b", distance, 0.0, 0.0, 1.0, 1.0)]
+
+    # Scene 1 stops in the first batch and drives on in the last.
+    batches = [poses(1, 0, 1.0), *(poses(2, 2 * i, 9.0) for i in range(7)), poses(1, 9, 9.0)]
+    for batch_id, rows in enumerate(batches):
+        state = scene_state.remembered(spark, f"{scratch}/state", batch_id)
+        decided = scene_state.decide_after(scene_state.new_poses(spark.createDataFrame(rows, POSE_SCHEMA), state), state)
+        scene_state.remember(decided, state, f"{scratch}/state", batch_id)
+    commands = decided.where("memory is null and command is not null").select("seq", "command").collect()
+    assert [tuple(c) for c in commands] == [(10, "circle")]
+    assert {r.scene: r.stopped for r in scene_state.remembered(spark, f"{scratch}/state").collect()} == {1: False, 2: False}
 
 
 def test_distance_and_latest_streams_equal_batch(spark, sf_mid, scratch):
@@ -84,7 +130,7 @@ def test_distance_and_latest_streams_equal_batch(spark, sf_mid, scratch):
     staged(files, stage, 3)
     poses = stream_jobs.read_stream(spark, stage, POSE_SCHEMA, max_files_per_trigger=1)
     stream_jobs.start_distance_stream(poses, os.path.join(scratch, "d"), os.path.join(scratch, "dc"))
-    got = spark.read.schema("scene bigint, seq bigint, key string, distance float").parquet(os.path.join(scratch, "d"))
+    got = spark.read.schema("scene bigint, seq bigint, key string, distance float").parquet(os.path.join(scratch, "d")).drop("batch_id")
     want = pose_jobs.measured(spark, sf_mid).select("scene", "seq", "key", "distance")
     assert_same(got, spark_rows(want), "distance stream vs batch")
 
@@ -118,8 +164,6 @@ def test_pose_ingest_stream_restart_adds_nothing(spark, sf_mid, scratch):
 
 
 def test_command_archive_replay_adds_nothing(spark, sf_mid, scratch):
-    import datetime as dt
-
     landed_at = dt.datetime(2026, 5, 11, tzinfo=dt.timezone.utc)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for _ in range(2):
@@ -181,32 +225,51 @@ def test_latest_pose_stream_restart_changes_nothing(spark, sf_mid, scratch):
     assert_same(final, spark_rows(want), "latest pose stream vs batch")
 
 
-def test_rate_windows_count_late_stamps(spark, scratch):
-    import datetime as dt
-
+def test_rate_windows_count_poses_that_come_days_late(spark, scratch):
     base = dt.datetime(2026, 5, 4, 12, 0, tzinfo=dt.timezone.utc)
 
     def pose(seq, minutes):
         return (1, seq, base + dt.timedelta(minutes=minutes), "a", 1.0, 1.0, 0.0, 1.0, 1.0)
 
-    stage = os.path.join(scratch, "in")
-    os.makedirs(stage)
-    # Made-up poses: the second file repeats seq 2 and carries a pose stamped 3 minutes late.
-    spark.createDataFrame([pose(1, 0.5), pose(2, 1.5), pose(3, 6.5)], POSE_SCHEMA).write.parquet(os.path.join(stage, "a"))
-    spark.createDataFrame([pose(2, 1.5), pose(4, 3.5), pose(5, 7.0)], POSE_SCHEMA).write.parquet(os.path.join(stage, "b"))
-    poses = stream_jobs.read_stream(spark, os.path.join(stage, "*"), POSE_SCHEMA, max_files_per_trigger=1)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    stream_jobs.start_pose_rate_stream(poses, out, ckpt)
-    got = {
-        (r.window_start.minute, r.poses)
-        for r in spark.read.parquet(out).groupBy("window_start").agg({"poses": "max"}).withColumnRenamed("max(poses)", "poses").collect()
-    }
-    assert got == {(0, 1), (1, 1), (3, 1), (6, 1), (7, 1)}
+    # Made-up poses: the newest come first, later files are days late and repeat some.
+    files = [
+        [pose(70_000, 7000.5), pose(70_001, 7000.9)],
+        [pose(3, 6.5), pose(4, 6.9), pose(70_000, 7000.5)],
+        [pose(1, 0.5), pose(2, 6.1), pose(4, 6.9), pose(70_002, 7000.1)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, POSE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        if i != 1:  # the second and third file are two micro-batches of one run
+            poses = stream_jobs.read_stream(spark, f"{scratch}/in/*", POSE_SCHEMA, max_files_per_trigger=1)
+            stream_jobs.start_pose_rate_stream(poses, f"{scratch}/out", f"{scratch}/checkpoint")
+    last = spark.read.parquet(f"{scratch}/out").groupBy("window_start").agg(F.max("poses").alias("poses")).orderBy("window_start")
+    assert [r.poses for r in last.collect()] == [1, 3, 3]
+
+
+def test_lookups_read_the_touched_stretches_only(spark):
+    rows = spark.createDataFrame([(v,) for v in [*range(100, 200), 5, 900_000, None]], "stretch long")
+    condition = landed.near_values(rows, "stretch")
+    kept = spark.range(0, 1_000_000).toDF("stretch").where(condition).count()
+    assert kept == 102
+    none = spark.createDataFrame([], "stretch long")
+    assert rows.where(landed.near_values(none, "stretch")).count() == 0
+
+
+def test_places_are_exact(spark, scratch):
+    r = random.Random(6)
+    edge = [0, 1, 7, 8, 32_767, 32_768, 32_769, 65_535, 65_536, -1, -32_768, 1 << 40]
+    batches = [[(r.choice("ab"), r.choice([*edge, r.randrange(70_000)])) for _ in range(60)] for _ in range(4)]
+    seen = set()
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame([*set(rows), ("a", None)], "topic string, offset long")
+        fresh = landed.not_landed(df, f"{scratch}/places", batch_id, ["topic"], "offset")
+        assert sorted(map(tuple, fresh.dropna().collect())) == sorted(set(rows) - seen)
+        assert fresh.where("offset is null").count() == 1
+        landed.write_places(fresh, f"{scratch}/places", batch_id, ["topic"], "offset")
+        seen |= set(rows)
 
 
 def test_archive_keeps_a_partition_ten_hours_behind(spark, scratch):
-    import datetime as dt
-
     now = dt.datetime(2026, 5, 4, 12, 0, tzinfo=dt.timezone.utc)
 
     def record(partition, offset, hours):
