@@ -30,7 +30,7 @@ from gapwatch.operators.ingest import (
 from gapwatch.operators.sinks import in_scene_order, write_records
 from gapwatch.operators.transitions import emissions
 from gapwatch.plans.monitor_jobs import monitor_records, read_emitted, tap_columns
-from gapwatch.plans.pose_jobs import table
+from gapwatch.plans.pose_jobs import poses, scene_states, table
 from gapwatch.schemas import BRIDGED_SCHEMA, LANDED_SCHEMA, POSE_COLUMNS, POSE_SCHEMA, RECORD_SCHEMA
 from gapwatch.session import run_dir
 from gapwatch.sources.broker import read_registry
@@ -181,6 +181,51 @@ def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_emitted(spark, f"{base}/out").select(*EMISSION_COLUMNS)
 
 
+def replayed_monitor(spark: SparkSession, folder: str) -> str:
+    """Replay the pose log through the streaming monitor in two runs, the second
+    restarted from the first one's checkpoint; returns their folder.
+
+    Poses are landed in seq order, so that a replay shows what a monitor that was
+    stopped on the way writes and remembers.
+    """
+    base, rows = run_dir(spark, "replayed-monitor"), poses(spark, folder)
+    middle = rows.agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
+    for part in (F.col("seq") <= middle, F.col("seq") > middle):
+        rows.where(part).write.mode("append").parquet(f"{base}/in")
+        start_monitor_stream(read_stream(spark, f"{base}/in", POSE_SCHEMA), f"{base}/out", f"{base}/checkpoint")
+    return base
+
+
+def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics of a replayed monitor, one row per micro-batch."""
+    return spark.read.parquet(f"{replayed_monitor(spark, folder)}/out-metrics").select("batch_id", "*")
+
+
+def state_differences(state: DataFrame, expected: DataFrame) -> DataFrame:
+    """What a monitor remembers of each scene, and in how many of its four values
+    that differs from ``expected``; a scene that one side lacks differs in all.
+
+    ``state`` is read from the monitor's checkpoint (``scene_state.remembered``),
+    ``expected`` comes from the poses (``pose_jobs.scene_states``).
+    """
+    values = ["stopped", "band", "first_key", "second_key"]
+    held = state.groupBy("scene").agg(
+        F.first("stopped").alias("stopped"), F.first("band").alias("band"), F.min("key").alias("first_key"),
+        F.when(F.count("key") > 1, F.max("key")).alias("second_key"), F.lit(True).alias("held"),
+    )
+    wanted = expected.select("scene", F.struct(*values).alias("wanted"))
+    both = held.join(wanted, "scene", "full")
+    differing = sum(((~F.col(v).eqNullSafe(F.col(f"wanted.{v}"))).cast("long") for v in values), F.lit(0))
+    missing = F.col("held").isNull() | F.col("wanted").isNull()
+    return both.select("scene", *values, F.when(missing, len(values)).otherwise(differing).cast("long").alias("differences"))
+
+
+def state_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a monitor that was stopped and restarted remembers what the poses imply."""
+    state = remembered(spark, state_folder(f"{replayed_monitor(spark, folder)}/checkpoint"))
+    return state_differences(state, scene_states(spark, folder))
+
+
 def publish_stream(
     spark: SparkSession, folder: str, trigger: dict | None = None, fmt: str = "parquet", sink_options: dict | None = None
 ):

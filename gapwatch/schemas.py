@@ -105,3 +105,6 @@ BRIDGED_SCHEMA = T.StructType(
         T.StructField("bridged", T.BooleanType()),
     ]
 )
+
+# Landed pose frames of producers of many releases.
+FRAME_SCHEMA = T.StructType(POSE_SCHEMA.fields[:4] + [T.StructField("value", T.BinaryType())])

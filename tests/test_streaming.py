@@ -290,3 +290,20 @@ def test_streams_read_a_table_that_is_a_folder(spark, sf_small, scratch):
     spark.read.parquet(f"{sf_small}/pose_log.parquet").repartition(3).write.parquet(f"{scratch}/pose_log.parquet")
     got = stream_jobs.distance_stream(spark, scratch)
     assert_same(got, spark_rows(stream_jobs.distance_stream(spark, sf_small)), "folder vs file")
+
+
+def test_restarted_monitor_remembers_what_poses_imply(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    audit = stream_jobs.state_audit(spark, folder).cache()
+    expected = pose_jobs.scene_states(spark, folder).select("scene", "stopped", "band", "first_key", "second_key")
+    assert audit.agg(F.max("differences")).first()[0] == 0
+    assert_same(audit.drop("differences"), spark_rows(expected), "remembered state")
+
+
+def test_changed_memory_shows(spark):
+    state = "scene long, stopped boolean, band string, key string"
+    held = spark.createDataFrame([(1, True, "red", "a"), (1, True, "red", "b"), (2, False, "green", "a"), (3, False, "green", "a")], state)
+    wanted = [(1, True, "red", "a", "b"), (2, True, "green", "a", "c"), (4, False, "green", "a", None)]
+    expected = spark.createDataFrame(wanted, "scene long, stopped boolean, band string, first_key string, second_key string")
+    found = stream_jobs.state_differences(held, expected).collect()
+    assert {r.scene: r.differences for r in found} == {1: 0, 2: 2, 3: 4, 4: 4}
