@@ -28,19 +28,6 @@ def be_unsigned(b, pos: int, length: int) -> Column:
     return F.conv(F.hex(F.substring(_col(b), pos, length)), 16, 10).cast("long")
 
 
-def le_uint32(b, pos: int) -> Column:
-    """Little-endian unsigned 32-bit integer of the 4 bytes at 1-based ``pos``:
-    read big-endian from their hex, then swap the bytes arithmetically."""
-    be = F.conv(F.hex(F.substring(_col(b), pos, 4)), 16, 10).cast("long")
-    mask = F.lit(0xFF)
-    return (
-        F.shiftleft(be.bitwiseAND(mask), 24)
-        + F.shiftleft(F.shiftright(be, 8).bitwiseAND(mask), 16)
-        + F.shiftleft(F.shiftright(be, 16).bitwiseAND(mask), 8)
-        + F.shiftright(be, 24).bitwiseAND(mask)
-    )
-
-
 def _pow2(e: Column) -> Column:
     return F.pow(F.lit(2.0), e.cast("double"))
 
@@ -59,17 +46,27 @@ def float32_from_bits(bits: Column) -> Column:
     return value.cast("float")
 
 
+def _swapped(digits, start: int, size: int) -> Column:
+    """Hex digits of ``size`` bytes from 0-based byte ``start`` of a hex text, last byte first."""
+    d = _col(digits)
+    return F.concat(*[F.substring(d, 2 * (start + i) + 1, 2) for i in reversed(range(size))])
+
+
+def le_bits32(digits, start: int) -> Column:
+    """The 4 little-endian bytes from 0-based byte ``start`` of a hex text, as an
+    unsigned bit pattern."""
+    return F.conv(_swapped(digits, start, 4), 16, 10).cast("long")
+
+
 def le_float32(b, pos: int) -> Column:
     """Little-endian float32 at 1-based ``pos``."""
-    return float32_from_bits(le_uint32(b, pos))
+    return float32_from_bits(le_bits32(F.hex(_col(b)), pos - 1))
 
 
 def le_bits64(digits, start: int) -> Column:
     """The 8 little-endian bytes from 0-based byte ``start`` of a hex text, as
     a signed 64-bit pattern."""
-    d = _col(digits)
-    pairs = [F.substring(d, 2 * (start + i) + 1, 2) for i in reversed(range(8))]
-    return F.conv(F.concat(*pairs), 16, -10).cast("long")
+    return F.conv(_swapped(digits, start, 8), 16, -10).cast("long")
 
 
 def float64_from_bits(bits: Column) -> Column:

@@ -21,7 +21,7 @@ from gapwatch.config import (
     STATUS_COLORS,
     TWIST_SCHEMA_ID,
 )
-from gapwatch.functions.binary import be_unsigned, float32_hex, float64_from_bits, le_bits64, le_float32, zigzag_varints
+from gapwatch.functions.binary import be_unsigned, float32_from_bits, float32_hex, float64_from_bits, le_bits32, le_bits64, zigzag_varints
 from gapwatch.functions.frames import frame_header
 from gapwatch.schemas import POSE_FIELDS
 
@@ -58,14 +58,27 @@ def with_frame_check(records: DataFrame, known_ids: DataFrame) -> DataFrame:
     return records.withColumn("reason", reason).drop("_sid", "_known")
 
 
+def with_pose_fields(checked: DataFrame) -> DataFrame:
+    """Add the pose's floats, null for rejected records.
+
+    One projection per step: body, bit patterns, then numbers.  Each value is
+    then worked out once, although the next step reads it several times.
+    """
+    body = F.when(F.col("reason").isNull(), F.hex(F.substring("value", 6, 4 * len(POSE_FIELDS))))
+    df = checked.withColumn("_body", body)
+    df = df.withColumns({f"_bits_{f}": le_bits32("_body", 4 * i) for i, f in enumerate(POSE_FIELDS)})
+    df = df.withColumns({f: float32_from_bits(F.col(f"_bits_{f}")) for f in POSE_FIELDS})
+    return df.drop("_body", *[f"_bits_{f}" for f in POSE_FIELDS])
+
+
 def decode_poses(checked: DataFrame) -> DataFrame:
     """Accepted records as canonical poses: scene = partition, seq = offset."""
-    return checked.where(F.col("reason").isNull()).select(
+    return with_pose_fields(checked.where(F.col("reason").isNull())).select(
         F.col("partition").cast("long").alias("scene"),
         F.col("offset").alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("key"),
-        *[le_float32("value", 6 + 4 * i).alias(f) for i, f in enumerate(POSE_FIELDS)],
+        *POSE_FIELDS,
     )
 
 
@@ -73,13 +86,13 @@ def landed_records(checked: DataFrame) -> DataFrame:
     """Checked records as stored: typed poses and rejects, told apart by
     ``output``.  Rejects keep their place in the log and the reason only."""
     fine = F.col("reason").isNull()
-    return checked.select(
+    return with_pose_fields(checked).select(
         F.when(fine, "poses").otherwise("rejects").alias("output"),
         F.col("partition").cast("long").alias("scene"),
         F.col("offset").alias("seq"),
         F.col("timestamp").alias("ts"),
         F.when(fine, F.col("key").cast("string")).alias("key"),
-        *[F.when(fine, le_float32("value", 6 + 4 * i)).alias(f) for i, f in enumerate(POSE_FIELDS)],
+        *POSE_FIELDS,
         "reason",
     )
 
@@ -148,12 +161,12 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
         & F.col("_j.metadata.type").isNotNull()
         & F.col("_j.payload").isNotNull()
     )
-    pos = {f: json_number(F.col(f"_j.payload.{f}")) for f in POSE_FIELDS}
-    vel = {
-        f"{part}_{axis}": json_number(F.col(f"_j.payload.{part}.{axis}"))
-        for part in ("linear", "angular")
-        for axis in ("x", "y", "z")
-    }
+    numbers = {f: F.col(f"_j.payload.{f}") for f in POSE_FIELDS}
+    numbers |= {f"{part}_{axis}": F.col(f"_j.payload.{part}.{axis}") for part in ("linear", "angular") for axis in "xyz"}
+    # Converted in a projection of their own, as the kind and the output both read them.
+    df = df.withColumns({f"_{name}": json_number(text) for name, text in numbers.items()})
+    pos = {f: F.col(f"_{f}") for f in POSE_FIELDS}
+    vel = {f: F.col(f"_{f}") for f in numbers if f not in pos}
     is_pos = meta_ok
     for c in pos.values():
         is_pos = is_pos & c.isNotNull()
