@@ -323,25 +323,58 @@ def threshold_sweep(measured: DataFrame, thresholds) -> DataFrame:
     )
 
 
+def robot_distances(rows: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Every pose with each other robot of its scene that has an earlier pose: its
+    key ``robot``, and ``_d``, the distance to its latest one.
+
+    ``crowd`` lists the robots of each scene in ``_robots``; poses of other scenes
+    are left out.  The work grows with poses times robots of a scene.
+    """
+    rows = rows.join(crowd, "scene").withColumn("robot", F.explode("_robots")).drop("_robots")
+    at = F.struct(F.col("x").alias("x"), F.col("y").alias("y"))
+    rows = with_previous(rows, ["scene", "robot"], {"_at": F.when(F.col("key") == F.col("robot"), at)})
+    rows = rows.where((F.col("key") != F.col("robot")) & F.col("_at").isNotNull())
+    return rows.withColumn("_d", planar_distance("x", "y", F.col("_at.x"), F.col("_at.y"))).drop("_at")
+
+
+def fleet_commands(poses: DataFrame, robots: DataFrame, stop: float = STOP_THRESHOLD, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Commands for each robot on its own, judged by all other robots of its scene.
+
+    A pose stops its robot if some other robot is closer than ``stop``, and lets a
+    stopped one circle if all are farther away; exactly ``stop`` and NaN are neither.
+    ``nearest_key`` and ``distance`` name the nearest other robot, the smaller key
+    on ties.  ``robots`` lists the (scene, key) of the fleet.
+    """
+    crowd = robots.groupBy("scene").agg(F.collect_set("key").alias("_robots")).where(F.size("_robots") > 1)
+    named = poses.select("scene", "seq", "key", "x", "y").where(F.col("key").isNotNull())
+    rows = drop_copies(with_blocks(named, ["scene"], block_span), ["scene"])
+    near, far = ~F.isnan("_d") & (F.col("_d") < stop), ~F.isnan("_d") & (F.col("_d") > stop)
+    judged = robot_distances(rows, crowd).groupBy("scene", BLOCK, "seq").agg(
+        F.first("key").alias("key"),
+        F.when(F.bool_or(near), True).when(F.bool_and(far), False).alias("_signal"),
+        F.min(F.when(~F.isnan("_d"), F.struct("_d", "robot"))).alias("_nearest"),
+    )
+    told = with_previous(judged, ["scene", "key"], {"_stopped": F.col("_signal")})
+    turned = F.col("_signal") != F.coalesce("_stopped", F.lit(False))
+    return told.where(turned).select(
+        "scene", "seq", "key", F.when(F.col("_signal"), "stop").otherwise("circle").alias("command"),
+        F.col("_nearest.robot").alias("nearest_key"), F.col("_nearest._d").alias("distance"),
+    )
+
+
 def missed_near_misses(
     measured: DataFrame, robots: DataFrame, stop: float = STOP_THRESHOLD
 ) -> DataFrame:
     """Poses closer than ``stop`` to some robot of their scene, but not to the
     peer they were measured against.
 
-    ``robots`` lists the (scene, key) of the fleet.  Each pose of a scene with
-    three robots or more is compared with the latest earlier pose of every
-    other robot, so the work grows with poses times robots of a scene.
+    ``robots`` lists the (scene, key) of the fleet; only scenes of three robots or
+    more can have such poses.
     """
     crowd = robots.groupBy("scene").agg(F.collect_set("key").alias("_robots")).where(F.size("_robots") > 2)
-    rows = measured.select("scene", BLOCK, "seq", "key", "x", "y", "peer_key", "distance").join(crowd, "scene")
-    rows = rows.withColumn("robot", F.explode("_robots")).drop("_robots")
-    at = F.struct(F.col("x").alias("x"), F.col("y").alias("y"))
-    rows = with_previous(rows, ["scene", "robot"], {"_at": F.when(F.col("key") == F.col("robot"), at)})
+    rows = measured.select("scene", BLOCK, "seq", "key", "x", "y", "peer_key", "distance")
     overlooked = F.isnan("distance") | (F.col("distance") >= stop)
-    rows = rows.where((F.col("key") != F.col("robot")) & F.col("_at").isNotNull() & overlooked)
-    rows = rows.withColumn("_d", planar_distance("x", "y", F.col("_at.x"), F.col("_at.y")))
-    near = rows.where(~F.isnan("_d") & (F.col("_d") < stop))
+    near = robot_distances(rows, crowd).where(overlooked & ~F.isnan("_d") & (F.col("_d") < stop))
     return near.groupBy("scene", BLOCK, "seq").agg(
         F.first("key").alias("key"),
         F.first("peer_key").alias("peer_key"),

@@ -19,6 +19,7 @@ from gapwatch.operators import audits
 from gapwatch.operators.ingest import envelope_poses
 from gapwatch.operators.latest import LATEST_COLUMNS, merge_latest
 from gapwatch.operators.peers import measure
+from gapwatch.operators.reports import fleet_commands
 from gapwatch.operators.sinks import emission_records, in_scene_order, write_records
 from gapwatch.operators.transitions import decide, decide_turns, emissions
 from gapwatch.plans import broker_jobs
@@ -93,6 +94,20 @@ def proximity_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return read_emitted(spark, out).select(*EMISSION_COLUMNS)
 
 
+def fleet_monitor(spark: SparkSession, folder: str, params: MonitorParams | None = None, out: str | None = None) -> DataFrame:
+    """Stop and circle commands for each robot, judged by all others of its scene.
+
+    They are written as keyed, framed records of the movement topic, in seq order
+    per scene, and returned as written.
+    """
+    params, rows = params or MonitorParams(), poses(spark, folder)
+    commands = fleet_commands(rows, rows.select("scene", "key").dropna().distinct(), params.stop, params.block_span)
+    emitted = stored(commands.withColumns({"kind": F.lit("movement"), "value": F.col("command")}), "fleet-commands")
+    out = out or run_dir(spark, "fleet-monitor")
+    write_records(in_scene_order(monitor_records(emitted, params)), out, mode="overwrite")
+    return spark.read.schema(monitor_records(emitted, params).schema).parquet(out).select(*commands.columns)
+
+
 def read_emitted(spark: SparkSession, out: str) -> DataFrame:
     """Written emissions; the schema is given, so that none at all can be read too."""
     return spark.read.schema(EMITTED_RECORD_SCHEMA).parquet(out)

@@ -37,6 +37,7 @@ from gapwatch.sources.broker import read_registry
 from gapwatch.streaming.landed import near_values, not_landed, write_places
 from gapwatch.streaming.monitor import latest_pose_updates, pose_rate
 from gapwatch.streaming.scene_state import decide_after, new_poses, remember, remembered
+from gapwatch.streaming.silence import PRESENCE_SCHEMA, SILENCE_LIMIT, alarm_changes, merge_presences, presences, silences
 
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
 
@@ -320,6 +321,47 @@ def pose_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def start_silence_stream(poses: DataFrame, out: str, checkpoint: str, limit: int = SILENCE_LIMIT):
+    """Raise an alarm for each robot that is silent for more than ``limit`` seconds.
+
+    Every micro-batch writes how the alarms change, one folder per batch id under
+    ``out``.  When the robots were heard is kept beside the checkpoint, and a
+    repeated batch starts from the same state, so no alarm is raised twice.
+    """
+    heard = presence_folder(checkpoint)
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        before = read_presences(spark, heard, batch_id - 1)
+        now = merge_presences(before.unionByName(presences(df, limit)), limit)
+        now.write.mode("overwrite").parquet(f"{heard}/batch_id={batch_id}")
+        changes = alarm_changes(silences(before, limit), silences(read_presences(spark, heard, batch_id), limit))
+        changes.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return run_query(poses.writeStream.foreachBatch(write_batch), checkpoint, poses.sparkSession)
+
+
+def presence_folder(checkpoint: str) -> str:
+    return f"{checkpoint}/presences"
+
+
+def read_presences(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """When robots were heard, as of a batch; by default the last one."""
+    if batch_id is not None and batch_id < 0:
+        return spark.createDataFrame([], PRESENCE_SCHEMA).drop("batch_id")
+    rows = spark.read.schema(PRESENCE_SCHEMA).parquet(folder)
+    if batch_id is None:
+        batch_id = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+
+
+def silence_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """All silences of the pose log, as its stream leaves them."""
+    checkpoint = f"{run_dir(spark, 'silence-stream')}/checkpoint"
+    start_silence_stream(read_stream(spark, folder, POSE_SCHEMA, "pose_log"), f"{checkpoint}-alarms", checkpoint)
+    return silences(read_presences(spark, presence_folder(checkpoint)))
+
+
 # --- ingest -------------------------------------------------------------------------------
 
 
