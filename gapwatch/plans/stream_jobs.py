@@ -199,7 +199,8 @@ def replayed_monitor(spark: SparkSession, folder: str) -> str:
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics of a replayed monitor, one row per micro-batch."""
-    return spark.read.parquet(f"{replayed_monitor(spark, folder)}/out-metrics").select("batch_id", "*")
+    metrics = spark.read.parquet(f"{replayed_monitor(spark, folder)}/out-metrics")
+    return metrics.select("batch_id", *[c for c in metrics.columns if c != "batch_id"])
 
 
 def state_differences(state: DataFrame, expected: DataFrame) -> DataFrame:

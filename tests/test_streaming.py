@@ -307,3 +307,11 @@ def test_changed_memory_shows(spark):
     expected = spark.createDataFrame(wanted, "scene long, stopped boolean, band string, first_key string, second_key string")
     found = stream_jobs.state_differences(held, expected).collect()
     assert {r.scene: r.differences for r in found} == {1: 0, 2: 2, 3: 4, 4: 4}
+
+
+def test_run_metrics_have_a_row_for_each_batch(spark, sf_small):
+    metrics = stream_jobs.run_metrics(spark, sf_small)
+    assert metrics.columns[0] == "batch_id" and len(set(metrics.columns)) == len(metrics.columns)
+    rows = metrics.collect()
+    assert sorted(r.batch_id for r in rows) == [0, 1]
+    assert sum(r.poses for r in rows) == pose_jobs.distinct_poses(spark, sf_small).count()
