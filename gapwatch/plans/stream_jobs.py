@@ -69,8 +69,7 @@ def run_query(
     With a ``trigger``, such as ``{"processingTime": "10 seconds"}``, the query
     runs on until it is stopped, and is returned at once.
 
-    State lives in RocksDB (which the per-scene processor needs, and which
-    keeps large state off the heap), split into ``state_partitions``
+    Aggregation state lives in RocksDB, off the heap, split into ``state_partitions``
     partitions: by default the cluster's parallelism.  The number is fixed by
     a checkpoint's first run.  A started query keeps its own copy of the
     session settings, so the caller's settings are restored right after.
