@@ -163,7 +163,8 @@ def broker_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor on position envelopes; velocity and rejected ones take no part."""
-    pose_rows = envelope_poses(broker_jobs.envelopes(spark, folder))
+    # Written once: the monitor has several branches, each of which would parse again.
+    pose_rows = stored(envelope_poses(broker_jobs.envelopes(spark, folder)), "envelope-poses")
     out = run_monitor(spark, pose_rows, run_dir(spark, "json-monitor"))
     return read_emitted(spark, out).select(
         F.col("scene").cast("int").alias("partition"),
