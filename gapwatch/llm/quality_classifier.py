@@ -6,19 +6,25 @@ In every round each view labels the unlabelled documents it is sure about, and
 the other view learns from them.  The two are calibrated and combined on
 labelled documents that neither was trained on, and score the whole corpus.
 
-Only the fitting uses samples, bounded by ``Limits``.
+All unlabelled documents take part.  What a view learns from them is how often
+each feature occurs in good and in bad ones; Spark counts that, once a round.
+The counts say how telling a feature is, and scale it in a regression on the
+labelled documents.  Only these are bounded, by ``Limits``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapwatch.llm.tables import map_texts, read, saved
+from gapwatch.llm.tables import read, saved, slices
 
 SYMBOLS = "#*$%&|<>"
 MARKS = ".,;:!?\"'()[]" + SYMBOLS
@@ -29,11 +35,10 @@ BEGINNING = 5
 
 @dataclass(frozen=True)
 class Limits:
-    """Bounds of what is fitted on."""
+    """Bounds of what is fitted on: labelled documents, and the features that
+    occur in enough of them."""
 
     labelled: int = 6000
-    unlabelled: int = 4000
-    features: int = 16000
     least_documents: int = 10
     rounds: int = 3
     confidence: float = 0.97
@@ -61,12 +66,12 @@ def metadata_features(lang: str | None, source: str | None, n_chars: int | None)
 
 
 class Presence:
-    """Rows of feature sets as flat arrays, for sums over rows and features."""
+    """Rows of feature numbers as flat arrays, for sums over rows and features."""
 
-    def __init__(self, rows: list[np.ndarray], width: int):
-        self.width, self.count = width, len(rows)
-        self.columns = np.concatenate(rows).astype(np.int64) if rows else np.zeros(0, np.int64)
-        self.rows = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    def __init__(self, found: pa.Array, width: int):
+        self.width, self.count = width, len(found)
+        self.columns = found.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        self.rows = np.repeat(np.arange(len(found)), pc.list_value_length(found).to_numpy(zero_copy_only=False))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.count) + weights[-1]
@@ -79,48 +84,86 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(data: Presence, target: np.ndarray, weight: np.ndarray, steps: int = 120, decay: float = 0.3) -> np.ndarray:
-    """Logistic regression with an intercept last, by adaptive gradient steps.
+def telling(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """How telling each feature is: the log of its share of good documents over
+    its share of bad ones, from the documents that hold it and the good ones of
+    these.  The last entries count all documents.
 
-    Only features whose share of good rows is far from the average take part, so
+    Features whose share of good documents is near the average are worth 0, so
     that the many rare words of long texts add no noise.
     """
-    rows, good = data.sums(weight), data.sums(weight * target)
     share = good[-1] / max(rows[-1], 1e-9)
     far = np.abs(good - rows * share) > 4 * np.sqrt(np.maximum(rows * share * (1 - share), 1e-9))
-    far[-1] = True
+    bad = rows - good
+    odds = np.log((good + share) / (good[-1] + 1)) - np.log((bad + 1 - share) / (bad[-1] + 1))
+    return np.append(np.where(far, odds, 0.0)[:-1], 1.0)
+
+
+def fit(
+    data: Presence, target: np.ndarray, weight: np.ndarray, scale: np.ndarray, steps: int = 120, decay: float = 1.0
+) -> np.ndarray:
+    """Logistic regression on scaled features with an intercept last, by adaptive
+    gradient steps."""
     weights = np.zeros(data.width + 1)
     seen = np.full(data.width + 1, 1e-8)
     for _ in range(steps):
-        gradient = data.sums(weight * (sigmoid(data.scores(weights)) - target))
+        gradient = scale * data.sums(weight * (sigmoid(data.scores(weights * scale)) - target))
         gradient[:-1] += decay * weights[:-1]
-        gradient *= far
         seen += gradient**2
         weights -= 0.5 * gradient / np.sqrt(seen)
-    return weights
+    return weights * scale
+
+
+def pseudo_labels(views: list[Presence], weights: list[np.ndarray], confidence: float) -> list[np.ndarray]:
+    """What each view is taught by the other: 1 good, 0 bad, NaN where that is not sure."""
+    sure = [sigmoid(v.scores(w)) for v, w in zip(views, weights)]
+    return [np.where((p > confidence) | (p < 1 - confidence), p > 0.5, np.nan) for p in reversed(sure)]
+
+
+def taught_counts(features: DataFrame, weights: list[np.ndarray], confidence: float) -> list[np.ndarray]:
+    """Per view, the pseudo-labelled documents that hold each feature and the good
+    ones of these, over all rows of ``features``.
+
+    Every task sums its own rows first; what is collected has a row per feature.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((2, len(w))) for w in weights]
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                views = [Presence(part.column(n), len(w) - 1) for n, w in zip(VIEWS, weights)]
+                for total, view, label in zip(totals, views, pseudo_labels(views, weights, confidence)):
+                    total += [view.sums((~np.isnan(label)).astype(float)), view.sums(np.nan_to_num(label))]
+        for number, total in enumerate(totals):
+            held = np.flatnonzero(total[0])
+            columns = [np.full(len(held), number), held, *total[:, held].astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=COUNTS)
+
+    counted = features.mapInArrow(count, ", ".join(f"{c} long" for c in COUNTS))
+    summed = counted.groupBy("view", "feature").agg(F.sum("documents").alias("documents"), F.sum("good").alias("good"))
+    totals = [np.zeros((2, len(w))) for w in weights]
+    for r in summed.collect():
+        totals[r.view][:, r.feature] = r.documents, r.good
+    return totals
 
 
 def cotrain(
-    views: list[Presence], target: np.ndarray, held_out: np.ndarray, limits: Limits
+    views: list[Presence], target: np.ndarray, held_out: np.ndarray, features: DataFrame, limits: Limits
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of both views, and of their combination (two and an intercept).
 
-    ``target`` is 1, 0, or NaN for unlabelled rows; ``held_out`` marks the labelled
-    rows kept for calibration.
+    ``views`` and ``target`` (1 or 0) are those of the labelled documents, of
+    which ``held_out`` marks the ones kept for calibration; ``features`` holds
+    the numbered features of all others.
     """
-    labelled = ~np.isnan(target)
-    train = labelled & ~held_out
-    goals = [np.where(train, np.nan_to_num(target), 0.0) for _ in views]
-    uses = [train.astype(float) for _ in views]
-    weights = [fit(v, g, u) for v, g, u in zip(views, goals, uses)]
+    train = (~held_out).astype(float)
+    known = [np.array([v.sums(train), v.sums(train * target)]) for v in views]
+    weights = [fit(v, target, train, telling(*k)) for v, k in zip(views, known)]
     for _ in range(limits.rounds):
-        sure = [sigmoid(v.scores(w)) for v, w in zip(views, weights)]
-        for other, p in enumerate(reversed(sure)):
-            taught = ~labelled & ((p > limits.confidence) | (p < 1 - limits.confidence))
-            goals[other] = np.where(taught, p > 0.5, goals[other])
-            # Pseudo-labels weigh half as much as labels.
-            uses[other] = np.where(labelled, train, taught * 0.5)
-        weights = [fit(v, g, u) for v, g, u in zip(views, goals, uses)]
+        taught = taught_counts(features, weights, limits.confidence)
+        # Pseudo-labels weigh half as much as labels.
+        weights = [fit(v, target, train, telling(*(k + t / 2))) for v, k, t in zip(views, known, taught)]
     truth = target[held_out]
     scaled = [calibrate(v.scores(w)[held_out], truth) for v, w in zip(views, weights)]
     prior = np.log(truth.mean() / (1 - truth.mean()))
@@ -171,67 +214,80 @@ class Model:
 
 METADATA = ["lang", "source", "n_chars"]
 
+#: Columns of numbered features, one for each view.
+VIEWS = ["text_found", "metadata_found"]
+COUNTS = ["view", "feature", "documents", "good"]
+
+#: Documents whose numbered features a task counts at once.
+SLICE_ROWS = 1000
+
+
+def numbered_features(docs: DataFrame, places: list[dict[str, int]], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of documents and the numbers of the features they hold, per view."""
+    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(v, T.ArrayType(T.IntegerType())) for v in VIEWS])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch):
+                facts = zip(*(part.column(c).to_pylist() for c in METADATA))
+                found = (map(text_features, texts), (metadata_features(*f) for f in facts))
+                numbers = [[sorted(p[f] for f in row if f in p) for row in rows] for p, rows in zip(places, found)]
+                arrays = [part.column(c) for c in keep] + [pa.array(n, pa.list_(pa.int32())) for n in numbers]
+                yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+
+    return docs.select(*dict.fromkeys([*keep, "text", *METADATA])).mapInArrow(run, schema)
+
+
+def common_features(docs: DataFrame, least: int) -> list[dict[str, int]]:
+    """Numbers of the features that at least so many documents hold, per view."""
+    schema = T.StructType([T.StructField(v, T.ArrayType(T.StringType())) for v in VIEWS])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch):
+                facts = zip(*(part.column(c).to_pylist() for c in METADATA))
+                found = [[list(text_features(t)) for t in texts], [list(metadata_features(*f)) for f in facts]]
+                yield pa.RecordBatch.from_arrays([pa.array(f, pa.list_(pa.string())) for f in found], names=VIEWS)
+
+    found = docs.select("text", *METADATA).mapInArrow(run, schema)
+    each = [found.select(F.lit(i).alias("view"), F.explode(v).alias("feature")) for i, v in enumerate(VIEWS)]
+    counts = each[0].unionAll(each[1]).groupBy("view", "feature").count().where(F.col("count") >= least)
+    names = sorted((r.view, r.feature) for r in counts.collect())
+    return [{f: n for n, f in enumerate(f for view, f in names if view == i)} for i in range(len(VIEWS))]
+
 
 def train(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> Model:
     """Fit a model on documents and ``labels`` of (doc_id, good).
 
     Rows of labels with a null are left out, and an id with contrary labels is
-    bad.  The samples are those ids whose hashes are smallest, so they are the
-    same on every run.  With labels of one kind only, or none, every document
-    scores alike and is kept.
+    bad.  Of more labels than the limit, those ids whose hashes are smallest are
+    learnt from, so they are the same on every run.  All other documents, with or
+    without an id and as often as they occur, are pseudo-labelled.  With labels
+    of one kind only, or none, every document scores alike and is kept.
     """
-    order = F.xxhash64("doc_id")
     known = labels.dropna(subset=["doc_id", "good"]).groupBy("doc_id").agg(F.min(F.col("good").cast("int")).alias("good"))
-    chosen = known.orderBy(order, "doc_id").limit(limits.labelled)
-    ids = docs.select("doc_id").dropna().distinct()
-    free = ids.join(known, "doc_id", "left_anti").orderBy(order, "doc_id").limit(limits.unlabelled)
-    sample = saved(chosen.unionByName(free.withColumn("good", F.lit(None).cast("int"))), "quality-sample-ids")
-    # At most labelled + unlabelled ids: small by definition.
-    rows = docs.select("doc_id", "text", *METADATA).join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
-    words = T.StructType([T.StructField("words", T.ArrayType(T.StringType()))])
-
-    def split():
-        return lambda texts: {"words": [sorted(text_features(t)) for t in texts]}
-
-    featured = saved(map_texts(rows, split, words, keep=["doc_id", "good", *METADATA]), "quality-sample")
-    common = (
-        featured.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= limits.least_documents)
-        .orderBy(F.desc("count"), "word")
-        .limit(limits.features)
-    )
-    names = [r.word for r in common.collect()]
-    places = {w: i for i, w in enumerate(names)}
-    schema = T.StructType([f for f in featured.schema if f.name != "words"] + [T.StructField("found", T.ArrayType(T.IntegerType()))])
-
-    def index(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            found = [[places[w] for w in row if w in places] for row in batch.column("words").to_pylist()]
-            arrays = [batch.column(f.name) for f in schema if f.name != "found"]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(found, pa.list_(pa.int32()))], names=schema.names)
-
-    table = featured.mapInArrow(index, schema).toPandas().sort_values("doc_id")
-    target = table["good"].astype(float).to_numpy()
-    held_out = ~np.isnan(target) & (np.cumsum(~np.isnan(target)) % 4 == 0)
-    if len(set(target[held_out])) < 2 or len(set(target[~held_out & ~np.isnan(target)])) < 2:
+    docs = docs.select("doc_id", "text", *METADATA)
+    # Labels without a document teach nothing and must not use up the limit.
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    order = ["place", "doc_id"]
+    chosen = present.withColumn("place", F.xxhash64("doc_id")).orderBy(*order).limit(limits.labelled)
+    chosen = saved(chosen, "quality-labels")
+    # At most ``limits.labelled`` ids: small by definition.
+    labelled = saved(docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "quality-labelled")
+    places = common_features(labelled, limits.least_documents)
+    table = numbered_features(labelled, places, [*order, "good"]).toArrow()
+    # In the order of the hashes, every fourth document is a fair sample of them.
+    table = table.sort_by([(c, "ascending") for c in order]).combine_chunks()
+    target = table["good"].to_numpy().astype(float)
+    held_out = np.arange(1, len(target) + 1) % 4 == 0
+    if len(set(target[held_out])) < 2 or len(set(target[~held_out])) < 2:
         return Model({None: 0.0}, {None: 0.0}, (0.0, 0.0, 4.0))
-    facts = [
-        metadata_features(a, b, None if c != c or c is None else int(c)) for a, b, c in zip(*(table[c] for c in METADATA))
-    ]
-    kinds = sorted(set().union(*facts))
-    numbers = {k: i for i, k in enumerate(kinds)}
-    views = [
-        Presence([np.asarray(f) for f in table["found"]], len(names)),
-        Presence([np.array([numbers[k] for k in sorted(f)]) for f in facts], len(kinds)),
-    ]
-    (text, metadata), blend = cotrain(views, target, held_out, limits)
-    return Model(
-        dict(zip([*names, None], text.tolist())), dict(zip([*kinds, None], metadata.tolist())), tuple(blend.tolist())
-    )
+    views = [Presence(pa.concat_arrays(table[v].chunks), len(p)) for v, p in zip(VIEWS, places)]
+    others = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+    features = saved(numbered_features(others, places, []), "quality-features")
+    weights, blend = cotrain(views, target, held_out, features, limits)
+    text, metadata = (dict(zip([*p, None], w.tolist())) for p, w in zip(places, weights))
+    return Model(text, metadata, tuple(blend.tolist()))
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
@@ -240,13 +296,9 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     Null and empty texts are scored by their metadata and style alone; repeated
     rows stay; a column named quality is replaced.
     """
-    import pyarrow as pa
-
     schema = T.StructType([f for f in docs.schema if f.name.lower() != "quality"] + [T.StructField("quality", T.DoubleType())])
 
     def run(batches):
-        from gapwatch.llm.tables import slices
-
         for batch in batches:
             for part, texts in slices(batch):
                 facts = [part.column(c).to_pylist() for c in METADATA]
