@@ -17,7 +17,7 @@ from gapwatch.functions.binary import upper_hex
 from gapwatch.functions.time import on_day, utc_day
 from gapwatch.operators import audits
 from gapwatch.operators.ingest import envelope_poses
-from gapwatch.operators.latest import LATEST_COLUMNS, merge_latest
+from gapwatch.operators.latest import latest_pose
 from gapwatch.operators.peers import measure
 from gapwatch.operators.reports import fleet_commands
 from gapwatch.operators.sinks import emission_records, in_scene_order, write_records
@@ -26,6 +26,7 @@ from gapwatch.plans import broker_jobs
 from gapwatch.plans.pose_jobs import poses
 from gapwatch.schemas import EMISSION_SCHEMA, EMITTED_RECORD_SCHEMA
 from gapwatch.session import run_dir, stored
+from gapwatch.sources.snapshot import merge_snapshot, read_snapshot
 
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
 
@@ -235,16 +236,6 @@ def backfill_day(spark: SparkSession, folder: str, day: dt.date = BACKFILL_DAY,
     return spark.read.schema(EMISSION_SCHEMA).parquet(path)
 
 
-def merge_snapshot(spark: SparkSession, snapshot_dir: str, batch: DataFrame, version: int) -> str:
-    """Upsert a batch into version ``version - 1`` of a snapshot and write
-    version ``version``; returns its path.  Versions are never rewritten, so
-    a failed merge leaves the previous one intact."""
-    previous = spark.read.parquet(f"{snapshot_dir}/v={version - 1}") if version > 0 else None
-    path = f"{snapshot_dir}/v={version}"
-    merge_latest(previous, batch).write.mode("overwrite").parquet(path)
-    return path
-
-
 def latest_pose_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the latest-pose snapshot by merging the pose log day by day,
     newest day first; poses without a time stamp are merged last."""
@@ -253,10 +244,10 @@ def latest_pose_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     # One date per day of the log; each day's merge then reads that day only.
     days = [r.day for r in rows.select(utc_day("ts").alias("day")).distinct().orderBy(F.desc("day")).collect()]
     if not days:
-        return merge_latest(None, rows)
+        return latest_pose(rows)
     for version, day in enumerate(days):
-        path = merge_snapshot(spark, snapshot_dir, rows.where(on_day("ts", day)), version)
-    return spark.read.parquet(path).select(*LATEST_COLUMNS)
+        merge_snapshot(spark, snapshot_dir, rows.where(on_day("ts", day)), version)
+    return read_snapshot(spark, snapshot_dir, len(days) - 1)
 
 
 def stream_taps(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from gapwatch.config import MonitorParams
 from gapwatch.functions.time import on_day
+from gapwatch.operators.latest import latest_pose
 from gapwatch.plans import monitor_jobs, pose_jobs, stream_jobs
-from gapwatch.schemas import POSE_SCHEMA
+from gapwatch.schemas import POSE_COLUMNS, POSE_SCHEMA
+from gapwatch.sources.snapshot import manifest, merge_snapshot, read_snapshot
 from tests.frames import assert_same, spark_rows
 
 
@@ -53,9 +55,26 @@ def test_monitor_stream_runs_on_until_stopped(spark, sf_small, scratch):
 def test_merging_a_day_again_changes_nothing(spark, sf_small, scratch):
     poses = pose_jobs.poses(spark, sf_small)
     day = poses.select(F.min("ts")).first()[0].date()
-    monitor_jobs.merge_snapshot(spark, scratch, poses, 0)
-    again = monitor_jobs.merge_snapshot(spark, scratch, poses.where(on_day("ts", day)), 1)
-    assert_same(spark.read.parquet(again), spark_rows(pose_jobs.latest_poses(spark, sf_small)), "merged again")
+    merge_snapshot(spark, scratch, poses, 0)
+    merge_snapshot(spark, scratch, poses.where(on_day("ts", day)), 1)
+    again = read_snapshot(spark, scratch, 1)
+    assert_same(again, spark_rows(pose_jobs.latest_poses(spark, sf_small)), "merged again")
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, sf_small, scratch):
+    poses = pose_jobs.poses(spark, sf_small)
+    merge_snapshot(spark, scratch, poses, 0, buckets=16)
+    before = manifest(spark, scratch, 0)
+    robot = poses.where("key is not null and scene is not null").orderBy("scene", "key").limit(1)
+    moved = robot.selectExpr("scene", "9000000000 as seq", "ts", "key", *POSE_COLUMNS[4:])
+    (bucket,) = merge_snapshot(spark, scratch, moved, 1)
+    assert manifest(spark, scratch, 1) == before | {bucket: 1}
+    want = latest_pose(poses.unionByName(moved))
+    assert_same(read_snapshot(spark, scratch, 1), spark_rows(want), "one robot moved")
+    # The version before stays readable, and a batch without poses touches nothing.
+    assert_same(read_snapshot(spark, scratch, 0), spark_rows(latest_pose(poses)), "version before")
+    assert merge_snapshot(spark, scratch, poses.limit(0), 2) == []
+    assert_same(read_snapshot(spark, scratch, 2), spark_rows(want), "nothing merged")
 
 
 def test_a_day_is_read_by_a_range_of_time_stamps(spark, sf_small):
