@@ -323,67 +323,105 @@ def threshold_sweep(measured: DataFrame, thresholds) -> DataFrame:
     )
 
 
-def robot_distances(rows: DataFrame, crowd: DataFrame) -> DataFrame:
-    """Every pose with each other robot of its scene that has an earlier pose: its
-    key ``robot``, and ``_d``, the distance to its latest one.
+#: Robots that one row of ``robot_distances`` is compared with.
+SEATS = 8
 
-    ``crowd`` lists the robots of each scene in ``_robots``; poses of other scenes
-    are left out.  The work grows with poses times robots of a scene.
+
+def earlier_robots(poses: DataFrame, least: int, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Per block of a scene, ``_robots``: all robots of the scene in order of their
+    keys, each with its latest pose ``at`` before the block (null if none).
+
+    Scenes of fewer than ``least`` robots are left out.
+    """
+    placed = poses.where("scene is not null and seq is not null and key is not null")
+    last = placed.groupBy("scene", block_of("seq", block_span).alias(BLOCK), "key").agg(
+        F.max_by("x", "seq").alias("x"), F.max_by("y", "seq").alias("y")
+    )
+    scenes = last.groupBy("scene").agg(F.collect_set("key").alias("key"), F.collect_set(BLOCK).alias(BLOCK))
+    each = scenes.where(F.size("key") >= least).withColumn("key", F.explode("key")).withColumn(BLOCK, F.explode(BLOCK))
+    each = each.join(last.select("scene", BLOCK, "key", F.struct("x", "y").alias("at")), ["scene", BLOCK, "key"], "left")
+    before_block = F.last("at", ignorenulls=True).over(earlier_blocks(["scene", "key"]))
+    each = each.select("scene", BLOCK, F.struct("key", before_block.alias("at")).alias("robot"))
+    return each.groupBy("scene", BLOCK).agg(F.sort_array(F.collect_list("robot")).alias("_robots"))
+
+
+def robot_distances(rows: DataFrame, robots: DataFrame) -> DataFrame:
+    """Every pose with each other robot of its scene that has an earlier pose.
+
+    They are in ``_others``, each with its key ``robot`` and ``d``, the distance to its
+    latest pose.  A pose has a row for every ``SEATS`` robots of its scene.  ``robots``
+    are the ``earlier_robots`` of the same blocks; poses of other scenes are left out.
+    Poses stay in the tasks of their blocks, so a scene of any size is spread over many.
     """
-    rows = rows.join(crowd, "scene").withColumn("robot", F.explode("_robots")).drop("_robots")
-    at = F.struct(F.col("x").alias("x"), F.col("y").alias("y"))
-    rows = with_previous(rows, ["scene", "robot"], {"_at": F.when(F.col("key") == F.col("robot"), at)})
-    rows = rows.where((F.col("key") != F.col("robot")) & F.col("_at").isNotNull())
-    return rows.withColumn("_d", planar_distance("x", "y", F.col("_at.x"), F.col("_at.y"))).drop("_at")
+    block = ["scene", BLOCK]
+    seat = F.array_position("_robots.key", F.col("key")) - 1
+    parts = F.sequence(F.lit(0), F.floor((F.size("_robots") - 1) / SEATS).cast("int"))
+    seated = rows.join(robots, block).select(*rows.columns, seat.alias("_seat"), F.explode(parts).alias("_part"))
+    prev = Window.partitionBy(*block, "_part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct("x", "y")
+    latest = [F.last(F.when(F.col("_seat") == F.col("_part") * SEATS + i, place), ignorenulls=True).over(prev) for i in range(SEATS)]
+    seated = seated.select("*", F.array(*latest).alias("_latest")).join(robots, block)
+    here = F.slice("_robots", F.col("_part") * SEATS + 1, F.lit(SEATS))
+    others = F.transform(here, lambda r, i: F.struct(r["key"].alias("robot"), F.coalesce(F.get("_latest", i), r["at"]).alias("at")))
+    others = F.filter(others, lambda o: (o["robot"] != F.col("key")) & o["at"].isNotNull())
+    others = F.transform(
+        others, lambda o: F.struct(planar_distance("x", "y", o["at"]["x"], o["at"]["y"]).alias("d"), o["robot"].alias("robot"))
+    )
+    return seated.select(*rows.columns, others.alias("_others"))
 
 
-def fleet_commands(poses: DataFrame, robots: DataFrame, stop: float = STOP_THRESHOLD, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+def fleet_commands(poses: DataFrame, stop: float = STOP_THRESHOLD, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
     """Commands for each robot on its own, judged by all other robots of its scene.
 
     A pose stops its robot if some other robot is closer than ``stop``, and lets a
     stopped one circle if all are farther away; exactly ``stop`` and NaN are neither.
     ``nearest_key`` and ``distance`` name the nearest other robot, the smaller key
-    on ties.  ``robots`` lists the (scene, key) of the fleet.
+    on ties.
     """
-    crowd = robots.groupBy("scene").agg(F.collect_set("key").alias("_robots")).where(F.size("_robots") > 1)
     named = poses.select("scene", "seq", "key", "x", "y").where(F.col("key").isNotNull())
     rows = drop_copies(with_blocks(named, ["scene"], block_span), ["scene"])
-    near, far = ~F.isnan("_d") & (F.col("_d") < stop), ~F.isnan("_d") & (F.col("_d") > stop)
-    judged = robot_distances(rows, crowd).groupBy("scene", BLOCK, "seq").agg(
-        F.first("key").alias("key"),
-        F.when(F.bool_or(near), True).when(F.bool_and(far), False).alias("_signal"),
-        F.min(F.when(~F.isnan("_d"), F.struct("_d", "robot"))).alias("_nearest"),
+    compared = robot_distances(rows, earlier_robots(named, 2, block_span)).select(
+        "scene", BLOCK, "seq", "key",
+        F.exists("_others", lambda o: ~F.isnan(o["d"]) & (o["d"] < stop)).alias("_near"),
+        F.exists("_others", lambda o: ~F.isnan(o["d"]) & (o["d"] > stop)).alias("_far"),
+        F.exists("_others", lambda o: F.isnan(o["d"]) | (o["d"] <= stop)).alias("_not_far"),
+        F.array_min(F.filter("_others", lambda o: ~F.isnan(o["d"]))).alias("_nearest"),
+    )
+    judged = compared.groupBy("scene", BLOCK, "seq").agg(
+        F.first("key").alias("key"), *[F.bool_or(c).alias(c) for c in ("_near", "_far", "_not_far")], F.min("_nearest").alias("_nearest")
     )
+    all_far = F.col("_far") & ~F.coalesce("_not_far", F.lit(False))
+    judged = judged.withColumn("_signal", F.when(F.col("_near"), True).when(all_far, False))
+    judged = judged.where("_signal is not null and key is not null")
     told = with_previous(judged, ["scene", "key"], {"_stopped": F.col("_signal")})
     turned = F.col("_signal") != F.coalesce("_stopped", F.lit(False))
     return told.where(turned).select(
         "scene", "seq", "key", F.when(F.col("_signal"), "stop").otherwise("circle").alias("command"),
-        F.col("_nearest.robot").alias("nearest_key"), F.col("_nearest._d").alias("distance"),
+        F.col("_nearest.robot").alias("nearest_key"), F.col("_nearest.d").alias("distance"),
     )
 
 
-def missed_near_misses(
-    measured: DataFrame, robots: DataFrame, stop: float = STOP_THRESHOLD
-) -> DataFrame:
+def missed_near_misses(measured: DataFrame, robots: DataFrame, stop: float = STOP_THRESHOLD) -> DataFrame:
     """Poses closer than ``stop`` to some robot of their scene, but not to the
     peer they were measured against.
 
-    ``robots`` lists the (scene, key) of the fleet; only scenes of three robots or
-    more can have such poses.
+    ``robots`` are the ``earlier_robots`` of the same blocks; only scenes of three
+    robots or more can have such poses.
     """
-    crowd = robots.groupBy("scene").agg(F.collect_set("key").alias("_robots")).where(F.size("_robots") > 2)
-    rows = measured.select("scene", BLOCK, "seq", "key", "x", "y", "peer_key", "distance")
+    pose = ["scene", BLOCK, "seq", "key", "peer_key", "distance"]
     overlooked = F.isnan("distance") | (F.col("distance") >= stop)
-    near = robot_distances(rows, crowd).where(overlooked & ~F.isnan("_d") & (F.col("_d") < stop))
+    compared = robot_distances(measured.select(*pose, "x", "y"), robots).where(overlooked)
+    near = compared.select(*pose, F.filter("_others", lambda o: ~F.isnan(o["d"]) & (o["d"] < stop)).alias("_near"))
+    near = near.select(*pose, F.array_min("_near").alias("_nearest"), F.size("_near").alias("_n")).where("_n > 0")
     return near.groupBy("scene", BLOCK, "seq").agg(
         F.first("key").alias("key"),
         F.first("peer_key").alias("peer_key"),
         F.first("distance").alias("distance"),
-        F.min(F.struct("_d", "robot")).alias("_nearest"),
-        F.count(F.lit(1)).alias("near_robots"),
+        F.min("_nearest").alias("_nearest"),
+        F.sum("_n").alias("near_robots"),
     ).select(
         "scene", "seq", "key", "peer_key", "distance",
-        F.col("_nearest.robot").alias("nearest_key"), F.col("_nearest._d").alias("nearest_distance"), "near_robots",
+        F.col("_nearest.robot").alias("nearest_key"), F.col("_nearest.d").alias("nearest_distance"), "near_robots",
     )
 
 

@@ -101,8 +101,8 @@ def fleet_monitor(spark: SparkSession, folder: str, params: MonitorParams | None
     They are written as keyed, framed records of the movement topic, in seq order
     per scene, and returned as written.
     """
-    params, rows = params or MonitorParams(), poses(spark, folder)
-    commands = fleet_commands(rows, rows.select("scene", "key").dropna().distinct(), params.stop, params.block_span)
+    params = params or MonitorParams()
+    commands = fleet_commands(poses(spark, folder), params.stop, params.block_span)
     emitted = stored(commands.withColumns({"kind": F.lit("movement"), "value": F.col("command")}), "fleet-commands")
     out = out or run_dir(spark, "fleet-monitor")
     write_records(in_scene_order(monitor_records(emitted, params)), out, mode="overwrite")

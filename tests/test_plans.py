@@ -40,3 +40,22 @@ def test_block_windows_share_one_sort(spark, sf_mid):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     row_sorts = [line for line in plan.splitlines() if "Sort [scene" in line and "seq" in line]
     assert len(row_sorts) == 1, row_sorts
+
+
+def plan_without_broadcasts(spark, df):
+    """The plan of ``df()`` when no side of a join is small."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        return physical_plan(df())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_near_misses_never_gather_a_scene_in_one_task(spark, sf_small):
+    plan = plan_without_broadcasts(spark, lambda: pose_jobs.missed_near_misses(spark, sf_small))
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"SortMergeJoin \[scene#\d+L?\],", plan), "poses are joined by scene alone"
