@@ -19,6 +19,7 @@ from gapwatch.operators.blocks import (
     block_of,
     drop_copies,
     earlier_blocks,
+    in_block,
     running_total,
     with_blocks,
     with_previous,
@@ -393,8 +394,13 @@ def fleet_commands(poses: DataFrame, stop: float = STOP_THRESHOLD, block_span: i
     all_far = F.col("_far") & ~F.coalesce("_not_far", F.lit(False))
     judged = judged.withColumn("_signal", F.when(F.col("_near"), True).when(all_far, False))
     judged = judged.where("_signal is not null and key is not null")
-    told = with_previous(judged, ["scene", "key"], {"_stopped": F.col("_signal")})
-    turned = F.col("_signal") != F.coalesce("_stopped", F.lit(False))
+    # Only a robot's first signal in a block, and those unlike the one before, can be commands.
+    # They are shuffled by keys in another order, so that both readers below share that shuffle.
+    robot = ["scene", "key"]
+    kept = judged.select("scene", BLOCK, "seq", "key", "_signal", "_nearest", F.lag("_signal").over(in_block(robot)).alias("_was"))
+    kept = kept.where("_was is null or _was <> _signal").drop("_was").repartition(BLOCK, "scene")
+    told = with_previous(kept, robot, {"_before": F.struct(*kept.columns)})
+    turned = F.col("_signal") != F.coalesce("_before._signal", F.lit(False))
     return told.where(turned).select(
         "scene", "seq", "key", F.when(F.col("_signal"), "stop").otherwise("circle").alias("command"),
         F.col("_nearest.robot").alias("nearest_key"), F.col("_nearest.d").alias("distance"),

@@ -3,6 +3,7 @@ and no shuffle of pose rows other than by (scene, block)."""
 
 import re
 
+from gapwatch.operators.reports import fleet_commands
 from gapwatch.plans import pose_jobs
 
 
@@ -59,3 +60,9 @@ def test_near_misses_never_gather_a_scene_in_one_task(spark, sf_small):
     plan = plan_without_broadcasts(spark, lambda: pose_jobs.missed_near_misses(spark, sf_small))
     assert "SortMergeJoin" in plan
     assert not re.search(r"SortMergeJoin \[scene#\d+L?\],", plan), "poses are joined by scene alone"
+
+
+def test_fleet_commands_never_gather_a_scene_in_one_task(spark, sf_small):
+    plan = plan_without_broadcasts(spark, lambda: fleet_commands(pose_jobs.poses(spark, sf_small)))
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"SortMergeJoin \[scene#\d+L?\],", plan), "poses are joined by scene alone"
