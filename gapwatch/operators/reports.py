@@ -173,26 +173,26 @@ def late_poses(poses: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFr
     )
 
 
-def scene_state(decided: DataFrame) -> DataFrame:
+def scene_state(poses: DataFrame, decided: DataFrame) -> DataFrame:
     """End state of every scene: last seq, robots, the two smallest keys,
-    stopped flag and band after the last pose."""
-    last = decided.groupBy("scene").agg(
-        F.max("seq").alias("last_seq"),
-        F.max_by("stopped", "seq").alias("stopped"),
-        F.max_by("band", "seq").alias("band"),
-    )
-    keys = decided.select("scene", "key").distinct()
-    smallest = (
+    stopped flag and band after the last pose.
+
+    ``decided`` needs the turning points only: nothing changes after the last one.
+    """
+    last = decided.groupBy("scene").agg(F.max_by("stopped", "seq").alias("stopped"), F.max_by("band", "seq").alias("band"))
+    placed = poses.where("scene is not null and seq is not null and key is not null")
+    keys = placed.groupBy("scene", "key").agg(F.max("seq").alias("seq"))
+    robots = (
         keys.withColumn("_r", F.row_number().over(Window.partitionBy("scene").orderBy("key")))
-        .where(F.col("_r") <= 2)
         .groupBy("scene")
         .agg(
+            F.max("seq").alias("last_seq"),
+            F.count(F.lit(1)).alias("robots"),
             F.min("key").alias("first_key"),
             F.max(F.when(F.col("_r") == 2, F.col("key"))).alias("second_key"),
         )
     )
-    robots = keys.groupBy("scene").agg(F.count(F.lit(1)).alias("robots"))
-    return last.join(robots, "scene").join(smallest, "scene").select(
+    return last.join(robots, "scene").select(
         "scene", "last_seq", "robots", "first_key", "second_key", "stopped", "band"
     )
 

@@ -66,24 +66,37 @@ def turning_points(measured: DataFrame, stop: float, warn: float, keys=("scene",
     ``run`` counts the poses from each of them up to the next in its block, so
     together they stand for all poses.  ``extra`` names more columns to keep.
     """
-    prev, ordered = before(keys), in_block(keys)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     df = measured.select(
         *keys, BLOCK, "seq", "key", "ts", "distance", *extra,
         movement_signal("distance", stop).alias("signal"), proximity_band("distance", stop, warn).alias("band"),
     )
+    return signal_turns(df, keys)
+
+
+def signal_turns(df: DataFrame, keys=("scene",), marks: dict[str, Column] | None = None) -> DataFrame:
+    """The turning points of poses that have their ``signal`` and ``band`` already.
+
+    Each of ``marks``, conditions that are never null, makes one too where it changes,
+    so that it holds for a whole run or for none of it.
+    """
+    marks = marks or {}
+    prev, ordered = before(keys), in_block(keys)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     df = df.select(
         "*",
         F.last("signal", ignorenulls=True).over(prev).alias("_signal"),
         F.last("band").over(prev).alias("_band"),
+        *[F.last(mark).over(prev).alias(f"_mark_{name}") for name, mark in marks.items()],
         F.row_number().over(ordered).alias("_n"),
         F.count(F.lit(1)).over(whole).alias("_size"),
     )
     signal = F.col("signal")
     turned = signal.isNotNull() & (F.col("_signal").isNull() | (signal != F.col("_signal")))
+    for name, mark in marks.items():
+        turned = turned | (mark != F.col(f"_mark_{name}"))
     kept = df.where(turned | F.col("_band").isNull() | (F.col("band") != F.col("_band")))
     following = F.coalesce(F.lead("_n").over(ordered), F.col("_size") + 1)
-    return kept.withColumn("run", following - F.col("_n")).drop("_signal", "_band", "_n", "_size")
+    return kept.withColumn("run", following - F.col("_n")).drop("_signal", "_band", "_n", "_size", *[f"_mark_{name}" for name in marks])
 
 
 def decide_turns(
@@ -95,7 +108,11 @@ def decide_turns(
     The windows over all poses run once.  Their few turning points are shuffled
     again, and what needs them twice reads that shuffle.
     """
-    kept = turning_points(measured, stop, warn, keys, extra)
+    return decide_kept(turning_points(measured, stop, warn, keys, extra), keys)
+
+
+def decide_kept(kept: DataFrame, keys=("scene",)) -> DataFrame:
+    """Decisions for turning points."""
     # The order of the keys differs from the shuffle of the poses; a shuffle by
     # equal keys would be left out, and the windows be run for each reader.
     kept = kept.repartition(BLOCK, *keys)

@@ -31,16 +31,18 @@ from gapwatch.sources.snapshot import merge_snapshot, read_snapshot
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
 
 
-def tap_columns() -> list[Column]:
+def tap_columns(run: Column | None = None) -> list[Column]:
     """Run metrics of a decided monitor: poses, poses without peer, stops,
-    circles and emitted colours by value."""
+    circles and emitted colours by value.  ``run`` is the number of poses that
+    a row stands for, if not one."""
 
-    def count_if(cond):
-        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
+    def count_if(cond, each=1):
+        return F.coalesce(F.sum(F.when(cond, each).otherwise(0)), F.lit(0)).cast("long")
 
+    each = F.lit(1) if run is None else run
     return [
-        F.count(F.lit(1)).alias("poses"),
-        count_if(F.col("peer_key").isNull()).alias("no_peer"),
+        count_if(F.lit(True), each).alias("poses"),
+        count_if(F.col("peer_key").isNull(), each).alias("no_peer"),
         count_if(F.col("command") == "stop").alias("stops"),
         count_if(F.col("command") == "circle").alias("circles"),
         count_if(F.col("color") == "red").alias("reds"),

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from gapwatch.config import DEFAULT_BLOCK_SPAN, STOP_THRESHOLD, WARN_THRESHOLD
 from gapwatch.functions.geometry import movement_signal, proximity_band
+from gapwatch.operators.blocks import BLOCK
 from gapwatch.operators.peers import measure
-from gapwatch.operators.transitions import decide_signals
+from gapwatch.operators.transitions import decide_signals, signal_turns
 from gapwatch.schemas import POSE_COLUMNS, SCENE_STATE_SCHEMA
 
 #: Every so many batches, all scenes are written.
@@ -48,6 +49,25 @@ def new_poses(poses: DataFrame, state: DataFrame) -> DataFrame:
     return placed.join(last, "scene", "left").where("last_seq is null or seq > last_seq").drop("last_seq")
 
 
+def with_memory(fresh: DataFrame, state: DataFrame) -> DataFrame:
+    """New poses and the remembered ones of their scenes, whose column ``memory`` is not null."""
+    memory = F.struct("stopped", "band").alias("memory")
+    held = state.join(fresh.select("scene").distinct(), "scene", "left_semi")
+    missing = [F.lit(None).cast("float").alias(c) for c in POSE_COLUMNS if c not in STATE_COLUMNS]
+    held = held.select(*[c for c in POSE_COLUMNS if c in STATE_COLUMNS], *missing, memory)
+    return fresh.withColumn("memory", F.lit(None).cast(held.schema["memory"].dataType)).unionByName(held)
+
+
+def signals_after(rows: DataFrame, stop: float, warn: float, block_span: int) -> DataFrame:
+    """Measured new and remembered poses (``with_memory``) with their ``signal`` and ``band``."""
+    return measure(rows, block_span, extra=["memory"]).withColumns(
+        {
+            "signal": F.coalesce("memory.stopped", movement_signal("distance", stop)),
+            "band": F.coalesce("memory.band", proximity_band("distance", stop, warn)),
+        }
+    )
+
+
 def decide_after(
     fresh: DataFrame,
     state: DataFrame,
@@ -60,37 +80,41 @@ def decide_after(
     The result also holds the remembered poses of the touched scenes; their
     column ``memory`` is not null.
     """
-    memory = F.struct("stopped", "band").alias("memory")
-    held = state.join(fresh.select("scene").distinct(), "scene", "left_semi")
-    missing = [F.lit(None).cast("float").alias(c) for c in POSE_COLUMNS if c not in STATE_COLUMNS]
-    held = held.select(*[c for c in POSE_COLUMNS if c in STATE_COLUMNS], *missing, memory)
-    rows = fresh.withColumn("memory", F.lit(None).cast(held.schema["memory"].dataType)).unionByName(held)
-    measured = measure(rows, block_span, extra=["memory"])
-    signals = measured.withColumns(
-        {
-            "signal": F.coalesce("memory.stopped", movement_signal("distance", stop)),
-            "band": F.coalesce("memory.band", proximity_band("distance", stop, warn)),
-        }
-    )
-    return decide_signals(signals)
+    return decide_signals(signals_after(with_memory(fresh, state), stop, warn, block_span))
 
 
-def next_state(decided: DataFrame) -> DataFrame:
-    """What is to be remembered of the decided scenes."""
-    robots = decided.groupBy("scene", "key").agg(
+def turns_after(
+    rows: DataFrame,
+    stop: float = STOP_THRESHOLD,
+    warn: float = WARN_THRESHOLD,
+    block_span: int = DEFAULT_BLOCK_SPAN,
+) -> DataFrame:
+    """The turning points among new and remembered poses (``with_memory``), for ``decide_kept``.
+
+    The poses of a ``run`` are all new or all remembered, and all of them have a peer
+    or none has.
+    """
+    signals = signals_after(rows, stop, warn, block_span)
+    signals = signals.select("scene", BLOCK, "seq", "key", "ts", "distance", "peer_key", "memory", "signal", "band")
+    return signal_turns(signals, marks={"peer": F.col("peer_key").isNull(), "memory": F.col("memory").isNull()})
+
+
+def next_state(decided: DataFrame, poses: DataFrame | None = None) -> DataFrame:
+    """What is to be remembered of the decided scenes; ``poses`` are all new and
+    remembered ones, if ``decided`` has the turning points only."""
+    robots = (decided if poses is None else poses).groupBy("scene", "key").agg(
         F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in ("ts", "x", "y")]
     )
     by_key = Window.partitionBy("scene").orderBy("key")
     smallest = robots.withColumn("_rank", F.row_number().over(by_key)).where("_rank <= 2")
-    last = decided.groupBy("scene").agg(
-        F.max("seq").alias("last_seq"), F.max_by("stopped", "seq").alias("stopped"), F.max_by("band", "seq").alias("band")
-    )
-    return smallest.join(last, "scene").select(*STATE_COLUMNS)
+    last = decided.groupBy("scene").agg(F.max_by("stopped", "seq").alias("stopped"), F.max_by("band", "seq").alias("band"))
+    last_seq = robots.groupBy("scene").agg(F.max("seq").alias("last_seq"))
+    return smallest.join(last, "scene").join(last_seq, "scene").select(*STATE_COLUMNS)
 
 
-def remember(decided: DataFrame, state: DataFrame, folder: str, batch_id: int) -> None:
+def remember(decided: DataFrame, state: DataFrame, folder: str, batch_id: int, poses: DataFrame | None = None) -> None:
     """Write the state after a batch; a repeated batch replaces its own."""
-    changed = next_state(decided)
+    changed = next_state(decided, poses)
     if batch_id % SNAPSHOT_BATCHES == 0:
         changed = changed.unionByName(state.join(decided.select("scene").distinct(), "scene", "left_anti"))
     changed.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")

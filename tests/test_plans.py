@@ -66,3 +66,8 @@ def test_fleet_commands_never_gather_a_scene_in_one_task(spark, sf_small):
     plan = plan_without_broadcasts(spark, lambda: fleet_commands(pose_jobs.poses(spark, sf_small)))
     assert "SortMergeJoin" in plan
     assert not re.search(r"SortMergeJoin \[scene#\d+L?\],", plan), "poses are joined by scene alone"
+
+
+def test_scene_states_run_the_pose_windows_once(spark, sf_small):
+    plan = plan_without_broadcasts(spark, lambda: pose_jobs.scene_states(spark, sf_small))
+    assert len(re.findall(r"Window \[row_number\(\)[^\n]*_copy", plan)) == 1
