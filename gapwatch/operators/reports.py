stop_compliance: decide each pose once before halts are built

Symptom: stop_compliance used 2586 CPU seconds per GB and read its shuffled poses about eight times.
Evidence: each step that looks back (circles so far, last command, open halt) had its block summaries and its poses evaluate the peer and decision windows again; on 2.5 million poses these stages took most of 230 task CPU seconds.
Fix: decided poses are shuffled once by robot and block, and one look back replaces two; circles are counted over the stored stops and releases, far fewer rows than poses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1152 -> 608 s, shuffle 1.59 -> 1.35 GB, spill 0.01 -> 0.00 GB, read 0.44 -> 0.52 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 912 -> 608 MB; at 6 GB of input CPU 5096 -> 2153 s, shuffle 11.80 -> 8.20 GB, spill 0.62 -> 0.00 GB, read 2.67 -> 3.12 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 1065 -> 806 MB; with hot keys, at 1 GB of input CPU 1223 -> 659 s, shuffle 1.46 -> 1.92 GB, spill 0.02 -> 0.00 GB, read 0.44 -> 0.73 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 921 -> 814 MB.

@@ -25,6 +25,7 @@ from gapwatch.operators.blocks import (
     with_previous,
 )
 from gapwatch.schemas import POSE_COLUMNS
+from gapwatch.session import stored
 
 
 def _has_peer():
@@ -431,48 +432,64 @@ def missed_near_misses(measured: DataFrame, robots: DataFrame, stop: float = STO
     )
 
 
-def stop_compliance(decided: DataFrame) -> DataFrame:
-    """One row per halt of a robot: from a stop sent to it to the next circle
-    sent to it (null while open).
+def robot_spans(decided: DataFrame) -> DataFrame:
+    """What happened to each robot from one circle sent to it up to the next.
 
-    ``missed_circles`` are those that went to other robots meanwhile, ``poses``
-    the robot's own from the stop to its release, and ``moved`` the length of
-    the path between them, without steps that are not finite.
+    ``stopped`` is its first stop in that time and ``circled`` the circle that ends
+    it (null if there is none).  ``poses`` counts the robot's own from that stop on,
+    and ``moved`` is the length of the path between them, without steps that are
+    not finite.
     """
     robot = ["scene", "key"]
-    circle = F.col("command") == "circle"
+    stamp = F.struct("seq", "ts", BLOCK)
+    stop, circle = F.col("command") == "stop", F.col("command") == "circle"
     rows = decided.select("scene", BLOCK, "seq", "key", "ts", "x", "y", "command")
-    rows = running_total(rows, ["scene"], {"_circles": F.when(circle, 1).otherwise(0)})
+    # Summaries of blocks and the poses themselves are read from this one shuffle, so that
+    # poses are decided once.  For that both need the same columns: circles carry their ts.
+    rows = rows.repartition(*robot, BLOCK)
     place = F.struct(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
-    rows = with_previous(rows, robot, {"_told": F.col("command"), "_from": place})
+    rows = with_previous(rows, robot, {"_told": F.col("command"), "_from": place, "_circled": F.when(circle, stamp)})
     halted = F.coalesce(F.col("_told") == "stop", F.lit(False))
-    starts = (F.col("command") == "stop") & ~halted
-    stamp = F.struct("seq", "ts", "_circles")
-    rows = rows.withColumns({"_halted": halted, "_start": F.when(starts, stamp)})
-    rows = with_previous(rows, robot, {"_opened": F.col("_start")})
     step = F.sqrt(F.pow(F.col("x") - F.col("_from.x"), 2) + F.pow(F.col("y") - F.col("_from.y"), 2))
-    finite = F.col("_start").isNull() & ~F.isnan(step) & (step < float("inf"))
-    halts = (
-        rows.where(F.col("_halted") | F.col("_start").isNotNull())
-        .withColumn("_halt", F.coalesce("_start", "_opened"))
-        .groupBy("scene", "key", "_halt")
-        .agg(
-            F.min(F.when(circle, stamp)).alias("_end"),
-            F.count(F.lit(1)).alias("poses"),
-            F.coalesce(F.sum(F.when(finite, step)), F.lit(0.0)).alias("moved"),
-        )
+    finite = halted & ~F.isnan(step) & (step < float("inf"))
+    spans = rows.where(halted | F.col("command").isNotNull()).groupBy(*robot, "_circled").agg(
+        F.min(F.when(stop, stamp)).alias("stopped"),
+        F.min(F.when(circle, stamp)).alias("circled"),
+        _count_if(halted | stop).alias("poses"),
+        F.coalesce(F.sum(F.when(finite, step)), F.lit(0.0)).alias("moved"),
     )
-    circles = decided.groupBy("scene").agg(_count_if(circle).alias("_all"))
-    # The circle that ends a halt is the robot's own.
-    missed = F.coalesce(F.col("_end._circles") - 1, F.col("_all")) - F.col("_halt._circles")
-    return halts.join(circles, "scene").select(
+    return spans.drop("_circled")
+
+
+def stop_compliance(decided: DataFrame) -> DataFrame:
+    """One row per halt of a robot: from a stop sent to it to the next circle
+    sent to it (null while open).
+
+    ``missed_circles`` are those that went to other robots meanwhile, ``poses``
+    the robot's own from the stop to its release, and ``moved`` the length of
+    the path between them, without steps that are not finite.
+    """
+    # Far fewer rows than poses; they are read for the halts, the circles and their totals.
+    spans = stored(robot_spans(decided), "robot-spans")
+    stops = spans.where("stopped is not null").select("scene", "stopped.*", F.lit(0).alias("circle"))
+    releases = spans.where("circled is not null").select("scene", "circled.*", F.lit(1).alias("circle"))
+    counted = running_total(stops.unionByName(releases), ["scene"], {"_circles": F.col("circle")})
+    at_stop = counted.select("scene", F.col("seq").alias("stop_seq"), F.col("_circles").alias("_before"))
+    at_release = counted.select("scene", F.col("seq").alias("release_seq"), F.col("_circles").alias("_until"))
+    circles = spans.groupBy("scene").agg(F.count("circled").alias("_all"))
+    halts = spans.where("stopped is not null").select(
         "scene",
         "key",
-        F.col("_halt.seq").alias("stop_seq"),
-        F.col("_halt.ts").alias("stop_ts"),
-        F.col("_end.seq").alias("release_seq"),
-        F.col("_end.ts").alias("release_ts"),
-        missed.alias("missed_circles"),
+        F.col("stopped.seq").alias("stop_seq"),
+        F.col("stopped.ts").alias("stop_ts"),
+        F.col("circled.seq").alias("release_seq"),
+        F.col("circled.ts").alias("release_ts"),
         "poses",
         "moved",
     )
+    halts = halts.join(at_stop, ["scene", "stop_seq"]).join(at_release, ["scene", "release_seq"], "left").join(circles, "scene")
+    # The circle that ends a halt is the robot's own.
+    missed = F.coalesce(F.col("_until") - 1, F.col("_all")) - F.col("_before")
+    return halts.select(
+        "scene", "key", "stop_seq", "stop_ts", "release_seq", "release_ts", missed.alias("missed_circles"), "poses", "moved"
+    )

@@ -3,7 +3,7 @@ and no shuffle of pose rows other than by (scene, block)."""
 
 import re
 
-from gapwatch.operators.reports import fleet_commands
+from gapwatch.operators.reports import fleet_commands, robot_spans
 from gapwatch.plans import pose_jobs
 
 
@@ -71,3 +71,9 @@ def test_fleet_commands_never_gather_a_scene_in_one_task(spark, sf_small):
 def test_scene_states_run_the_pose_windows_once(spark, sf_small):
     plan = plan_without_broadcasts(spark, lambda: pose_jobs.scene_states(spark, sf_small))
     assert len(re.findall(r"Window \[row_number\(\)[^\n]*_copy", plan)) == 1
+
+
+def test_halts_are_built_from_poses_decided_once(spark, sf_small):
+    count = lambda df: len(re.findall(r"Window \[row_number\(\)[^\n]*_copy", plan_without_broadcasts(spark, df)))
+    decided = count(lambda: pose_jobs.decided(spark, sf_small))
+    assert count(lambda: robot_spans(pose_jobs.decided(spark, sf_small))) == decided
