@@ -33,7 +33,8 @@ STATE_COLUMNS = [f.name for f in SCENE_STATE_SCHEMA if f.name != "batch_id"]
 def remembered(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
     """The state of every scene after all batches, or those with ids below ``before``."""
     if before == 0:
-        return spark.createDataFrame([], SCENE_STATE_SCHEMA).select(*STATE_COLUMNS)
+        # The condition tells the planner that there are no rows, so it drops the joins with them.
+        return spark.createDataFrame([], SCENE_STATE_SCHEMA).where("false").select(*STATE_COLUMNS)
     rows = spark.read.schema(SCENE_STATE_SCHEMA).parquet(folder)
     if before is not None:
         whole = (before - 1) // SNAPSHOT_BATCHES * SNAPSHOT_BATCHES
@@ -49,10 +50,14 @@ def new_poses(poses: DataFrame, state: DataFrame) -> DataFrame:
     return placed.join(last, "scene", "left").where("last_seq is null or seq > last_seq").drop("last_seq")
 
 
-def with_memory(fresh: DataFrame, state: DataFrame) -> DataFrame:
-    """New poses and the remembered ones of their scenes, whose column ``memory`` is not null."""
+def touched(state: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The state of the scenes that new poses came for."""
+    return state.join(fresh.select("scene").distinct(), "scene", "left_semi")
+
+
+def with_memory(fresh: DataFrame, held: DataFrame) -> DataFrame:
+    """New poses and those remembered of their scenes (``touched``), whose column ``memory`` is not null."""
     memory = F.struct("stopped", "band").alias("memory")
-    held = state.join(fresh.select("scene").distinct(), "scene", "left_semi")
     missing = [F.lit(None).cast("float").alias(c) for c in POSE_COLUMNS if c not in STATE_COLUMNS]
     held = held.select(*[c for c in POSE_COLUMNS if c in STATE_COLUMNS], *missing, memory)
     return fresh.withColumn("memory", F.lit(None).cast(held.schema["memory"].dataType)).unionByName(held)
@@ -80,7 +85,7 @@ def decide_after(
     The result also holds the remembered poses of the touched scenes; their
     column ``memory`` is not null.
     """
-    return decide_signals(signals_after(with_memory(fresh, state), stop, warn, block_span))
+    return decide_signals(signals_after(with_memory(fresh, touched(state, fresh)), stop, warn, block_span))
 
 
 def turns_after(
@@ -105,11 +110,10 @@ def next_state(decided: DataFrame, poses: DataFrame | None = None) -> DataFrame:
     robots = (decided if poses is None else poses).groupBy("scene", "key").agg(
         F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in ("ts", "x", "y")]
     )
-    by_key = Window.partitionBy("scene").orderBy("key")
-    smallest = robots.withColumn("_rank", F.row_number().over(by_key)).where("_rank <= 2")
+    scene = Window.partitionBy("scene")
+    ranked = robots.withColumns({"_rank": F.row_number().over(scene.orderBy("key")), "last_seq": F.max("seq").over(scene)})
     last = decided.groupBy("scene").agg(F.max_by("stopped", "seq").alias("stopped"), F.max_by("band", "seq").alias("band"))
-    last_seq = robots.groupBy("scene").agg(F.max("seq").alias("last_seq"))
-    return smallest.join(last, "scene").join(last_seq, "scene").select(*STATE_COLUMNS)
+    return ranked.where("_rank <= 2").join(last, "scene").select(*STATE_COLUMNS)
 
 
 def remember(decided: DataFrame, state: DataFrame, folder: str, batch_id: int, poses: DataFrame | None = None) -> None:

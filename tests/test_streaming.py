@@ -315,3 +315,25 @@ def test_run_metrics_have_a_row_for_each_batch(spark, sf_small):
     rows = metrics.collect()
     assert sorted(r.batch_id for r in rows) == [0, 1]
     assert sum(r.poses for r in rows) == pose_jobs.distinct_poses(spark, sf_small).count()
+
+
+def test_monitor_reads_each_micro_batch_once(spark, scratch, monkeypatch):
+    read, new_poses = spark.sparkContext.accumulator(0), stream_jobs.new_poses
+
+    def counted(poses, state):
+        def count(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        fresh = new_poses(poses, state)
+        return fresh.mapInArrow(count, fresh.schema)
+
+    monkeypatch.setattr(stream_jobs, "new_poses", counted)
+    now = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    for i in range(3):
+        rows = [(1, 10 * i + n, now, "ab"[n % 2], float(n), 0.0, 0.0, 1.0, 1.0) for n in range(10)]
+        spark.createDataFrame(rows, POSE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        stream = stream_jobs.read_stream(spark, f"{scratch}/in/*", POSE_SCHEMA)
+        stream_jobs.start_monitor_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint")
+        assert read.value == 10 * (i + 1)
