distance_stream: smaller tasks and narrower rows in micro-batches

Symptom: distance_stream spilled to disk where a task's share of a micro-batch did not fit its memory.
Evidence: with a 1 GB heap, the event log for 2.5 million poses showed 1220 MB spilled, all in the peer and decision windows; micro-batches were cut into one partition per core at any size, and unused pose columns were sorted and kept.
Fix: micro-batches use the session's number of shuffle partitions, and only the columns that are written or remembered pass the windows and are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 644 s, shuffle 3.79 -> 2.59 GB, spill 0.23 -> 0.00 GB, read 16.81 -> 8.89 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 642 -> 472 MB; at 6 GB of input CPU 3437 -> 2920 s, shuffle 22.94 -> 15.60 GB, spill 16.43 -> 5.16 GB, read 93.88 -> 53.23 GB, longest task 143 -> 14 s, peak JVM execution memory of a task 621 -> 512 MB; with hot keys, at 1 GB of input CPU 783 -> 809 s, shuffle 3.90 -> 2.69 GB, spill 0.09 -> 0.00 GB, read 16.27 -> 8.91 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 642 -> 438 MB.

@@ -36,7 +36,16 @@ from gapwatch.session import run_dir
 from gapwatch.sources.broker import read_registry
 from gapwatch.streaming.landed import near_values, not_landed, write_places
 from gapwatch.streaming.monitor import latest_pose_updates, pose_rate
-from gapwatch.streaming.scene_state import decide_after, new_poses, remember, remembered, touched, turns_after, with_memory
+from gapwatch.streaming.scene_state import (
+    REMEMBERED_COLUMNS,
+    decide_after,
+    new_poses,
+    remember,
+    remembered,
+    touched,
+    turns_after,
+    with_memory,
+)
 from gapwatch.streaming.silence import PRESENCE_SCHEMA, SILENCE_LIMIT, alarm_changes, merge_presences, presences, silences
 
 EMISSION_COLUMNS = ["scene", "seq", "key", "distance", "kind", "value"]
@@ -126,18 +135,28 @@ def run_monitor_stream(
     checkpoint: str,
     params: MonitorParams | None = None,
     trigger: dict | None = None,
+    columns: Sequence[str] | None = None,
 ):
     """Decide a pose stream and give each decided micro-batch to ``write``.
 
     Input must arrive in seq order per scene across micro-batches; a pose at or
-    below a scene's last seq is a redelivery and is dropped.
+    below a scene's last seq is a redelivery and is dropped.  ``columns`` are those
+    that ``write`` needs, by default all; tasks sort and keep no others, except for
+    what is remembered.
+
+    No aggregation state is held, so micro-batches are shuffled into as many
+    partitions as the session sets for any job, not one for each core.
     """
     params, folder = params or MonitorParams(), state_folder(checkpoint)
+    partitions = int(poses.sparkSession.conf.get(PARTITIONS_CONF))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         state = remembered(df.sparkSession, folder, batch_id)
         fresh = new_poses(df, state).persist()
-        decided = decide_after(fresh, state, params.stop, params.warn, params.block_span).persist()
+        decided = decide_after(fresh, state, params.stop, params.warn, params.block_span)
+        if columns is not None:
+            decided = decided.select(*dict.fromkeys([*columns, *REMEMBERED_COLUMNS]))
+        decided = decided.persist()
         try:
             write(decided.where("memory is null"), batch_id)
             remember(decided, state, folder, batch_id)
@@ -145,7 +164,7 @@ def run_monitor_stream(
             decided.unpersist()
             fresh.unpersist()
 
-    return run_query(poses.writeStream.foreachBatch(write_batch), checkpoint, poses.sparkSession, trigger=trigger)
+    return run_query(poses.writeStream.foreachBatch(write_batch), checkpoint, poses.sparkSession, partitions, trigger)
 
 
 def start_monitor_stream(
@@ -267,10 +286,12 @@ def publish_stream(
 def start_distance_stream(poses: DataFrame, out: str, checkpoint: str):
     """One distance per arriving pose, one folder per batch id."""
 
+    columns = ["scene", "seq", "key", "distance"]
+
     def write(decided: DataFrame, batch_id: int) -> None:
-        decided.select("scene", "seq", "key", "distance").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        decided.select(*columns).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return run_monitor_stream(poses, write, checkpoint)
+    return run_monitor_stream(poses, write, checkpoint, columns=columns)
 
 
 def distance_stream(spark: SparkSession, folder: str) -> DataFrame:

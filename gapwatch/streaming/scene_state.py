@@ -29,6 +29,9 @@ SNAPSHOT_BATCHES = 16
 
 STATE_COLUMNS = [f.name for f in SCENE_STATE_SCHEMA if f.name != "batch_id"]
 
+#: What ``next_state`` reads of decided poses.
+REMEMBERED_COLUMNS = ["scene", "seq", "key", "ts", "x", "y", "stopped", "band", "memory"]
+
 
 def remembered(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
     """The state of every scene after all batches, or those with ids below ``before``."""

@@ -337,3 +337,19 @@ def test_monitor_reads_each_micro_batch_once(spark, scratch, monkeypatch):
         stream = stream_jobs.read_stream(spark, f"{scratch}/in/*", POSE_SCHEMA)
         stream_jobs.start_monitor_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint")
         assert read.value == 10 * (i + 1)
+
+
+def test_micro_batches_take_the_sessions_partitions_and_only_needed_columns(spark, scratch):
+    seen = []
+
+    def write(decided, batch_id):
+        seen.append((decided.sparkSession.conf.get("spark.sql.shuffle.partitions"), set(decided.columns)))
+
+    now = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    rows = [(1, n, now, "ab"[n % 2], float(n), 0.0, 0.0, 1.0, 1.0) for n in range(10)]
+    spark.createDataFrame(rows, POSE_SCHEMA).write.parquet(f"{scratch}/in")
+    stream = stream_jobs.read_stream(spark, f"{scratch}/in", POSE_SCHEMA)
+    stream_jobs.run_monitor_stream(stream, write, f"{scratch}/checkpoint", columns=["scene", "seq", "distance"])
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(partitions) != spark.sparkContext.defaultParallelism
+    assert seen == [(partitions, {"distance", *scene_state.REMEMBERED_COLUMNS})]
